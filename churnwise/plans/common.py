@@ -68,13 +68,18 @@ def scored_customers_with_loss(spark: SparkSession, data_dir: str, months: int =
     return expected_loss(joined, prob="churn_probability", value="clv")
 
 
-def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for this run under the session's checkpoint directory.
-
-    The checkpoint directory is the cluster's shared folder, so state written there
-    survives the loss of an executor or a restart of the job.
-    """
+def state_root(spark: SparkSession) -> str:
+    """The shared folder for job state: ``spark.checkpoint.dir``, else the context's
+    checkpoint directory, else a folder under the SQL warehouse directory."""
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stateful jobs")
-    return os.path.join(base, f"{purpose}-{uuid.uuid4().hex}")
+        base = spark.sparkContext.getCheckpointDir()
+    if not base:
+        base = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_churnwise_state")
+    return base
+
+
+def scratch_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for this run under the shared state folder, so state written there
+    survives the loss of an executor or a restart of the job."""
+    return os.path.join(state_root(spark), f"{purpose}-{uuid.uuid4().hex}")
