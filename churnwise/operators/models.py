@@ -89,6 +89,9 @@ def fit_random_forest(
             weight = F.when(cond, F.lit(v)) if weight is None else weight.when(cond, F.lit(v))
         data = data.withColumn("_weight", weight)
         kwargs["weightCol"] = "_weight"
+    if train.sparkSession.sparkContext.getCheckpointDir():
+        # Deep trees: keep node ids cached and checkpoint them so lineage stays short.
+        kwargs.update(cacheNodeIds=True, checkpointInterval=10)
     rf = RandomForestClassifier(
         featuresCol=features,
         labelCol=label,

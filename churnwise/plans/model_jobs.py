@@ -262,13 +262,17 @@ def _labelled_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     return cust.filter(F.col("churn").isNotNull())
 
 
+# Solver tolerance for fits whose outputs are judged by quality, not by the exact optimum.
+SPLIT_FIT_TOL = 1e-8
+
+
 def _split_fit_logistic(labelled: DataFrame, test_size: float, scale: bool):
     split = ft.stratified_split(labelled, test_size=test_size, seed=42).persist()
     train = split.filter(F.col("side") == "train")
     text = text_features(labelled, exclude=(ID, "Churn", "TotalCharges", "side"))
     plan = ft.fit_feature_plan(train, NUMERIC_FEATURES, text, impute=True, scale=scale)
     train_v = plan.transform(train, keep=(ID, "churn"))
-    model = md.fit_logistic(train_v, label="churn", C=1.0)
+    model = md.fit_logistic(train_v, label="churn", C=1.0, tol=SPLIT_FIT_TOL)
     return split, plan, model
 
 

@@ -102,10 +102,15 @@ def approx_risk_threshold(spark: SparkSession, data_dir: str, accuracy: int = 10
 
 def approx_scored_customers(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
     """Exact distinct score ids and a HyperLogLog++ estimate of distinct customers per
-    run and model."""
-    scores = common.risk_scores(spark, data_dir)
+    run and model.
+
+    Repeated deliveries are dropped first (copies share their run and model), so the
+    row count is a plain count and the sketch is built once per group, not once per
+    distinct score id as a mixed distinct/approximate aggregate would.
+    """
+    scores = distinct_score_rows(common.risk_scores(spark, data_dir))
     return scores.groupBy("run_id", "model").agg(
-        F.count_distinct("score_id").alias("rows"),
+        F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("customerID", rsd).alias("approx_customers"),
     )
 
