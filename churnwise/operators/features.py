@@ -147,13 +147,29 @@ class FeaturePlan:
     def names(self) -> list[str]:
         return list(self.numeric) + self.indicators.names()
 
-    def transform(self, df: DataFrame, out: str = "features", keep: Sequence[str] = ()) -> DataFrame:
-        """Add a vector column of the features, keeping ``keep`` columns."""
-        prepared = df
+    def prepared(self, df: DataFrame) -> DataFrame:
+        out = df
         if self.imputer is not None:
-            prepared = self.imputer.transform(prepared)
+            out = self.imputer.transform(out)
         if self.scaler is not None:
-            prepared = self.scaler.transform(prepared)
+            out = self.scaler.transform(out)
+        return out
+
+    def linear(self, intercept: float, weights: Sequence[float]) -> Column:
+        """``intercept + sum w_j x_j`` over the plan's features, as a column expression
+        (apply to a frame passed through ``prepared``)."""
+        values = [F.col(c).cast("double") for c in self.numeric] + self.indicators.columns()
+        if len(values) != len(weights):
+            raise ValueError("one weight per feature is needed")
+        z = F.lit(float(intercept))
+        for v, w in zip(values, weights):
+            if w != 0.0:
+                z = z + F.lit(float(w)) * v
+        return z
+
+    def transform(self, df: DataFrame, out: str = "features", keep: Sequence[str] = ()) -> DataFrame:
+        """Add a vector column of the features, keeping ``keep`` columns."""
+        prepared = self.prepared(df)
         values = [F.col(c).cast("double") for c in self.numeric] + self.indicators.columns()
         return prepared.select(*keep, array_to_vector(F.array(*values)).alias(out))
 

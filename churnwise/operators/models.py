@@ -14,7 +14,11 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pandas as pd
+from pyspark import StorageLevel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,6 +62,91 @@ def fit_logistic(
     return lr.fit(train.withColumn(label, F.col(label).cast("double")))
 
 
+@dataclass
+class LogitFit:
+    """Intercept and weights of a fitted logistic model, with the passes it took."""
+
+    intercept: float
+    weights: np.ndarray
+    passes: int
+
+
+def _newton_pass(data: DataFrame, beta: np.ndarray, C: float) -> tuple[np.ndarray, np.ndarray, float]:
+    """One distributed pass: gradient, Hessian and loss of ``C x sum(log loss)`` at ``beta``.
+
+    Each task sums its rows with NumPy and emits one vector; ``Summarizer`` adds the
+    vectors with a tree aggregation, so the driver receives a single (d+1)^2 + d + 2 vector
+    whatever the number of rows or partitions.
+    """
+    k = beta.size
+
+    def partial(batches):
+        g = np.zeros(k)
+        h = np.zeros((k, k))
+        loss = 0.0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.hstack([np.ones((len(pdf), 1)), np.vstack(pdf["x"].to_numpy())])
+            y = pdf["y"].to_numpy(dtype=float)
+            z = x @ beta
+            p = 1.0 / (1.0 + np.exp(-z))
+            g += x.T @ (p - y)
+            h += (x * (p * (1.0 - p))[:, None]).T @ x
+            loss += float(np.sum(np.logaddexp(0.0, z) - y * z))
+        yield pd.DataFrame({"v": [np.concatenate([g, h.ravel(), [loss]])]})
+
+    parts = data.mapInPandas(partial, "v array<double>")
+    total = parts.select(Summarizer.sum(array_to_vector("v")).alias("s")).collect()[0]["s"].toArray()
+    g, h, loss = total[:k], total[k:k + k * k].reshape(k, k), total[-1]
+    return C * g, C * h, C * loss
+
+
+def fit_logistic_newton(
+    train: DataFrame,
+    label: str = "churn",
+    features: str = "features",
+    C: float = 1.0,
+    tol: float = 1e-12,
+    max_passes: int = 50,
+) -> LogitFit:
+    """The exact optimum of ``C x sum(log loss) + ||w||^2 / 2`` (intercept unpenalised)
+    by damped Newton steps, each one distributed pass over the rows.
+
+    The objective is strictly convex, so Newton converges quadratically: a few passes
+    instead of the hundreds a first-order solver needs on badly scaled indicators. The
+    training rows are persisted once; only a (d+1)-square matrix reaches the driver.
+    """
+    data = train.select(
+        vector_to_array(F.col(features)).alias("x"), F.col(label).cast("double").alias("y")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    first = data.select(F.size("x")).first()
+    if first is None:
+        raise ValueError("no training rows")
+    k = int(first[0]) + 1
+    pen = np.eye(k)
+    pen[0, 0] = 0.0
+    beta = np.zeros(k)
+    g, h, loss = _newton_pass(data, beta, C)
+    passes = 1
+    while passes < max_passes:
+        obj = loss + 0.5 * beta @ pen @ beta
+        step = np.linalg.solve(h + pen, g + pen @ beta)
+        t = 1.0
+        while True:
+            cand = beta - t * step
+            g2, h2, loss2 = _newton_pass(data, cand, C)
+            passes += 1
+            if loss2 + 0.5 * cand @ pen @ cand <= obj + 1e-12 * max(1.0, abs(obj)) or t < 1e-6:
+                break
+            t /= 2.0
+        beta, g, h, loss = cand, g2, h2, loss2
+        if np.max(np.abs(t * step)) <= tol * max(1.0, np.max(np.abs(beta))):
+            break
+    data.unpersist()
+    return LogitFit(float(beta[0]), beta[1:], passes)
+
+
 def class_weights(df: DataFrame, label: str = "churn") -> dict[int, float]:
     """Balanced weights ``N / (2 x N_class)`` from one class count."""
     counts = dict((int(r[0]), r[1]) for r in df.groupBy(label).count().collect())

@@ -1,7 +1,8 @@
 """Model jobs: feature preparation, training, evaluation, explanation and scoring.
 
-Training runs on MLlib over the whole table; only fitted statistics and models reach
-the driver. Presets follow the study:
+Training runs distributed over the whole table; only fitted statistics and models reach
+the driver. Logistic models are fitted to their exact penalised optimum by distributed
+Newton steps; forests are MLlib's. Presets:
 
 - campaign: complete rows, strict label, unscaled numbers and drop-first indicators,
   fitted on every row with the penalty ``||w||^2 / 2``;
@@ -100,16 +101,19 @@ def _campaign_fit(spark: SparkSession, data_dir: str):
     rows = campaign_rows(spark, data_dir).persist()
     text = text_features(rows)
     plan = ft.fit_feature_plan(rows, NUMERIC_FEATURES, text, impute=False, drop_first=True)
-    data = plan.transform(rows, keep=(ID, "churn"))
-    n = rows.count()
-    model = md.fit_logistic(data, label="churn", C=1.0, n_rows=n)
-    return rows, plan, data, model
+    fit = md.fit_logistic_newton(plan.transform(rows, keep=("churn",)), label="churn", C=1.0)
+    return rows, plan, fit
+
+
+def _campaign_scores(rows: DataFrame, plan: ft.FeaturePlan, fit: md.LogitFit, keep) -> DataFrame:
+    z = plan.linear(fit.intercept, fit.weights.tolist())
+    return plan.prepared(rows).select(*keep, (F.lit(1.0) / (F.lit(1.0) + F.exp(-z))).alias("churn_probability"))
 
 
 def fit_campaign_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Coefficients of the campaign's penalised logistic model, intercept first."""
-    _, plan, _, model = _campaign_fit(spark, data_dir)
-    terms = md.logit_from_fit(model, plan)
+    _, plan, fit = _campaign_fit(spark, data_dir)
+    terms = [(md.INTERCEPT, fit.intercept)] + list(zip(plan.names(), map(float, fit.weights)))
     out = spark.createDataFrame(terms, "term string, coefficient double")
     if output_dir:
         export_results(out, os.path.join(output_dir, "coefficients"))
@@ -118,18 +122,18 @@ def fit_campaign_logistic(spark: SparkSession, data_dir: str, output_dir: str |
 
 def campaign_fit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete customer scored by the campaign model fitted on those customers."""
-    _, _, data, model = _campaign_fit(spark, data_dir)
-    return md.positive_probability(model, data, keep=(ID, F.col("churn").cast("int").alias("churn")))
+    rows, plan, fit = _campaign_fit(spark, data_dir)
+    return _campaign_scores(rows, plan, fit, keep=(ID, F.col("churn").cast("int").alias("churn")))
 
 
 def retention_strategy_campaign(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flagship: fit the campaign model on complete customers, score them, value them at
     12 months of charge, price the offers and total profit over 100 target rates."""
-    rows, _, data, model = _campaign_fit(spark, data_dir)
-    scored = md.positive_probability(model, data, keep=(ID,))
-    valued = scored.join(rows.select(ID, "MonthlyCharges"), ID, "inner").withColumn(
-        "clv", F.lit(12.0) * F.col("MonthlyCharges")
-    ).withColumn("expected_loss", F.col("churn_probability") * F.col("clv"))
+    rows, plan, fit = _campaign_fit(spark, data_dir)
+    scored = _campaign_scores(rows, plan, fit, keep=(ID, "MonthlyCharges"))
+    valued = scored.withColumn("clv", F.lit(12.0) * F.col("MonthlyCharges")).withColumn(
+        "expected_loss", F.col("churn_probability") * F.col("clv")
+    )
     offers = common.offers(spark, data_dir)
     curve = tg.strategy_curve(valued, offers)
     if output_dir:
@@ -262,18 +266,22 @@ def _labelled_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     return cust.filter(F.col("churn").isNotNull())
 
 
-# Solver tolerance for fits whose outputs are judged by quality, not by the exact optimum.
-SPLIT_FIT_TOL = 1e-8
-
-
 def _split_fit_logistic(labelled: DataFrame, test_size: float, scale: bool):
     split = ft.stratified_split(labelled, test_size=test_size, seed=42).persist()
     train = split.filter(F.col("side") == "train")
     text = text_features(labelled, exclude=(ID, "Churn", "TotalCharges", "side"))
     plan = ft.fit_feature_plan(train, NUMERIC_FEATURES, text, impute=True, scale=scale)
-    train_v = plan.transform(train, keep=(ID, "churn"))
-    model = md.fit_logistic(train_v, label="churn", C=1.0, tol=SPLIT_FIT_TOL)
-    return split, plan, model
+    fit = md.fit_logistic_newton(plan.transform(train, keep=("churn",)), label="churn", C=1.0)
+    return split, plan, fit
+
+
+def _logit_scores(df: DataFrame, plan: ft.FeaturePlan, fit: md.LogitFit, keep) -> DataFrame:
+    z = plan.linear(fit.intercept, fit.weights.tolist())
+    return plan.prepared(df).select(*keep, (F.lit(1.0) / (F.lit(1.0) + F.exp(-z))).alias("churn_probability"))
+
+
+def _fit_terms(plan: ft.FeaturePlan, fit: md.LogitFit) -> list[tuple[str, float]]:
+    return list(zip(plan.names(), map(float, fit.weights)))
 
 
 def train_evaluate_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -282,9 +290,9 @@ def train_evaluate_score(spark: SparkSession, data_dir: str, output_dir: str | N
     Returns every customer's score and rank, with ``in_top_fraction`` and ``side``.
     """
     labelled = _labelled_numeric(spark, data_dir)
-    split, plan, model = _split_fit_logistic(labelled, 0.25, scale=False)
+    split, plan, fit = _split_fit_logistic(labelled, 0.25, scale=False)
     everyone = numeric_customers(spark, data_dir)
-    scored = md.positive_probability(model, plan.transform(everyone, keep=(ID,)), keep=(ID,))
+    scored = _logit_scores(everyone, plan, fit, keep=(ID,))
     ranked = rk.risk_rank(scored)
     n = ranked.count()
     top_n = rk.exact_count(n, 0.2, "ceil")
@@ -333,7 +341,7 @@ def model_comparison(
     test = split.filter(F.col("side") == "test")
     fplan = _forest_plan(train)
     forest = md.fit_random_forest(fplan.transform(train, keep=(ID, "churn")), trees=trees, min_leaf=5)
-    s1 = md.positive_probability(logit, plan.transform(test, keep=(ID, "churn")), keep=(ID, "churn"))
+    s1 = _logit_scores(test, plan, logit, keep=(ID, "churn"))
     s2 = md.positive_probability(forest, fplan.transform(test, keep=(ID, "churn")), keep=(ID, "churn"))
     rows = s1.withColumn("model", F.lit("logistic_regression")).unionByName(
         s2.withColumn("model", F.lit("random_forest_balanced"))
@@ -341,7 +349,7 @@ def model_comparison(
     metrics = ev.ranking_metrics(rows).join(ev.confusion_counts(rows), "model")
     if output_dir:
         export_results(metrics, os.path.join(output_dir, "metrics_summary"), order_by=["model"])
-        coefs = spark.createDataFrame(md.logit_from_fit(logit, plan)[1:], "feature string, coefficient double")
+        coefs = spark.createDataFrame(_fit_terms(plan, logit), "feature string, coefficient double")
         export_results(coefs.withColumn("abs_coefficient", F.abs("coefficient")),
                        os.path.join(output_dir, "logistic_coefficients"), order_by=[F.col("abs_coefficient").desc()])
         imp = spark.createDataFrame(
@@ -356,7 +364,7 @@ def logistic_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     numeric coefficients are per standard deviation."""
     labelled = _labelled_numeric(spark, data_dir)
     _, plan, logit = _split_fit_logistic(labelled, 0.2, scale=True)
-    terms = md.logit_from_fit(logit, plan)[1:]
+    terms = _fit_terms(plan, logit)
     df = spark.createDataFrame(terms, "feature string, coefficient double")
     return df.withColumn("abs_coefficient", F.abs("coefficient")).withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("abs_coefficient").desc(), F.col("feature")))
@@ -412,8 +420,8 @@ def ensure_scores(df: DataFrame, prob: str | None = None) -> tuple[DataFrame, st
         }
     )
     labelled = prepared.withColumn("churn", read_churn_label("Churn")).filter(F.col("churn").isNotNull())
-    _, plan, model = _split_fit_logistic(labelled, 0.25, scale=False)
-    scored = md.positive_probability(model, plan.transform(prepared, keep=(ID,)), keep=(ID,))
+    _, plan, fit = _split_fit_logistic(labelled, 0.25, scale=False)
+    scored = _logit_scores(prepared, plan, fit, keep=(ID,))
     return scored, "trained:fallback_logistic"
 
 

@@ -127,3 +127,28 @@ def test_approximate_queries_meet_their_bounds(spark, data_root):
         slack = max(1, math.ceil(0.001 * n))
         ranks = [i + 1 for i, v in enumerate(vals) if v == t]
         assert any(abs(r - target) <= slack for r in ranks)
+
+
+def test_campaign_coefficients_are_the_exact_optimum(spark, data_root):
+    from pyspark.ml.functions import vector_to_array
+
+    rows, plan, fit = model_jobs._campaign_fit(spark, os.path.join(data_root, "sf0.001"))
+    pdf = plan.transform(rows, keep=("churn",)).select(vector_to_array("features").alias("x"), "churn").toPandas()
+    x = np.array(pdf.x.tolist())
+    want = _newton(x, pdf.churn.to_numpy(dtype=float), iters=100)
+    got = np.array([fit.intercept, *fit.weights])
+    assert np.allclose(got, want, rtol=1e-9, atol=1e-10)
+    assert fit.passes < 20
+
+
+def test_fallback_scores_rank_churners_higher(spark, data_root):
+    from churnwise.operators import evaluate as ev
+    from churnwise.plans import common
+
+    d = os.path.join(data_root, "sf0.01")
+    scores = model_jobs.fallback_scores(spark, d)
+    assert scores.filter(F.col("churn_probability").isNull()).count() == 0
+    labels = common.labelled_customers(spark, d).select("customerID", "churn")
+    rows = scores.join(labels, "customerID").withColumn("model", F.lit("fallback"))
+    auc = ev.ranking_metrics(rows).collect()[0].roc_auc
+    assert auc > 0.6
