@@ -24,10 +24,9 @@ MAX_LEVELS = 10_000
 
 def medians(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
     """Exact medians (mean of the two middle values for an even count) of non-NULL values."""
-    if not cols:
-        return {}
-    row = df.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in cols]).collect()[0]
-    return {c: row[c] for c in cols}
+    from churnwise.operators.ranking import exact_quantiles
+
+    return {c: exact_quantiles(df, c, [0.5])[0] for c in cols}
 
 
 def modes(df: DataFrame, cols: Sequence[str]) -> dict[str, str | None]:

@@ -144,7 +144,11 @@ def top_segments(
 
 def tier_cuts(df: DataFrame, col: str, cuts: Sequence[float] = (1 / 3, 2 / 3)) -> DataFrame:
     """One row of exact, linearly interpolated quantile cuts ``c1, c2, ...``."""
-    return df.agg(*[F.percentile(F.col(col), float(q)).alias(f"c{i + 1}") for i, q in enumerate(cuts)])
+    from churnwise.operators.ranking import quantiles
+
+    return quantiles(df, col, cuts, prefix="_c").select(
+        *[F.col(f"_c{i}").alias(f"c{i + 1}") for i in range(len(cuts))]
+    )
 
 
 TIERS = ("Low", "Mid", "High")

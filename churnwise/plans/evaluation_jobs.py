@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.operators import evaluate as ev
+from churnwise.operators import ranking as rk
 from churnwise.operators.scores import BASELINE_MODEL, FOREST_MODEL, current_scores, distinct_score_rows, latest_per_key, valid_score_rows
 from churnwise.plans import common
 from churnwise.sources.sinks import export_results
@@ -82,3 +83,41 @@ def auc_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = per_run.join(labels, "customerID", "inner")
     m = ev.ranking_metrics(rows, by=("run_id", "model"))
     return m.select("run_id", "model", "rows", "positives", "roc_auc")
+
+
+def score_calibration(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Calibration of each stored model: labelled customers cut into score deciles at the
+    exact interpolated quantiles of that model's scores (ties stay together), with mean
+    predicted probability against observed churn rate per decile.
+
+    A well-calibrated model has mean probability close to the observed rate in every
+    decile; the money calculations trust probabilities at face value.
+    """
+    rows = labelled_model_scores(spark, data_dir).persist()
+    models = [r[0] for r in rows.select("model").distinct().orderBy("model").collect()]
+    qs = [k / bins for k in range(1, bins)]
+    parts = []
+    for m in models:
+        cuts = rk.exact_quantiles(rows.filter(F.col("model") == m), "churn_probability", qs)
+        decile = F.lit(1)
+        for c in cuts:
+            decile = decile + (F.col("churn_probability") > F.lit(c)).cast("int")
+        parts.append(rows.filter(F.col("model") == m).withColumn("decile", decile.cast("int")))
+    if not parts:
+        return rows.select("model", F.lit(None).cast("int").alias("decile")).limit(0).groupBy("model", "decile").agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.avg("churn_probability").alias("mean_probability"),
+            F.avg(F.col("churn").cast("double")).alias("observed_churn_rate"),
+            F.min("churn_probability").alias("min_probability"),
+            F.max("churn_probability").alias("max_probability"),
+        )
+    tagged = parts[0]
+    for p in parts[1:]:
+        tagged = tagged.unionByName(p)
+    return tagged.groupBy("model", "decile").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.avg("churn_probability").alias("mean_probability"),
+        F.avg(F.col("churn").cast("double")).alias("observed_churn_rate"),
+        F.min("churn_probability").alias("min_probability"),
+        F.max("churn_probability").alias("max_probability"),
+    )

@@ -152,3 +152,16 @@ def test_fallback_scores_rank_churners_higher(spark, data_root):
     rows = scores.join(labels, "customerID").withColumn("model", F.lit("fallback"))
     auc = ev.ranking_metrics(rows).collect()[0].roc_auc
     assert auc > 0.6
+
+
+@pytest.mark.parametrize("q", [0.0, 0.2, 1 / 3, 0.5, 0.8, 1.0])
+def test_quantile_selection_matches_percentile(spark, q):
+    # Values with heavy ties and a spread tail.
+    df = spark.range(20000).select(
+        F.when(F.col("id") % 4 == 0, F.lit(0.5)).otherwise((F.col("id") * 7919 % 10007) / 10007.0).alias("v")
+    )
+    (by_map,) = rk.exact_quantiles(df, "v", [q])
+    (by_selection,) = rk.exact_quantiles(df, "v", [q], max_distinct=0, accuracy=200)
+    want = df.agg(F.percentile("v", q)).first()[0]
+    assert by_map == pytest.approx(want, abs=1e-12)
+    assert by_selection == pytest.approx(want, abs=1e-12)
