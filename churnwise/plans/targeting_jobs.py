@@ -124,3 +124,29 @@ def roi_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
         "clv", F.lit(12.0) * F.col("MonthlyCharges")
     )
     return tg.roi_sensitivity(joined, save_probs=(0.1, 0.2, 0.3), cost=60.0, value="clv")
+
+
+def offer_uplift_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profit-only offer plan per contract term and per payment method: customers,
+    customers given an offer, cost, expected saved revenue and profit, for budgeting a
+    campaign segment by segment. A NULL segment value is its own level."""
+    offers = common.offers(spark, data_dir)
+    scored = common.scored_customers_with_loss(spark, data_dir)
+    segs = common.clean_customers(spark, data_dir).select("customerID", "Contract", "PaymentMethod")
+    plan = tg.best_offer_optional(scored.join(segs, "customerID", "inner"), offers)
+    long = plan.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("Contract").alias("segment"), F.col("Contract").alias("level")),
+                F.struct(F.lit("PaymentMethod").alias("segment"), F.col("PaymentMethod").alias("level")),
+            )
+        ).alias("_s"),
+        "best_retention_option", "best_retention_cost", "best_expected_saved_revenue", "best_retention_profit",
+    ).select("_s.segment", "_s.level", "*").drop("_s")
+    return long.groupBy("segment", "level").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.col("best_retention_option") != tg.NO_INTERVENTION).alias("targeted"),
+        F.sum("best_retention_cost").alias("total_cost"),
+        F.sum("best_expected_saved_revenue").alias("total_expected_saved_revenue"),
+        F.sum("best_retention_profit").alias("total_profit"),
+    )
