@@ -164,10 +164,13 @@ def fit_random_forest(
     max_bins: int = 64,
     seed: int = 42,
     balanced: bool = True,
+    node_memory_mb: int = 1024,
 ) -> RandomForestClassificationModel:
     """Random forest with at least ``min_leaf`` rows per leaf and, when ``balanced``,
     class weights ``N / (2 x N_class)``. MLlib caps depth at 30 and bins numeric
-    features into ``max_bins`` candidate splits."""
+    features into ``max_bins`` candidate splits. ``node_memory_mb`` is the statistics
+    budget per pass: a larger budget grows more nodes of many trees in one pass over
+    the data."""
     data = train.withColumn(label, F.col(label).cast("double"))
     kwargs = {}
     if balanced:
@@ -192,6 +195,7 @@ def fit_random_forest(
         seed=seed,
         subsamplingRate=1.0,
         bootstrap=True,
+        maxMemoryInMB=node_memory_mb,
         **kwargs,
     )
     return rf.fit(data)

@@ -165,3 +165,15 @@ def test_quantile_selection_matches_percentile(spark, q):
     want = df.agg(F.percentile("v", q)).first()[0]
     assert by_map == pytest.approx(want, abs=1e-12)
     assert by_selection == pytest.approx(want, abs=1e-12)
+
+
+@pytest.mark.parametrize("name", ["strategy_curve", "risk_rank", "confusion_matrix", "segment_exploration",
+                                  "scenario_summary", "campaign_fit_scores", "ingest_subscribers"])
+def test_query_plans_have_no_python_udfs(spark, data_root, name):
+    from churnwise.plans import evaluation_jobs, exploration_jobs, ingest_jobs, risk_jobs, targeting_jobs
+
+    mods = (evaluation_jobs, exploration_jobs, ingest_jobs, model_jobs, risk_jobs, targeting_jobs)
+    fn = next(getattr(m, name) for m in mods if hasattr(m, name))
+    plan = fn(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas"):
+        assert node not in plan
