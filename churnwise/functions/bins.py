@@ -1,4 +1,4 @@
-"""Right-closed labelled bins, the way the study buckets tenure and monthly charge.
+"""Right-closed labelled bins for tenure and monthly charge.
 
 Spark's ``Bucketizer`` is left-closed, so bins are written as ``when`` chains that give
 both a label and an ordinal (1-based, NULL with the label).

@@ -26,7 +26,10 @@ def export_results(
     out = df.orderBy(*order_by) if order_by else df
     writer = out.write.mode(mode)
     if format == "csv":
-        writer.option("header", True).csv(path)
+        # Spark's CSV writer trims cells by default; keep them exactly as they are.
+        writer.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
+            "ignoreTrailingWhiteSpace", False
+        ).csv(path)
     elif format == "json":
         writer.json(path)
     elif format == "parquet":
