@@ -24,9 +24,9 @@ MAX_LEVELS = 10_000
 
 def medians(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
     """Exact medians (mean of the two middle values for an even count) of non-NULL values."""
-    from churnwise.operators.ranking import exact_quantiles
+    from churnwise.operators.ranking import exact_quantiles_by_column
 
-    return {c: exact_quantiles(df, c, [0.5])[0] for c in cols}
+    return {c: v[0] for c, v in exact_quantiles_by_column(df, cols, [0.5]).items()}
 
 
 def modes(df: DataFrame, cols: Sequence[str]) -> dict[str, str | None]:

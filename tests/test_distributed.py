@@ -177,3 +177,13 @@ def test_query_plans_have_no_python_udfs(spark, data_root, name):
     plan = fn(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas"):
         assert node not in plan
+
+
+def test_quantiles_by_column_match_single_column(spark):
+    df = spark.range(3000).select((F.col("id") % 97).cast("double").alias("a"),
+                                  F.when(F.col("id") % 5 == 0, None).otherwise(F.col("id") / 7.0).alias("b"))
+    many = rk.exact_quantiles_by_column(df, ["a", "b"], [0.5, 0.9])
+    forced = rk.exact_quantiles_by_column(df, ["a", "b"], [0.5, 0.9], max_distinct=0, accuracy=100)
+    for c in ("a", "b"):
+        assert many[c] == pytest.approx(rk.exact_quantiles(df, c, [0.5, 0.9]), abs=1e-12)
+        assert forced[c] == pytest.approx(many[c], abs=1e-12)
