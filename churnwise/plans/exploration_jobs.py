@@ -101,9 +101,11 @@ def segment_exploration(spark: SparkSession, data_dir: str, output_dir: str | No
     return out
 
 
-def churn_heatmaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_heatmaps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Churn percentage per observed pair: contract x payment, internet x contract and
-    coarse tenure bin x monthly charge bin (strict Yes/No label)."""
+    coarse tenure bin x monthly charge bin (strict Yes/No label). With ``output_dir``,
+    each matrix is written wide (one column per column level), rows and columns in key
+    or bin order."""
     cust = common.clean_customers(spark, data_dir).withColumn("churn", strict_churn_label("Churn"))
     cust = cust.filter(F.col("churn").isNotNull())
     specs = [
@@ -115,6 +117,21 @@ def churn_heatmaps(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, r, c in specs:
         m = sg.churn_matrix(cust, r, c).select(F.lit(name).alias("matrix"), "*")
         out = m if out is None else out.unionByName(m)
+    if output_dir:
+        bin_orders = {"tenure_charge": (TENURE_COARSE.labels, MONTHLY_CHARGE.labels)}
+        for name, _, _ in specs:
+            long = out.filter(F.col("matrix") == name).drop("matrix")
+            if name in bin_orders:
+                rows, cols = bin_orders[name]
+            else:
+                levels = long.select("row_level", "col_level").distinct().limit(10_001).collect()
+                if len(levels) > 10_000:
+                    raise ValueError(f"matrix {name} has too many cells to write wide")
+                rows = sorted({r.row_level for r in levels})
+                cols = sorted({r.col_level for r in levels})
+            order = F.create_map(*[x for i, v in enumerate(rows) for x in (F.lit(v), F.lit(i))])
+            wide = sg.pivot_matrix(long, cols).withColumn("_o", order[F.col("row_level")])
+            export_results(wide, os.path.join(output_dir, f"heatmap_{name}"), order_by=["_o"])
     return out
 
 

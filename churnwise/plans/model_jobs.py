@@ -13,6 +13,7 @@ Newton steps; forests are MLlib's. Presets:
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -425,9 +426,11 @@ def ensure_scores(df: DataFrame, prob: str | None = None) -> tuple[DataFrame, st
     return scored, "trained:fallback_logistic"
 
 
-def fallback_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def fallback_scores(spark: SparkSession, data_dir: str, prob: str | None = None) -> DataFrame:
     """A churn probability for every customer, training a baseline model when the table
-    carries no score column."""
+    carries no score column. ``prob`` names a score column that must exist; the path
+    taken is logged."""
     cust = common.clean_customers(spark, data_dir)
-    scores, _ = ensure_scores(cust)
+    scores, path = ensure_scores(cust, prob=prob)
+    logging.getLogger(__name__).info("fallback scores: %s", path)
     return scores

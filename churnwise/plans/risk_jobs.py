@@ -132,14 +132,16 @@ def top_risk_fraction(
     return top
 
 
-def ranked_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def ranked_forest_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Customers ranked by their forest score with an 80th-percentile high-risk flag."""
     cust = common.clean_customers(spark, data_dir).select("customerID", "Churn")
     scores = common.baseline_scores(spark, data_dir, model=FOREST_MODEL).select("customerID", "churn_probability")
     joined = cust.join(scores, "customerID", "inner")
     seg = rk.risk_segment(joined, top=0.2, other="Lower Risk")
-    ranked = rk.risk_rank(seg)
-    return ranked.select("customerID", "Churn", "churn_probability", "risk_rank", "risk_segment")
+    ranked = rk.risk_rank(seg).select("customerID", "Churn", "churn_probability", "risk_rank", "risk_segment")
+    if output_dir:
+        export_results(ranked, os.path.join(output_dir, "ranked_forest_predictions"), order_by=["risk_rank"])
+    return ranked
 
 
 HIGH_RISK_FEATURES = (

@@ -50,6 +50,10 @@ def ingest_risk_scores(spark: SparkSession, data_dir: str, output_dir: str | Non
         F.col("_b.scored_at").alias("scored_at"), "n_valid_rows",
     )
     if output_dir:
+        counts = scores.groupBy("model").agg(
+            *[F.count_if(c).alias(k) for k, c in score_validity_flags().items()]
+        )
+        export_results(counts, os.path.join(output_dir, "validation_counts"), order_by=["model"])
         export_results(scores.filter(~valid_cond), os.path.join(output_dir, "quarantine"), format="parquet")
         export_results(out, os.path.join(output_dir, "latest_scores"), format="parquet")
     return out

@@ -6,6 +6,8 @@ charge, valued at 12 months of charge (``clv``) with expected loss ``L = p x clv
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from churnwise.operators.prepare import attach_value
 from churnwise.operators.ranking import quadrants_relative
 from churnwise.operators.scores import BASELINE_MODEL, current_scores
 from churnwise.plans import common
+from churnwise.sources.sinks import export_results
+from churnwise.sources.tables import require_columns
 
 
 def offer_economics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,10 +64,13 @@ def _wide_curve(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list]:
     return tg.strategy_curve(df, offers), offers
 
 
-def strategy_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def strategy_curve(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Wide profit curve over 100 target rates, ranking by expected loss."""
     curve, offers = _wide_curve(spark, data_dir)
-    return curve.drop("cumulative_profit")
+    out = curve.drop("cumulative_profit")
+    if output_dir:
+        export_results(out, os.path.join(output_dir, "strategy_curve"), order_by=["target_rate_pct"])
+    return out
 
 
 def marginal_profit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,10 +79,14 @@ def marginal_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     return tg.marginal_profit(curve)
 
 
-def strategy_curve_long(spark: SparkSession, data_dir: str) -> DataFrame:
+def strategy_curve_long(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The profit curve in long form: the forced mix and each single offer."""
     curve, offers = _wide_curve(spark, data_dir)
-    return tg.strategy_curve_long(curve, offers)
+    out = tg.strategy_curve_long(curve, offers)
+    if output_dir:
+        export_results(out, os.path.join(output_dir, "strategy_curve_long"),
+                       order_by=["target_rate_pct", "strategy_curve"])
+    return out
 
 
 def best_target_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,16 +117,33 @@ def quadrant_offer_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def retention_roi_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Single-offer curve at cost 50 and success rate 0.25 over the scores' own value."""
+def retention_roi_curve(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Single-offer curve at cost 50 and success rate 0.25 over the scores' own value.
+
+    With ``output_dir``: the validation counts of the baseline scores, the curve as CSV
+    and the best target rate as text."""
     scores = common.risk_scores(spark, data_dir)
+    require_columns(scores, ["customerID", "churn_probability", "CLV", "model", "scored_at", "score_id"])
     cur = current_scores(scores, model=BASELINE_MODEL, require_value=True).select(
         "customerID", "churn_probability", "CLV"
     )
-    return tg.roi_curve(cur, prob="churn_probability", value="CLV", cost=50.0, success_rate=0.25)
-
-
-def roi_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    curve = tg.roi_curve(cur, prob="churn_probability", value="CLV", cost=50.0, success_rate=0.25)
+    if output_dir:
+        from churnwise.operators.scores import score_validity_flags
+
+        base = scores.filter(F.col("model") == BASELINE_MODEL).dropDuplicates(["score_id"])
+        counts = base.agg(*[F.count_if(c).alias(k) for k, c in score_validity_flags().items()])
+        export_results(counts, os.path.join(output_dir, "score_validation"))
+        export_results(curve, os.path.join(output_dir, "retention_roi_curve"), order_by=["target_pct"])
+        best = curve.filter("is_best").select(
+            F.format_string("best target rate %s%%: %d customers, profit %.2f", F.col("target_pct"),
+                            F.col("n_targeted"), F.col("total_expected_profit")).alias("value")
+        )
+        export_results(best, os.path.join(output_dir, "best_target_rate"), format="text")
+    return curve
+
+
+def roi_sensitivity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profit and ROI at 100 target rates for save probabilities 0.1, 0.2 and 0.3 at cost 60."""
     cust = common.clean_customers(spark, data_dir)
     scores = common.baseline_scores(spark, data_dir).select("customerID", "churn_probability")
@@ -123,7 +151,10 @@ def roi_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = joined.filter(is_number("MonthlyCharges")).withColumn(
         "clv", F.lit(12.0) * F.col("MonthlyCharges")
     )
-    return tg.roi_sensitivity(joined, save_probs=(0.1, 0.2, 0.3), cost=60.0, value="clv")
+    out = tg.roi_sensitivity(joined, save_probs=(0.1, 0.2, 0.3), cost=60.0, value="clv")
+    if output_dir:
+        export_results(out, os.path.join(output_dir, "roi_sensitivity"), order_by=["save_prob", "target_rate"])
+    return out
 
 
 def offer_uplift_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

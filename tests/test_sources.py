@@ -61,3 +61,25 @@ def test_ingest_report_counts(spark, data_root):
     assert rep.total_charges_blank > 0 and rep.total_charges_unparsable > 0
     assert 0 < len(rep.label_samples) <= 10
     assert rep.rows_out == clean.count() and rep.quarantined > 0
+
+
+def test_curve_and_heatmap_reports(spark, data_root):
+    from churnwise.plans import targeting_jobs
+
+    d = os.path.join(data_root, "sf0.001")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    curve = targeting_jobs.retention_roi_curve(spark, d, output_dir=out)
+    best = spark.read.text(os.path.join(out, "best_target_rate")).collect()[0][0]
+    assert best.startswith("best target rate")
+    written = spark.read.option("header", True).csv(os.path.join(out, "retention_roi_curve"))
+    assert written.count() == curve.count()
+    exploration_jobs.churn_heatmaps(spark, d, output_dir=out)
+    wide = spark.read.option("header", True).csv(os.path.join(out, "heatmap_tenure_charge"))
+    assert wide.columns[:2] == ["row_level", "0-35"]
+
+
+def test_fallback_requires_named_column(spark, data_root):
+    from churnwise.plans import model_jobs
+
+    with pytest.raises(MissingColumnError):
+        model_jobs.fallback_scores(spark, os.path.join(data_root, "sf0.001"), prob="p_missing")
