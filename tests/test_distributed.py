@@ -187,3 +187,57 @@ def test_quantiles_by_column_match_single_column(spark):
     for c in ("a", "b"):
         assert many[c] == pytest.approx(rk.exact_quantiles(df, c, [0.5, 0.9]), abs=1e-12)
         assert forced[c] == pytest.approx(many[c], abs=1e-12)
+
+
+@pytest.mark.parametrize("rows_per_bucket", [37, 500])
+def test_global_rank_with_many_buckets(spark, rows_per_bucket):
+    df = spark.range(4000).select(
+        F.format_string("k%05d", (F.col("id") * 7919) % 4000).alias("customerID"),
+        F.round(((F.col("id") * 37) % 53) / 53.0, 3).alias("p"),
+    )
+    got = rk.global_rank(df, [("p", True), ("customerID", False)], out="r", rows_per_bucket=rows_per_bucket)
+    w = Window.orderBy(F.col("p").desc(), F.col("customerID"))
+    want = df.select("customerID", F.row_number().over(w).alias("want"))
+    assert got.join(want, "customerID").filter(F.col("r") != F.col("want")).count() == 0
+
+
+def test_running_totals_match_window_per_group(spark):
+    df = spark.range(3000).select(
+        (F.col("id") % 3).cast("string").alias("g"),
+        ((F.col("id") * 7919) % 3001).alias("t"),
+        (F.col("id") % 7).alias("x"),
+    )
+    got = rk.running_totals(df, [("t", True)], ["x"], by=["g"], rows_per_bucket=40)
+    w = Window.partitionBy("g").orderBy(F.col("t").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    want = df.select("g", "t", F.sum("x").over(w).alias("want_x"), F.count("*").over(w).alias("want_n"))
+    joined = got.join(want, ["g", "t"])
+    assert joined.count() == 3000
+    assert joined.filter((F.col("cum_x") != F.col("want_x")) | (F.col("cum_rows") != F.col("want_n"))).count() == 0
+
+
+def test_approx_value_quantiles_meet_their_bound(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    from churnwise.plans import common
+
+    cust = common.clean_customers(spark, d)
+    m = F.nanvl(F.col("MonthlyCharges"), F.lit(None).cast("double"))
+    vals = {
+        "monthly_charges": sorted(r[0] for r in cust.select(m).dropna().collect()),
+        "historical_clv": sorted(r[0] for r in cust.select(m * F.col("tenure")).dropna().collect()),
+    }
+    for r in score_jobs.approx_value_quantiles(spark, d).collect():
+        v = vals[r.measure]
+        assert r.n == len(v)
+        target, slack = math.ceil(r.q * r.n), max(1, math.ceil(0.001 * r.n))
+        ranks = [i + 1 for i, x in enumerate(v) if x == r.value]
+        assert any(abs(k - target) <= slack for k in ranks)
+
+
+def test_forest_ranking_agrees_with_its_probabilities(spark, data_root):
+    out = model_jobs.forest_ranked_customers(spark, os.path.join(data_root, "sf0.001"), trees=8).toPandas()
+    assert out.churn_probability.between(0, 1).all()
+    ordered = out.sort_values(["churn_probability", "customerID"], ascending=[False, True])
+    assert list(ordered.risk_rank) == list(range(1, len(out) + 1))
+    thr = np.quantile(out.churn_probability.to_numpy(), 0.8)
+    high = out.churn_probability >= thr - 1e-15
+    assert ((out.risk_segment == "High Risk") == high).all()
