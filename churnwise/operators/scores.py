@@ -101,3 +101,24 @@ def dedupe_score_rows(scores: DataFrame, key: str = "score_id") -> DataFrame:
 def distinct_score_rows(scores: DataFrame, key: str = "score_id") -> DataFrame:
     """Repeated deliveries once (rows equal in the score id are copies)."""
     return scores.dropDuplicates([key])
+
+
+class InvalidScoreError(ValueError):
+    """Strict validation found missing or out-of-range probabilities."""
+
+
+def validate_scores(df: DataFrame, prob: str = PROB, value: str = VALUE, strict: bool = True) -> DataFrame:
+    """One row of counts: rows, missing and out-of-range probabilities, missing and
+    negative values (a negative value is allowed). With ``strict``, raise when any
+    probability is missing or outside [0, 1]."""
+    require_columns(df, [prob, value])
+    counts = df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(c).alias(k) for k, c in score_validity_flags(prob, value).items()],
+    )
+    if strict:
+        row = counts.first()
+        bad = row["missing_probability"] + row["invalid_probability"]
+        if bad:
+            raise InvalidScoreError(f"{bad} rows have a missing or out-of-range probability")
+    return counts

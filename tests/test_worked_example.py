@@ -135,3 +135,18 @@ def test_evaluation(ten):
 def test_marginal_effect_scale(ten):
     m = ten.agg(F.avg(F.col("churn_probability") * (1 - F.col("churn_probability")))).collect()[0][0]
     assert m == pytest.approx(0.16196)
+
+
+def test_compare_models_and_validation(ten):
+    from churnwise.operators.scores import InvalidScoreError, validate_scores
+
+    two = ten.withColumn("flipped", 1 - F.col("churn_probability"))
+    res = {r.model: r for r in ev.compare_models(two, score_cols=["churn_probability", "flipped"]).collect()}
+    assert res["churn_probability"].roc_auc == pytest.approx(37 / 48)
+    assert res["flipped"].roc_auc == pytest.approx(11 / 48)
+    ok = validate_scores(ten.withColumn("CLV", F.col("clv")), strict=True).first()
+    assert (ok.rows, ok.missing_probability, ok.invalid_probability) == (10, 0, 0)
+    bad = ten.withColumn("CLV", F.col("clv")).withColumn(
+        "churn_probability", F.when(F.col("customerID") == "c01", 1.1).otherwise(F.col("churn_probability")))
+    with pytest.raises(InvalidScoreError):
+        validate_scores(bad, strict=True)
