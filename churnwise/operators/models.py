@@ -131,7 +131,12 @@ def fit_logistic_newton(
     passes = 1
     while passes < max_passes:
         obj = loss + 0.5 * beta @ pen @ beta
-        step = np.linalg.solve(h + pen, g + pen @ beta)
+        grad = g + pen @ beta
+        step = np.linalg.solve(h + pen, grad)
+        # Newton decrement: the improvement a full step would bring. Once it is at
+        # machine precision relative to the objective, beta is the optimum.
+        if grad @ step <= 1e-16 * max(1.0, abs(obj)):
+            break
         t = 1.0
         while True:
             cand = beta - t * step

@@ -16,6 +16,7 @@ from __future__ import annotations
 import logging
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -264,7 +265,8 @@ def _labelled_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     from churnwise.functions.text import read_churn_label
 
     cust = numeric_customers(spark, data_dir).withColumn("churn", read_churn_label("Churn"))
-    return cust.filter(F.col("churn").isNotNull())
+    # Read by several fits and scorings in one job: clean once, keep the result.
+    return cust.filter(F.col("churn").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _split_fit_logistic(labelled: DataFrame, test_size: float, scale: bool):
@@ -292,7 +294,7 @@ def train_evaluate_score(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     labelled = _labelled_numeric(spark, data_dir)
     split, plan, fit = _split_fit_logistic(labelled, 0.25, scale=False)
-    everyone = numeric_customers(spark, data_dir)
+    everyone = numeric_customers(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     scored = _logit_scores(everyone, plan, fit, keep=(ID,))
     ranked = rk.risk_rank(scored)
     n = ranked.count()
@@ -430,7 +432,7 @@ def fallback_scores(spark: SparkSession, data_dir: str, prob: str | None = None)
     """A churn probability for every customer, training a baseline model when the table
     carries no score column. ``prob`` names a score column that must exist; the path
     taken is logged."""
-    cust = common.clean_customers(spark, data_dir)
+    cust = common.clean_customers(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     scores, path = ensure_scores(cust, prob=prob)
     logging.getLogger(__name__).info("fallback scores: %s", path)
     return scores
