@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from churnwise.operators import evaluate as ev
 from churnwise.operators import ranking as rk
+from churnwise.operators.lineage import materialize
 from churnwise.operators.scores import BASELINE_MODEL, FOREST_MODEL, current_scores, distinct_score_rows, latest_per_key, valid_score_rows
 from churnwise.plans import common
 from churnwise.sources.sinks import export_results
@@ -93,7 +94,7 @@ def score_calibration(spark: SparkSession, data_dir: str, bins: int = 10) -> Dat
     A well-calibrated model has mean probability close to the observed rate in every
     decile; the money calculations trust probabilities at face value.
     """
-    rows = labelled_model_scores(spark, data_dir).persist()
+    rows = materialize(labelled_model_scores(spark, data_dir))
     models = [r[0] for r in rows.select("model").distinct().orderBy("model").collect()]
     qs = [k / bins for k in range(1, bins)]
     parts = []

@@ -16,7 +16,6 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +25,7 @@ from churnwise.operators import features as ft
 from churnwise.operators import models as md
 from churnwise.operators import ranking as rk
 from churnwise.operators import targeting as tg
+from churnwise.operators.lineage import materialize
 from churnwise.operators.prepare import NUMERIC_FEATURES, clean_subscribers, string_columns
 from churnwise.plans import common
 from churnwise.sources.sinks import export_results
@@ -100,7 +100,7 @@ def campaign_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _campaign_fit(spark: SparkSession, data_dir: str):
-    rows = campaign_rows(spark, data_dir).persist()
+    rows = materialize(campaign_rows(spark, data_dir))
     text = text_features(rows)
     plan = ft.fit_feature_plan(rows, NUMERIC_FEATURES, text, impute=False, drop_first=True)
     fit = md.fit_logistic_newton(plan.transform(rows, keep=("churn",)), label="churn", C=1.0)
@@ -266,11 +266,11 @@ def _labelled_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
     cust = numeric_customers(spark, data_dir).withColumn("churn", read_churn_label("Churn"))
     # Read by several fits and scorings in one job: clean once, keep the result.
-    return cust.filter(F.col("churn").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    return materialize(cust.filter(F.col("churn").isNotNull()))
 
 
 def _split_fit_logistic(labelled: DataFrame, test_size: float, scale: bool):
-    split = ft.stratified_split(labelled, test_size=test_size, seed=42).persist()
+    split = materialize(ft.stratified_split(labelled, test_size=test_size, seed=42))
     train = split.filter(F.col("side") == "train")
     text = text_features(labelled, exclude=(ID, "Churn", "TotalCharges", "side"))
     plan = ft.fit_feature_plan(train, NUMERIC_FEATURES, text, impute=True, scale=scale)
@@ -294,8 +294,7 @@ def train_evaluate_score(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     labelled = _labelled_numeric(spark, data_dir)
     split, plan, fit = _split_fit_logistic(labelled, 0.25, scale=False)
-    everyone = numeric_customers(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    scored = _logit_scores(everyone, plan, fit, keep=(ID,))
+    scored = _logit_scores(numeric_customers(spark, data_dir), plan, fit, keep=(ID,))
     ranked = rk.risk_rank(scored)
     n = ranked.count()
     top_n = rk.exact_count(n, 0.2, "ceil")
@@ -321,9 +320,9 @@ def forest_ranked_customers(
 ) -> DataFrame:
     """Class-weighted forest refitted on all labelled customers; everyone ranked with an
     80th-percentile high-risk flag."""
-    labelled = _labelled_numeric(spark, data_dir).persist()
+    labelled = _labelled_numeric(spark, data_dir)
     plan = _forest_plan(labelled)
-    data = plan.transform(labelled, keep=(ID, "churn")).persist()
+    data = materialize(plan.transform(labelled, keep=(ID, "churn")))
     model = md.fit_random_forest(data, trees=trees, min_leaf=5)
     scored = md.positive_probability(model, data, keep=(ID, "churn"))
     seg = rk.risk_segment(scored, top=0.2, other="Lower Risk")
@@ -338,7 +337,7 @@ def model_comparison(
 ) -> DataFrame:
     """Logistic (z-scored) against a class-weighted forest on an 80/20 split: hold-out
     AUC, average precision and confusion counts per model."""
-    labelled = _labelled_numeric(spark, data_dir).persist()
+    labelled = _labelled_numeric(spark, data_dir)
     split, plan, logit = _split_fit_logistic(labelled, 0.2, scale=True)
     train = split.filter(F.col("side") == "train")
     test = split.filter(F.col("side") == "test")
@@ -376,9 +375,9 @@ def logistic_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_drivers(spark: SparkSession, data_dir: str, trees: int = 400) -> DataFrame:
     """Impurity-based importances of the class-weighted forest, summing to one."""
-    labelled = _labelled_numeric(spark, data_dir).persist()
+    labelled = _labelled_numeric(spark, data_dir)
     split = ft.stratified_split(labelled, test_size=0.2, seed=42)
-    train = split.filter(F.col("side") == "train").persist()
+    train = materialize(split.filter(F.col("side") == "train"))
     plan = _forest_plan(train)
     forest = md.fit_random_forest(plan.transform(train, keep=(ID, "churn")), trees=trees, min_leaf=5)
     imp = list(zip(plan.names(), map(float, forest.featureImportances.toArray())))
@@ -432,7 +431,7 @@ def fallback_scores(spark: SparkSession, data_dir: str, prob: str | None = None)
     """A churn probability for every customer, training a baseline model when the table
     carries no score column. ``prob`` names a score column that must exist; the path
     taken is logged."""
-    cust = common.clean_customers(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    cust = materialize(common.clean_customers(spark, data_dir))
     scores, path = ensure_scores(cust, prob=prob)
     logging.getLogger(__name__).info("fallback scores: %s", path)
     return scores

@@ -1,7 +1,10 @@
 """Session helpers for running the jobs locally (tests, examples, timing runs).
 
 On a cluster the session comes from the platform; the jobs only read its settings
-(``spark.checkpoint.dir`` for shared state, ``spark.sql.shuffle.partitions``).
+(``spark.checkpoint.dir`` for shared state and intermediate checkpoints,
+``spark.sql.shuffle.partitions``). Turning on
+``spark.cleaner.referenceTracking.cleanCheckpoints`` there lets Spark delete the
+intermediate checkpoints once they are no longer referenced.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ def local_session(
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", driver_memory)
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Delete checkpoint files of intermediate results once nothing references them.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
