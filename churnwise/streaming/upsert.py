@@ -1,16 +1,18 @@
 """Run-by-run merge of valid scores into a customer table (one row per customer).
 
 The stored table lives in versioned folders ``run=<run_id>`` under a table folder; a
-merge reads the newest version, applies one run and writes the next version, so a
-stopped job resumes after the last run it finished, and merging a run again leaves
-the table unchanged (an equal score is not later than the one held).
+merge reads the newest version, applies every pending run in one pass (the same
+result as applying them one by one in run order) and writes the next version, so a
+stopped job resumes after the last version it finished, and merging a run again
+leaves the table unchanged (an equal score is not later than the one held). Each
+merge rewrites the table once, however many runs it applies.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.text import is_valid_probability
@@ -45,62 +47,98 @@ def empty_table(customers: DataFrame) -> DataFrame:
     return customers.select("customerID").distinct().select(*cols)
 
 
-def run_candidates(run_rows: DataFrame) -> DataFrame:
-    """Per customer and model, the run's latest valid score, one column set per model."""
-    valid = run_rows.filter(is_valid_probability("churn_probability") & F.col("model").isin(*MODEL_COLUMNS))
-    best = latest_per_key(valid, ["customerID", "model"], fields=("score_id", "churn_probability", "scored_at"))
-    aggs = []
+def merge_batch(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Apply every run in ``rows`` at once, with the same result as merging the runs one
+    by one in ``run_id`` order.
+
+    Merging one run changes a model's columns when the run's latest valid score is
+    strictly later (``scored_at``, then ``score_id``) than the one held, and ids absent
+    from the table are not inserted. In run order, a run therefore updates a customer's
+    model exactly when its best score beats both the held score and every earlier run's
+    best: per customer and model, each run's best is compared with the running maximum
+    of the earlier runs (a window over the customer's runs, one row per run that scored
+    it), and the table is rewritten once however many runs are pending.
+
+    Each run's best score per customer and model is an aggregate, so a customer scored
+    very many times is reduced on the map side before any shuffle.
+    """
+    valid = rows.filter(is_valid_probability("churn_probability") & F.col("model").isin(*MODEL_COLUMNS))
+    best = latest_per_key(valid, ["customerID", "model", "run_id"], fields=("score_id", "churn_probability", "scored_at"))
+    cand = best.select(
+        "customerID", "model", "run_id", F.struct("scored_at", "score_id", "churn_probability").alias("s")
+    )
+    earlier = Window.partitionBy("customerID", "model").orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
+    cand = cand.withColumn("_earlier", F.max("s").over(earlier))
+    held = table.select(
+        "customerID",
+        *[
+            F.struct(
+                F.col(f"{prefix}_scored_at").alias("scored_at"),
+                F.col(f"{prefix}_score_id").alias("score_id"),
+                F.col(f"{prefix}_probability").alias("churn_probability"),
+            ).alias(f"_held_{prefix}")
+            for prefix in MODEL_COLUMNS.values()
+        ],
+    )
+    joined = cand.join(held, "customerID", "inner")
+    held_s = None
     for model, prefix in MODEL_COLUMNS.items():
-        pick = F.when(F.col("model") == model, F.struct("scored_at", "score_id", "churn_probability"))
-        aggs.append(F.max(pick).alias(f"_{prefix}"))
-    return best.groupBy("customerID").agg(*aggs)
-
-
-def merge_run(table: DataFrame, run_rows: DataFrame, run_id: int) -> DataFrame:
-    """Apply one run: a model's columns change when the run's score is strictly later
-    (``scored_at``, then ``score_id``); ids absent from the table are not inserted."""
-    cand = run_candidates(run_rows)
-    joined = table.join(cand, "customerID", "left")
+        col = F.col(f"_held_{prefix}")
+        held_s = F.when(F.col("model") == model, col) if held_s is None else held_s.when(F.col("model") == model, col)
+    beats_held = held_s.scored_at.isNull() | (F.col("s") > held_s)
+    beats_earlier = F.col("_earlier").isNull() | (F.col("s") > F.col("_earlier"))
+    updated = beats_held & beats_earlier
+    per = joined.groupBy("customerID").agg(
+        *[F.max(F.when(F.col("model") == model, F.col("s"))).alias(f"_{prefix}") for model, prefix in MODEL_COLUMNS.items()],
+        F.max(F.when(updated, F.col("run_id"))).alias("_run"),
+    )
+    out = table.join(per, "customerID", "left")
     cols = [F.col("customerID")]
-    updated = F.lit(False)
     for prefix in MODEL_COLUMNS.values():
-        held = F.struct(F.col(f"{prefix}_scored_at").alias("scored_at"), F.col(f"{prefix}_score_id").alias("score_id"))
         new = F.col(f"_{prefix}")
         newer = new.isNotNull() & (
             F.col(f"{prefix}_scored_at").isNull()
-            | (F.struct(new.scored_at.alias("scored_at"), new.score_id.alias("score_id")) > held)
+            | (F.struct(new.scored_at.alias("scored_at"), new.score_id.alias("score_id"))
+               > F.struct(F.col(f"{prefix}_scored_at").alias("scored_at"), F.col(f"{prefix}_score_id").alias("score_id")))
         )
-        updated = updated | newer
         cols += [
             F.when(newer, new.churn_probability).otherwise(F.col(f"{prefix}_probability")).alias(f"{prefix}_probability"),
             F.when(newer, new.score_id).otherwise(F.col(f"{prefix}_score_id")).alias(f"{prefix}_score_id"),
             F.when(newer, new.scored_at).otherwise(F.col(f"{prefix}_scored_at")).alias(f"{prefix}_scored_at"),
         ]
-    frame = joined.select(*cols, F.col("last_run_id"), updated.alias("_upd"))
-    return frame.withColumn(
-        "last_run_id", F.when(F.col("_upd"), F.lit(run_id).cast("long")).otherwise(F.col("last_run_id"))
-    ).drop("_upd")
+    cols.append(F.coalesce(F.col("_run").cast("long"), F.col("last_run_id")).alias("last_run_id"))
+    return out.select(*cols)
+
+
+def merge_run(table: DataFrame, run_rows: DataFrame, run_id: int) -> DataFrame:
+    """Apply one run (its rows, all tagged ``run_id``)."""
+    return merge_batch(table, run_rows.withColumn("run_id", F.lit(run_id).cast("long")))
 
 
 def merge_runs(
     spark: SparkSession, customers: DataFrame, scores: DataFrame, table_dir: str, runs: list[int] | None = None
 ) -> DataFrame:
-    """Merge runs in ``run_id`` order into the table under ``table_dir``, resuming after
-    the newest finished version, and return the final table."""
+    """Merge ``runs`` (default: every run present) in ``run_id`` order into the table
+    under ``table_dir`` and return the final table.
+
+    Runs up to the newest finished version are skipped, so a stopped job resumes after
+    the last version it completed; the pending runs are merged in one pass and written
+    as the next version ``run=<newest run merged>``. A version counts only once its
+    ``_SUCCESS`` marker exists, so a write cut short is redone, never half-read.
+    """
     once = scores.dropDuplicates(["score_id"])
-    if runs is None:
-        runs = sorted(r[0] for r in once.select("run_id").distinct().collect())
     done = _versions(spark, table_dir)
     last = done[-1] if done else None
     current = spark.read.parquet(os.path.join(table_dir, f"run={last}")) if last is not None else empty_table(customers)
-    for run in runs:
-        if last is not None and run <= last:
-            continue
-        merged = merge_run(current, once.filter(F.col("run_id") == run), run)
-        path = os.path.join(table_dir, f"run={run}")
-        merged.write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
-    return current
+    pending = once if last is None else once.filter(F.col("run_id") > last)
+    if runs is not None:
+        pending = pending.filter(F.col("run_id").isin(*runs)) if runs else pending.limit(0)
+    newest = pending.agg(F.max("run_id")).first()[0]
+    if newest is None:
+        return current
+    path = os.path.join(table_dir, f"run={newest}")
+    merge_batch(current, pending).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def final_view(table: DataFrame) -> DataFrame:
