@@ -77,3 +77,36 @@ def test_upsert_is_idempotent_and_resumes(spark, data_root):
     last = spark.read.parquet(os.path.join(fresh_dir, f"run={runs[-1]}"))
     again = up.merge_run(last, scores.dropDuplicates(["score_id"]).filter(F.col("run_id") == runs[-1]), runs[-1])
     assert _sorted(up.final_view(again)) == _sorted(up.final_view(last))
+
+
+def test_batched_merge_equals_run_by_run(spark):
+    from datetime import datetime
+
+    # Made-up score rows: run 3 carries an older score than run 2, run 4 ties run 3's
+    # time and wins on score_id, c9 is no customer, and some probabilities are invalid.
+    def t(hour):
+        return datetime(2026, 1, 1, hour)
+
+    rows = [
+        (1, 1, "logit_baseline", "c1", 0.2, t(1)), (2, 1, "forest_balanced", "c1", 0.3, t(1)),
+        (3, 2, "logit_baseline", "c1", 0.4, t(5)), (4, 3, "logit_baseline", "c1", 0.9, t(3)),
+        (5, 3, "logit_baseline", "c2", 0.5, t(2)), (6, 4, "logit_baseline", "c2", 0.6, t(2)),
+        (7, 4, "forest_balanced", "c2", float("nan"), t(9)), (8, 2, "logit_baseline", "c9", 0.1, t(1)),
+        (9, 4, "forest_balanced", "c3", 1.5, t(1)), (10, 2, "other_model", "c3", 0.5, t(1)),
+        (11, 3, "forest_balanced", "c3", None, t(1)),
+    ]
+    scores = spark.createDataFrame(
+        rows, "score_id long, run_id long, model string, customerID string, churn_probability double, scored_at timestamp"
+    )
+    customers = spark.createDataFrame([("c1",), ("c2",), ("c3",), ("c4",), ("c1",)], "customerID string")
+    one_by_one = up.empty_table(customers)
+    for run in (1, 2, 3, 4):
+        one_by_one = up.merge_run(one_by_one, scores.filter(F.col("run_id") == run), run)
+    batched = up.merge_batch(up.empty_table(customers), scores)
+    got = sorted(tuple(r) for r in up.final_view(batched).collect())
+    assert got == sorted(tuple(r) for r in up.final_view(one_by_one).collect())
+    by_id = {r[0]: r for r in got}
+    assert by_id["c1"][1] == 0.4 and by_id["c1"][5] == 2  # run 3's older score does not update
+    assert by_id["c2"][1] == 0.6 and by_id["c2"][5] == 4  # same time, larger score_id wins
+    assert by_id["c3"][1:] == (None, None, None, None, None)
+    assert "c9" not in by_id and len(got) == 4
