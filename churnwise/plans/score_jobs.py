@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.text import is_number, is_valid_probability, nan_to_null
@@ -188,6 +188,47 @@ def score_drift_between_runs(spark: SparkSession, data_dir: str, current_run: in
     )
 
 
+def clv_drift_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run-to-run change of the customer value (CLV) the scoring runs carry, per customer
+    and model, beside the change of the churn score: do value estimates move with the
+    scores, and by how much.
+
+    A run's value for a customer and model is the latest row of that run (``scored_at``,
+    then ``score_id``) with a usable value (not NULL or NaN, not negative); its score is
+    that row's probability when valid. Each run is paired with the customer's previous
+    run of the same model. Only subscribers are kept: the monitoring line and unknown ids
+    are not customers. ``clv_change_pct`` is NULL when the previous value is 0.
+
+    Each (customer, model, run) is first reduced to one row by an aggregate, so the
+    monitoring line's many rows shrink on the map side; the window then spans one
+    customer's runs only.
+    """
+    rows = distinct_score_rows(common.risk_scores(spark, data_dir))
+    usable = rows.filter(F.col("CLV").isNotNull() & ~F.isnan("CLV") & (F.col("CLV") >= 0))
+    per_run = latest_per_key(
+        usable, ["customerID", "model", "run_id"], fields=("score_id", "CLV", "churn_probability", "scored_at")
+    )
+    per_run = per_run.join(common.subscribers(spark, data_dir).select("customerID"), "customerID", "left_semi")
+    prob = F.when(is_valid_probability("churn_probability"), F.col("churn_probability"))
+    w = Window.partitionBy("customerID", "model").orderBy("run_id")
+    paired = per_run.select(
+        "customerID", "model", "run_id", F.col("CLV").alias("clv"), prob.alias("churn_probability")
+    ).select(
+        "*",
+        F.lag("run_id").over(w).alias("previous_run_id"),
+        F.lag("clv").over(w).alias("previous_clv"),
+        F.lag("churn_probability").over(w).alias("previous_probability"),
+    )
+    change = F.col("clv") - F.col("previous_clv")
+    return paired.filter(F.col("previous_run_id").isNotNull()).select(
+        "customerID", "model", "run_id", "previous_run_id", "clv", "previous_clv",
+        change.alias("clv_change"),
+        F.when(F.col("previous_clv") != 0, F.lit(100.0) * change / F.col("previous_clv")).alias("clv_change_pct"),
+        "churn_probability", "previous_probability",
+        (F.col("churn_probability") - F.col("previous_probability")).alias("probability_change"),
+    )
+
+
 def probe_monitor(spark: SparkSession, data_dir: str, probe_id: str = PROBE_ID) -> DataFrame:
     """Counts and spread of the monitoring line's scores per run and model."""
     rows = distinct_score_rows(common.risk_scores(spark, data_dir).filter(F.col("customerID") == probe_id))
