@@ -52,8 +52,11 @@ def text_features(df: DataFrame, exclude=(ID, "Churn", "TotalCharges")) -> list[
 
 
 def impute_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Numeric gaps filled with the column median, text gaps with the most frequent value."""
-    cust = numeric_customers(spark, data_dir)
+    """Numeric gaps filled with the column median, text gaps with the most frequent value.
+
+    The cleaned table is read by the median, mode and output passes, so it is computed
+    once (``materialize``) rather than deduplicated again for each pass."""
+    cust = materialize(numeric_customers(spark, data_dir))
     text = text_features(cust)
     imp = ft.Imputer.fit(cust, NUMERIC_FEATURES, text)
     return imp.transform(cust).select(ID, *NUMERIC_FEATURES, *text)
@@ -61,7 +64,7 @@ def impute_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standard_scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric features median-imputed then z-scored with the population deviation."""
-    cust = numeric_customers(spark, data_dir)
+    cust = materialize(numeric_customers(spark, data_dir).select(ID, *NUMERIC_FEATURES))
     filled = ft.Imputer.fit(cust, NUMERIC_FEATURES, []).transform(cust)
     scaled = ft.StandardScaler.fit(filled, NUMERIC_FEATURES).transform(filled)
     return scaled.select(ID, *NUMERIC_FEATURES)
