@@ -47,7 +47,11 @@ class Imputer:
     @classmethod
     def fit(cls, train: DataFrame, numeric: Sequence[str], text: Sequence[str]) -> "Imputer":
         require_columns(train, [*numeric, *text])
-        return cls(numeric=medians(train, numeric), text=modes(train, text))
+        from churnwise.operators.ranking import quantiles_with_aggregates
+
+        # Modes ride along with the first quantile pass: one read of the rows less.
+        q, m = quantiles_with_aggregates(train, numeric, [0.5], [F.mode(F.col(c), True) for c in text])
+        return cls(numeric={c: v[0] for c, v in q.items()}, text={c: m[f"x{i}"] for i, c in enumerate(text)})
 
     def transform(self, df: DataFrame) -> DataFrame:
         cols = {}
