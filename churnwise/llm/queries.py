@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm import fingerprints, mixing, near_copies, packing, quality, secret_scan, toxicity, url_filter
+from churnwise.llm import fingerprints, mixing, near_copies, packing, quality, secret_scan, suffix_dedup, toxicity, url_filter
+from churnwise.llm import repeated_passages as passages
 from churnwise.llm.texts import read
 
 SHINGLE, RADIUS = 3, 2
@@ -68,9 +69,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages that an earlier one has."""
-    raise NotImplementedError
+    left = suffix_dedup.remove_earlier_passages(read(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without word sequences that occur elsewhere too."""
-    raise NotImplementedError
+    left = passages.remove_repeated_passages(read(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
