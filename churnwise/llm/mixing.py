@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from churnwise.llm.texts import words
 
 GROUP = 32
+SALTS = 64
 WEIGHTS = (5.0, 2.0, 1.0)
 EXACT = 2**53
 
@@ -101,7 +102,10 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.
     while GROUP**levels < most_groups:
         levels += 1
 
-    rows = sized.withColumn("key", F.xxhash64("source", F.col("source").isNull())).join(known, "key")
+    # A source may hold a third of all rows, so its rows meet several copies of its figures.
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
+    rows = sized.withColumns({"key": F.xxhash64("source", F.col("source").isNull()), "salt": F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int")})
+    rows = rows.join(known.select("*", salts), ["key", "salt"])
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rows = rows.select("key", "doc_id", "size", "source_size", "target", F.floor(rate).alias("base"), (rate - F.floor(rate)).alias("part"),
                        F.pmod(F.xxhash64("doc_id", "size"), F.col("groups")).alias("place"))
@@ -141,9 +145,9 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.
 
 
 def repeat_by_mix(docs: DataFrame, **options) -> DataFrame:
-    """Each row of ``docs`` as often as ``mix`` takes it. Rows that share a doc_id are
-    drawn one by one, and each copy is of any one of them."""
-    copies = mix(docs, **options).groupBy(F.col("doc_id").alias("key")).agg(F.sum("copies").alias("total"), F.count("*").alias("rows"))
+    """Each row of ``docs`` as often as ``mix`` takes it. Rows that share a doc_id are all
+    taken as often as the one taken most."""
+    copies = mix(docs, **options).groupBy(F.col("doc_id").alias("key")).agg(F.max("copies").cast("int").alias("copies"))
     joined = docs.alias("d").join(copies.alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.key")))
-    nth = F.row_number().over(Window.partitionBy("d.doc_id").orderBy("d.source"))
-    return joined
+    times = F.array_repeat(F.lit(1), F.col("c.copies"))
+    return joined.select(*[F.col(f"d.`{c}`") for c in docs.columns], F.explode(times).alias("copy")).toDF(*docs.columns, "copy_").drop("copy_")

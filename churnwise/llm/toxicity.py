@@ -6,7 +6,7 @@ passage is toxic. Embeddings and softmax are trained together. A misspelt word s
 n-grams with the right spelling, so it is recognised without having been seen.
 
 A document scores as its most toxic passage, so that one insult in a long text counts.
-Training follows the same rule: a document's label is taught to its top passage.
+Training ends by the same rule: a document's label is taught to its top passage.
 """
 
 from __future__ import annotations
@@ -121,11 +121,14 @@ def train(texts: list[bytes], toxic: np.ndarray, weight: np.ndarray, size: int =
         rows = random.choice(len(texts), min(batch, len(texts)), replace=False)
         p = passages([texts[i] for i in rows])
         odds = ToxicityModel(embeddings @ output, bias).odds(p)
-        by_text = np.lexsort([-odds, p.owner])
-        top = by_text[np.diff(p.owner[by_text], prepend=-1) > 0]
-        truth, share = toxic[rows][p.owner[top]], weight[rows][p.owner[top]] / len(rows)
-        error = np.zeros(len(odds))
-        error[top] = (1 / (1 + np.exp(-odds[top])) - truth) * share
+        # At first every passage learns its text's label, so that common insults stand out;
+        # then only the top passage of each text does.
+        taught = 1 / np.bincount(p.owner, minlength=len(rows)).clip(1)[p.owner]
+        if step > 0.4 * steps:
+            by_text = np.lexsort([-odds, p.owner])
+            taught = np.zeros(len(odds))
+            taught[by_text[np.diff(p.owner[by_text], prepend=-1) > 0]] = 1
+        error = (1 / (1 + np.exp(-odds)) - toxic[rows][p.owner]) * taught * weight[rows][p.owner] / len(rows)
         pull = p.pull(error)
         slopes = (np.outer(pull, output) + shrink * embeddings, pull @ embeddings)
         bias -= rate * float(error.sum())
