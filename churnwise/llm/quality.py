@@ -33,10 +33,19 @@ def _pairs(first: Column, second: Column) -> Column:
     return F.zip_with(first, second, lambda a, b: F.xxhash64(a, b))
 
 
-def ngrams(text: Column) -> Column:
-    """Hashed slots of a text's tokens and of its pairs of neighbouring tokens."""
-    tokens = F.transform(F.regexp_extract_all(whole(text), F.lit(TOKEN), F.lit(0)), lambda t: F.xxhash64(t))
-    return F.transform(F.concat(tokens, _pairs(*_neighbours(tokens, 1))), lambda h: F.pmod(h, F.lit(SLOTS)).cast("int"))
+def tokens(text: Column) -> Column:
+    """Hashes of a text's tokens."""
+    return F.transform(F.regexp_extract_all(whole(text), F.lit(TOKEN), F.lit(0)), lambda t: F.xxhash64(t))
+
+
+def ngrams(hashes: Column) -> Column:
+    """Hashes of single tokens and of pairs of neighbours. ``hashes`` must be a plain
+    column: an expression would be worked out again at each use."""
+    return F.concat(hashes, _pairs(*_neighbours(hashes, 1)))
+
+
+def _slot(ngram: Column) -> Column:
+    return F.pmod(ngram, F.lit(SLOTS)).cast("int")
 
 
 def fit_quality(docs: DataFrame, trusted: DataFrame, max_trusted: int = 20_000) -> list[float]:
@@ -48,8 +57,9 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, max_trusted: int = 20_000)
     chosen = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
     marked = docs.select("doc_id", "text").join(F.broadcast(chosen.withColumn("good", F.lit(1))), "doc_id", "left")
     counts = (
-        marked.select("good", F.explode(ngrams(F.col("text"))).alias("slot"))
-        .groupBy("slot").agg(F.count("*").alias("all"), F.count("good").alias("good")).collect()
+        marked.select("good", tokens(F.col("text")).alias("tokens"))
+        .select("good", F.explode(ngrams(F.col("tokens"))).alias("ngram"))
+        .groupBy(_slot(F.col("ngram")).alias("slot")).agg(F.count("*").alias("all"), F.count("good").alias("good")).collect()
     )
     everything, good = sum(r["all"] for r in counts), sum(r["good"] for r in counts)
     ratios = [0.0] * SLOTS
@@ -70,10 +80,9 @@ def judge_quality(docs: DataFrame, ratios: list[float], least: float = -0.3) ->
     text = whole(F.col("text"))
     weights = F.from_json(F.lit(json.dumps([round(r, 5) for r in ratios])), "array<double>")
     lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(WORD))
-    read = docs.select("doc_id", words(F.col("text")).alias("words"), ngrams(F.col("text")).alias("grams"),
+    read = docs.select("doc_id", words(F.col("text")).alias("words"), tokens(F.col("text")).alias("tokens"),
                        lines.alias("lines"), (F.size(F.split(text, SYMBOLS, -1)) - 1).cast("long").alias("n_symbols"))
-    hashes = F.transform("words", lambda w: F.xxhash64(w))
-    read = read.withColumn("hashes", hashes)
+    read = read.withColumns({"hashes": F.transform("words", lambda w: F.xxhash64(w)), "grams": ngrams(F.col("tokens"))})
     two = _pairs(*_neighbours(F.col("hashes"), 1))
     read = read.withColumn("two", two)
     four = _pairs(*_neighbours(F.col("two"), 2))
@@ -95,7 +104,7 @@ def judge_quality(docs: DataFrame, ratios: list[float], least: float = -0.3) ->
     covered = F.aggregate(
         "places", F.struct(F.lit(-WINDOW).alias("last"), F.lit(0).cast("long").alias("n")),
         lambda s, i: F.struct(i.alias("last"), (s["n"] + F.least(F.lit(WINDOW), i - s["last"])).alias("n")), lambda s: s["n"])
-    total = F.aggregate("grams", F.lit(0.0), lambda acc, slot: acc + F.get(weights, slot))
+    total = F.aggregate("grams", F.lit(0.0), lambda acc, ngram: acc + F.get(weights, _slot(ngram)))
     counted = read.select(
         "doc_id", "n_words", F.length(F.array_join("words", "")).cast("long").alias("word_chars"), "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"), covered.alias("n_repeat_words"),
