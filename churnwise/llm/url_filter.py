@@ -1,10 +1,10 @@
 """URL filter: a fixed list of host and path rules, and association rules for the rest.
 
 The association rules are mined with FP-growth from the tokens of labelled URLs: which
-combinations of host parts and path parts come with bad pages, and which with good ones.
-A rule must hold for a least share of all labelled URLs, which bounds how many there can
-be, and be right often enough. Rules are found for a URL through an inverted index from
-tokens to rules.
+combinations of host parts and path parts come with bad pages. A rule must hold for a
+least share of all labelled URLs, which bounds how many there can be, and be right often
+enough. Rules are found through an inverted index from tokens to rules, once for each
+different set of tokens.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ RULES = (
     ("block", "net", "/es/"),
     ("block", "net", "/fr/"),
 )
-VERDICTS = ("allow", "block")
+BAD = "bad page"
 
 
 def _host(url: Column) -> Column:
@@ -40,28 +40,27 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.filter(F.concat(parts, steps), lambda t: ~t.rlike(r":$|:\d")))
 
 
-def mine_rules(urls: DataFrame, labels: DataFrame, support: float = 0.005, confidence: float = 0.8) -> DataFrame:
-    """Association rules ``tokens, verdict, confidence`` from labelled URLs.
+def mine_rules(urls: DataFrame, labels: DataFrame, support: float = 0.002, confidence: float = 0.8) -> DataFrame:
+    """Token combinations that mark bad pages: ``rule, tokens``.
 
-    ``urls`` has ``page_id, host, path``; ``labels`` has ``doc_id`` (a page_id) and
-    ``quality``, where 0 marks a bad page. At most ``1 / support`` times the tokens of a URL
-    can be frequent on their own, whatever the number of URLs.
+    ``urls`` has ``page_id, tokens``; ``labels`` has ``doc_id`` (a page_id) and
+    ``quality``, where 0 marks a bad page. A rule's tokens come with a bad page in
+    ``support`` of all labelled URLs, and in ``confidence`` of those that have the tokens.
     """
     known = labels.filter(F.col("quality").isin(0, 1)).select(F.col("doc_id").alias("page_id"), "quality")
-    label = F.when(F.col("quality") == 0, "block").otherwise("allow")
-    baskets = urls.join(known, "page_id").select(F.array_append(url_tokens(F.col("host"), F.col("path")), label).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
-    verdict = F.col("consequent")[0]
-    rules = model.associationRules.filter(verdict.isin(*VERDICTS))
-    return rules.select(F.col("antecedent").alias("tokens"), verdict.alias("verdict"), "confidence")
+    baskets = urls.join(known, "page_id").select(
+        F.when(F.col("quality") == 0, F.array_append("tokens", F.lit(BAD))).otherwise(F.col("tokens")).alias("items"))
+    rules = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets).associationRules
+    tokens = F.array_sort("antecedent")
+    return rules.filter(F.col("consequent")[0] == BAD).select(F.array_join(tokens, " ").alias("rule"), tokens.alias("tokens"))
 
 
-def filter_urls(pages: DataFrame, labels: DataFrame, default: str = "allow") -> DataFrame:
+def filter_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
     """``page_id, host, path, rule, verdict`` for every row of ``pages`` (``page_id, url``).
 
-    The longest fixed rule that fits decides, and ``rule`` names it. Where none fits, the
-    most confident association rule decides, ``block`` on a tie, and ``default`` where there
-    is none either. A URL that is NULL or has no ``://`` has empty host and path.
+    The longest fixed rule that fits decides, and ``rule`` names it. Where none fits, a URL
+    with all tokens of an association rule is blocked, and any other is allowed. A URL that
+    is NULL or has no ``://`` has empty host and path.
     """
     urls = pages.select("page_id", _host(F.col("url")).alias("host"), _path(F.col("url")).alias("path"))
     fixed = sorted(RULES, key=lambda r: -len(r[1] + r[2]))
@@ -71,11 +70,12 @@ def filter_urls(pages: DataFrame, labels: DataFrame, default: str = "allow") ->
         rule, given = F.when(fit, f"{host}{path}").otherwise(rule), F.when(fit, verdict).otherwise(given)
     urls = urls.withColumns({"rule": rule, "given": given})
 
-    mined = mine_rules(urls, labels).withColumn("id", F.struct(F.array_sort("tokens"), "verdict"))
-    index = mined.select("id", "verdict", "confidence", F.size("tokens").alias("needed"), F.explode("tokens").alias("token"))
-    open_urls = urls.filter("given is null").select("host", "path").distinct()
-    hits = open_urls.select("host", "path", F.explode(url_tokens(F.col("host"), F.col("path"))).alias("token")).join(index, "token")
-    full = hits.groupBy("host", "path", "id", "verdict", "confidence", "needed").agg(F.count("*").alias("found")).filter("found = needed")
-    best = full.groupBy("host", "path").agg(F.max(F.struct("confidence", "verdict")).alias("best"))
-    joined = urls.join(best, ["host", "path"], "left")
-    return joined.select("page_id", "host", "path", "rule", F.coalesce("given", "best.verdict", F.lit(default)).alias("verdict"))
+    urls = urls.withColumn("tokens", url_tokens(F.col("host"), F.col("path")))
+    mined = mine_rules(urls, labels)
+    index = mined.select("rule", F.size("tokens").alias("needed"), F.explode("tokens").alias("token"))
+    kinds = urls.filter("given is null").select("tokens").distinct()
+    hits = kinds.select("tokens", F.explode("tokens").alias("token")).join(index, "token")
+    full = hits.groupBy("tokens", "rule", "needed").count().filter("count = needed")
+    blocked = full.select("tokens").distinct().withColumn("mined", F.lit("block"))
+    joined = urls.join(blocked, "tokens", "left")
+    return joined.select("page_id", "host", "path", "rule", F.coalesce("given", "mined", F.lit("allow")).alias("verdict"))
