@@ -18,12 +18,13 @@ LANES = (1 << 32) | 1  # two counters of 32 bits share one sum
 HALF_BITS = 64
 
 
-def terms(text: Column) -> Column:
-    """Hashes of the pairs of neighbouring words; of the word alone if there is one."""
-    hashes = F.transform(words(text), lambda w: F.xxhash64(w))
-    pairs = F.zip_with(F.slice(hashes, F.lit(1), F.greatest(F.size(hashes) - 1, F.lit(0))),
-                       F.slice(hashes, F.lit(2), F.greatest(F.size(hashes) - 1, F.lit(0))), lambda a, b: F.xxhash64(a, b))
-    return F.when(F.size(hashes) < 2, hashes).otherwise(pairs)
+def terms(hashes: Column) -> Column:
+    """Hashes of the pairs of neighbouring words, from the hashes of the words; of the word
+    alone if there is one. ``hashes`` must be a plain column: an expression would be worked
+    out again at each use."""
+    pairs = F.greatest(F.size(hashes) - 1, F.lit(0))
+    both = F.zip_with(F.slice(hashes, F.lit(1), pairs), F.slice(hashes, F.lit(2), pairs), lambda a, b: F.xxhash64(a, b))
+    return F.when(F.size(hashes) < 2, hashes).otherwise(both)
 
 
 def _half(prefix: str) -> Column:
@@ -44,7 +45,8 @@ def simhash(texts: DataFrame, keys: Sequence[str], text: str = "text", carry: Se
     ``keys`` name a row; rows that share them count as one text. ``carry`` are numbers that
     hold for the whole text. A text without words has fingerprint zero.
     """
-    votes = texts.select(*keys, *carry, F.explode_outer(terms(F.col(text))).alias("a"))
+    hashed = texts.select(*keys, *carry, F.transform(words(F.col(text)), lambda w: F.xxhash64(w)).alias("hashes"))
+    votes = hashed.select(*keys, *carry, F.explode_outer(terms(F.col("hashes"))).alias("a"))
     votes = votes.withColumn("b", F.when(F.col("a").isNotNull(), F.xxhash64("a")))
     sums = [F.sum(F.shiftright(h, i).bitwiseAND(LANES)).alias(f"{h}{i}") for h in "ab" for i in range(HALF_BITS // 2)]
     counted = votes.groupBy(*keys).agg(F.count("a").alias("n_terms"), *[F.max(c).alias(c) for c in carry], *sums)
