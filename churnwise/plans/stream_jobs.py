@@ -15,10 +15,16 @@ from churnwise.streaming import scores as st
 from churnwise.streaming import upsert as up
 
 
+def _score_files(data_dir: str) -> str:
+    """The score table as a pattern, which a stream accepts for a single file and for a
+    folder of files alike."""
+    return os.path.join(data_dir, "risk_scores.{parquet}")
+
+
 def stream_latest_scores(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Latest valid score per (customer, model) after streaming the whole score table."""
     work = work_dir or common.scratch_dir(spark, "latest-scores")
-    stream = st.read_score_stream(spark, data_dir, file_glob="risk_scores*.parquet")
+    stream = st.read_score_stream(spark, _score_files(data_dir))
     queries = st.start_latest_scores(
         stream,
         table_dir=os.path.join(work, "table"),
@@ -33,7 +39,7 @@ def stream_run_counts(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Rows, valid rows, distinct customers, mean probability and high-risk rows per run
     and model after streaming the whole score table."""
     work = work_dir or common.scratch_dir(spark, "run-counts")
-    stream = st.read_score_stream(spark, data_dir, file_glob="risk_scores*.parquet")
+    stream = st.read_score_stream(spark, _score_files(data_dir))
     q = st.start_run_counts(stream, os.path.join(work, "table"), os.path.join(work, "checkpoint"))
     st.await_all([q])
     return st.read_run_counts(spark, os.path.join(work, "table"))

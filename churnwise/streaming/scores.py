@@ -27,23 +27,13 @@ from churnwise.sources.tables import RISK_SCORES_SCHEMA
 LATEST_FIELDS = ("scored_at", "score_id", "run_id", "churn_probability", "CLV")
 
 
-def read_score_stream(
-    spark: SparkSession,
-    folder: str,
-    file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Score files landing in ``folder`` as a stream, with the declared score schema.
-
-    ``file_glob`` restricts the stream to matching file names; ``max_files_per_trigger``
-    bounds each micro-batch.
-    """
+def read_score_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Score files under ``path`` as a stream, with the declared score schema. ``path`` is a
+    folder where files land, or a pattern; ``max_files_per_trigger`` bounds each micro-batch."""
     reader = spark.readStream.schema(RISK_SCORES_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def _valid(df: DataFrame) -> DataFrame:
@@ -114,14 +104,13 @@ def read_latest_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
-def run_count_updates(stream: DataFrame, dedup_delay: str = "30 days") -> DataFrame:
+def run_count_updates(stream: DataFrame) -> DataFrame:
     """Streaming aggregate per (run, model, customer) after dropping repeated score ids.
 
-    Copies of a row are identical, arrival time included, so de-duplication runs on
-    ``(score_id, received_at)`` under a watermark on arrival time: the state of seen ids
-    is evicted once the watermark passes them instead of growing forever.
+    A row counts however late it arrives, so there is no watermark: the state keeps every
+    score id seen, which is what telling a late row from a copy takes.
     """
-    once = stream.withWatermark("received_at", dedup_delay).dropDuplicatesWithinWatermark(["score_id"])
+    once = stream.dropDuplicates(["score_id"])
     ok = is_valid_probability("churn_probability") & is_number("CLV")
     return once.groupBy("run_id", "model", "customerID").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -1,11 +1,11 @@
-"""Run-by-run merge of valid scores into a customer table (one row per customer).
-
-The stored table lives in versioned folders ``run=<run_id>`` under a table folder; a
-merge reads the newest version, applies every pending run in one pass (the same
-result as applying them one by one in run order) and writes the next version, so a
-stopped job resumes after the last version it finished, and merging a run again
-leaves the table unchanged (an equal score is not later than the one held). Each
-merge rewrites the table once, however many runs it applies.
+"""Merge of scoring runs into a customer table, one row per customer.
+
+What is stored is each run's best score per customer and model, in versioned folders
+``version=<n>``. A merge reads only score rows that reached the score table since the last
+version, folds them into the stored bests and works the customer table out anew from
+these. Late rows of a run merged long ago and new customers thus end up as if everything
+had been merged at once, merging the same rows again changes nothing, and a stopped job
+resumes after the last version it finished.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ def _versions(spark: SparkSession, table_dir: str) -> list[int]:
     out = []
     for st in fs.listStatus(path):
         name = st.getPath().getName()
-        if name.startswith("run=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[4:]))
+        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append(int(name.removeprefix("version=")))
     return sorted(out)
 
 
@@ -115,30 +115,33 @@ def merge_run(table: DataFrame, run_rows: DataFrame, run_id: int) -> DataFrame:
     return merge_batch(table, run_rows.withColumn("run_id", F.lit(run_id).cast("long")))
 
 
-def merge_runs(
-    spark: SparkSession, customers: DataFrame, scores: DataFrame, table_dir: str, runs: list[int] | None = None
-) -> DataFrame:
-    """Merge ``runs`` (default: every run present) in ``run_id`` order into the table
-    under ``table_dir`` and return the final table.
+BEST_FIELDS = ("score_id", "churn_probability", "scored_at")
 
-    Runs up to the newest finished version are skipped, so a stopped job resumes after
-    the last version it completed; the pending runs are merged in one pass and written
-    as the next version ``run=<newest run merged>``. A version counts only once its
+
+def merge_runs(spark: SparkSession, customers: DataFrame, scores: DataFrame, table_dir: str) -> DataFrame:
+    """Merge the rows of ``scores`` that ``table_dir`` has not seen and return the table.
+
+    Rows are taken by ``received_at``, from the latest time already merged on; rows of that
+    very time are merged again, which changes nothing. A version counts only once its
     ``_SUCCESS`` marker exists, so a write cut short is redone, never half-read.
     """
-    once = scores.dropDuplicates(["score_id"])
     done = _versions(spark, table_dir)
-    last = done[-1] if done else None
-    current = spark.read.parquet(os.path.join(table_dir, f"run={last}")) if last is not None else empty_table(customers)
-    pending = once if last is None else once.filter(F.col("run_id") > last)
-    if runs is not None:
-        pending = pending.filter(F.col("run_id").isin(*runs)) if runs else pending.limit(0)
-    newest = pending.agg(F.max("run_id")).first()[0]
-    if newest is None:
-        return current
-    path = os.path.join(table_dir, f"run={newest}")
-    merge_batch(current, pending).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    keys = ["customerID", "model", "run_id"]
+    bests = None
+    if done:
+        bests = spark.read.parquet(os.path.join(table_dir, f"version={done[-1]}"))
+        seen = bests.agg(F.max("received_at")).first()[0]
+        scores = scores.filter(F.col("received_at") >= seen) if seen is not None else scores
+    valid = scores.filter(is_valid_probability("churn_probability") & F.col("model").isin(*MODEL_COLUMNS))
+    new = latest_per_key(valid, keys, fields=BEST_FIELDS)
+    # The latest arrival is kept with every row, so that the next merge knows where to start.
+    latest = scores.agg(F.max("received_at")).first()[0]
+    if latest is not None:
+        merged = new if bests is None else latest_per_key(new.unionByName(bests.drop("received_at")), keys, fields=BEST_FIELDS)
+        path = os.path.join(table_dir, f"version={done[-1] + 1 if done else 1}")
+        merged.withColumn("received_at", F.lit(latest)).write.mode("overwrite").parquet(path)
+        bests = spark.read.parquet(path)
+    return merge_batch(empty_table(customers), new if bests is None else bests)
 
 
 def final_view(table: DataFrame) -> DataFrame:

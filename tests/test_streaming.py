@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from churnwise.plans import score_jobs
+from churnwise.plans import score_jobs, stream_jobs
 from churnwise.plans.common import risk_scores, subscribers
 from churnwise.streaming import scores as st
 from churnwise.streaming import upsert as up
@@ -63,20 +63,46 @@ def test_run_counts_stream_matches_batch(spark, data_root):
     assert [(r.run_id, r.model, r.rows, r.valid_rows, r.customers) for r in got] == [tuple(r) for r in want]
 
 
-def test_upsert_is_idempotent_and_resumes(spark, data_root):
+def test_jobs_read_a_table_of_one_file_and_of_many(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
-    customers = subscribers(spark, d).select("customerID")
-    scores = risk_scores(spark, d)
-    runs = sorted(r[0] for r in scores.select("run_id").distinct().collect())
+    copy = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    risk_scores(spark, d).repartition(5).write.parquet(os.path.join(copy, "risk_scores.parquet"))
+    for job in (stream_jobs.stream_run_counts, stream_jobs.stream_latest_scores):
+        one, many = job(spark, d), job(spark, copy)
+        if "mean_probability" in one.columns:  # sums depend on the order of rows in their last digits
+            one, many = (f.withColumn("mean_probability", F.round("mean_probability", 9)) for f in (one, many))
+        assert _sorted(one) == _sorted(many) and one.count() > 0
+
+
+def test_run_counts_include_rows_that_arrive_months_late(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    newest_first = risk_scores(spark, d).withColumn("_b", F.when(F.col("run_id") == 1006, 1).otherwise(2))
+    for b in (1, 2):
+        _land(newest_first, os.path.join(work, "landing"), [b])
+        stream = st.read_score_stream(spark, os.path.join(work, "landing") + "/*", max_files_per_trigger=1)
+        st.await_all([st.start_run_counts(stream, os.path.join(work, "t"), os.path.join(work, "c"))])
+    rows = st.read_run_counts(spark, os.path.join(work, "t")).agg(F.sum("rows")).first()[0]
+    assert rows == risk_scores(spark, d).select("score_id").distinct().count()
+
+
+def test_upsert_in_steps_equals_one_merge(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    customers = subscribers(spark, d).select("customerID").distinct()
+    # Rows reach the table by time of arrival, late rows of earlier runs among them, and
+    # half of the customers are only known later.
+    scores = _arrival_buckets(spark, d, 3).withColumn("late", F.col("score_id") % 7 == 0)
+    moved = F.when(F.col("late"), F.expr("received_at + interval 300 days")).otherwise(F.col("received_at"))
+    scores = scores.withColumn("received_at", moved).drop("_b", "late")
     table = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "table")
-    up.merge_runs(spark, customers, scores, table, runs=runs[:2])
-    resumed = up.final_view(up.merge_runs(spark, customers, scores, table, runs=runs))
-    fresh_dir = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "table")
-    fresh = up.final_view(up.merge_runs(spark, customers, scores, fresh_dir, runs=runs))
-    assert _sorted(resumed) == _sorted(fresh)
-    last = spark.read.parquet(os.path.join(fresh_dir, f"run={runs[-1]}"))
-    again = up.merge_run(last, scores.dropDuplicates(["score_id"]).filter(F.col("run_id") == runs[-1]), runs[-1])
-    assert _sorted(up.final_view(again)) == _sorted(up.final_view(last))
+    early = scores.filter(F.col("received_at") < "2026-04-15")
+    up.merge_runs(spark, customers.filter(F.xxhash64("customerID") % 2 == 0), early, table)
+    up.merge_runs(spark, customers, scores.filter(F.col("received_at") < "2026-08-01"), table)
+    stepwise = up.final_view(up.merge_runs(spark, customers, scores, table))
+    again = up.final_view(up.merge_runs(spark, customers, scores, table))
+    fresh = up.merge_runs(spark, customers, scores, os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "table"))
+    assert 0 < early.count() < scores.count()
+    assert _sorted(stepwise) == _sorted(up.final_view(fresh)) == _sorted(again)
 
 
 def test_batched_merge_equals_run_by_run(spark):
