@@ -2,26 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept as a reliable checkpoint.
 
-    For plans read more than once (a sample, counts, then the rows; or several model
-    passes). The rows are cached only while the checkpoint is written, then released,
-    so no cache outlives the call. The returned DataFrame reads the checkpoint files in
-    the session's checkpoint folder (``spark.checkpoint.dir``, which names shared
-    storage on a cluster), so losing an executor costs no recomputation and the lineage
-    starts there. Spark deletes the files once the result is no longer referenced when
+    For plans read more than once (counts, then the rows; or several model passes). The
+    result reads the checkpoint files in the session's checkpoint folder
+    (``spark.checkpoint.dir``, shared storage on a cluster), so losing an executor costs no
+    recomputation. Spark deletes the files once nothing refers to the result when
     ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
-
-    Without a checkpoint folder the rows stay persisted (memory, then disk).
     """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     if not df.sparkSession.sparkContext.getCheckpointDir():
-        return cached
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return df.checkpoint()

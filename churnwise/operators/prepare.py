@@ -7,7 +7,7 @@ against the schema before anything runs.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from churnwise.functions.text import (
     strict_churn_label,
     trim_ws,
 )
-from churnwise.sources.tables import MissingColumnError, require_columns
+from churnwise.sources.tables import MissingColumnError, columns_by_header, require_columns
 
 ID = "customerID"
 LABEL = "Churn"
@@ -29,15 +29,6 @@ LABEL = "Churn"
 # Numeric features of the customer extract (the rest of the non-key columns are text).
 NUMERIC_FEATURES = ("SeniorCitizen", "tenure", "MonthlyCharges", "TotalCharges")
 
-# Case-insensitive aliases for key columns; the first match wins.
-DEFAULT_ALIASES: Mapping[str, Sequence[str]] = {
-    "customerID": ("customerID", "customer_id", "customerId", "CustomerID"),
-    "Contract": ("Contract",),
-    "PaymentMethod": ("PaymentMethod", "Payment Method", "Payment_Method"),
-    "MonthlyCharges": ("MonthlyCharges", "Monthly Charges", "Monthly_Charges"),
-    "Churn": ("Churn",),
-}
-
 # Canonical spellings of the contract terms, matched case-blind after trimming.
 CONTRACT_LEVELS = ("Month-to-month", "One year", "Two year")
 
@@ -46,34 +37,15 @@ def string_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
 
 
-def find_column(df: DataFrame, candidates: Sequence[str]) -> str:
-    """First column whose trimmed name equals a candidate, ignoring case; else raise."""
-    lowered = {c.strip().lower(): c for c in reversed(df.columns)}
-    for cand in candidates:
-        hit = lowered.get(cand.strip().lower())
-        if hit is not None:
-            return hit
-    raise MissingColumnError(f"no column matches any of: {', '.join(candidates)}")
-
-
-def resolve_aliases(
-    df: DataFrame,
-    wanted: Sequence[str],
-    aliases: Mapping[str, Sequence[str]] | None = None,
-) -> DataFrame:
-    """Rename the columns found by alias to their canonical names.
-
-    ``wanted`` lists canonical names that must be found; other columns keep their
-    (trimmed) names.
-    """
-    aliases = dict(DEFAULT_ALIASES, **(aliases or {}))
-    renames: dict[str, str] = {}
-    for name in wanted:
-        found = find_column(df, aliases.get(name, (name,)))
-        renames[found] = name
-    return df.select(
-        *[F.col(f"`{c}`").alias(renames.get(c, c.strip())) for c in df.columns]
-    )
+def resolve_aliases(df: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    """Give the columns that stand for ``wanted`` these names; other names are trimmed.
+    Headers may differ in case, spaces and punctuation. A missing one is an error."""
+    found = columns_by_header(df, wanted)
+    missing = [name for name in wanted if name not in found]
+    if missing:
+        raise MissingColumnError(f"no column for: {', '.join(missing)}")
+    names = {column: name for name, column in found.items()}
+    return df.select(*[F.col(f"`{c}`").alias(names.get(c, c.strip())) for c in df.columns])
 
 
 def standardize(
@@ -168,14 +140,6 @@ def invalid_label_samples(
     return sorted((r[0] for r in rows), key=lambda v: (v is None, v or ""))
 
 
-def split_by_label(
-    df: DataFrame, col: str = LABEL, out: str = "churn", tolerant: bool = True
-) -> tuple[DataFrame, DataFrame]:
-    """(rows with a readable label, quarantined rows without one)."""
-    labelled = encode_label(df, col=col, out=out, tolerant=tolerant, on_invalid="null")
-    return labelled.filter(F.col(out).isNotNull()), labelled.filter(F.col(out).isNull()).drop(out)
-
-
 def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """Drop rows with a missing value in any column, or in the named ones."""
     if subset:

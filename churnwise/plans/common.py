@@ -70,12 +70,12 @@ def scored_customers_with_loss(spark: SparkSession, data_dir: str, months: int =
 
 def state_root(spark: SparkSession) -> str:
     """The shared folder for job state: ``spark.checkpoint.dir``, else the context's
-    checkpoint directory, else a folder under the SQL warehouse directory."""
+    checkpoint directory."""
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        base = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_churnwise_state")
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return base
 
 

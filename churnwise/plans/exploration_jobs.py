@@ -19,7 +19,6 @@ from churnwise.operators.prepare import (
     canonical_contract,
     clean_subscribers,
     dedupe,
-    find_column,
     invalid_label_samples,
     resolve_aliases,
     total_charges_outcome,
@@ -54,9 +53,7 @@ def overall_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_exploration(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Overall rate, rates by contract, by payment method and by fine tenure band, with
     each of the two segments' three worst levels ranked."""
-    raw = common.subscribers(spark, data_dir)
-    contract = find_column(raw, ("Contract",))
-    payment = find_column(raw, ("PaymentMethod", "Payment Method", "Payment_Method"))
+    raw = resolve_aliases(common.subscribers(spark, data_dir), ["customerID", "Contract", "PaymentMethod", "Churn"])
     cust = clean_subscribers(raw).withColumn("churn", read_churn_label("Churn"))
     labelled = cust.filter(F.col("churn").isNotNull())
     overall = sg.overall_churn(labelled).select(
@@ -64,8 +61,8 @@ def segment_exploration(spark: SparkSession, data_dir: str, output_dir: str | No
         "customers", "churners", "churn_rate", F.lit(None).cast("int").alias("top3_rank"),
     )
     parts = [overall]
-    for summary, col in (("Contract", contract), ("PaymentMethod", payment)):
-        rates = sg.churn_by_segment(labelled, col)
+    for summary in ("Contract", "PaymentMethod"):
+        rates = sg.churn_by_segment(labelled, summary)
         ranked = sg.rank_levels(rates, [F.col("churn_rate").desc(), F.col("level").asc_nulls_last()], out="_r")
         parts.append(
             ranked.select(
@@ -130,8 +127,7 @@ def churn_heatmaps(spark: SparkSession, data_dir: str, output_dir: str | None =
                 rows = sorted({r.row_level for r in levels})
                 cols = sorted({r.col_level for r in levels})
             order = F.create_map(*[x for i, v in enumerate(rows) for x in (F.lit(v), F.lit(i))])
-            wide = sg.pivot_matrix(long, cols).withColumn("_o", order[F.col("row_level")])
-            export_results(wide, os.path.join(output_dir, f"heatmap_{name}"), order_by=["_o"])
+            export_results(sg.pivot_matrix(long, cols), os.path.join(output_dir, f"heatmap_{name}"), order_by=[order[F.col("row_level")]])
     return out
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.text import nan_to_null, parse_plain_number, strict_churn_label
@@ -29,6 +29,7 @@ from churnwise.operators.lineage import materialize
 from churnwise.operators.prepare import NUMERIC_FEATURES, clean_subscribers, string_columns
 from churnwise.plans import common
 from churnwise.sources.sinks import export_results
+from churnwise.sources.tables import MissingColumnError, columns_by_header
 
 ID = "customerID"
 
@@ -247,10 +248,10 @@ def scenario_summary(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def stored_model_offer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score complete customers with the stored campaign model, value them at 12 months
-    of charge and choose the profit-only offer for each."""
+    """Score customers without any missing cell with the stored campaign model, value them
+    at 12 months of charge and choose the profit-only offer for each."""
     model = _stored(spark, data_dir)
-    cust = _scorable(spark, data_dir, model)
+    cust = numeric_customers(spark, data_dir).dropna(how="any")
     scored = cust.select(ID, model.probability().alias("churn_probability"), "MonthlyCharges").withColumn(
         "clv", F.lit(12.0) * F.col("MonthlyCharges")
     ).withColumn("expected_loss", F.col("churn_probability") * F.col("clv"))
@@ -290,6 +291,35 @@ def _fit_terms(plan: ft.FeaturePlan, fit: md.LogitFit) -> list[tuple[str, float]
     return list(zip(plan.names(), map(float, fit.weights)))
 
 
+def _held_out_metrics(test: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per model: ranking metrics with confusion counts, and the report per class."""
+    confusion = ev.confusion_counts(test)
+    return ev.ranking_metrics(test).join(confusion, "model"), ev.classification_report(confusion)
+
+
+def holdout_class_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Precision, recall and F1 per class of a newly trained logistic model on the quarter
+    of the labelled customers held out from its training. 0/0 counts as 0."""
+    split, plan, fit = _split_fit_logistic(_labelled_numeric(spark, data_dir), 0.25, scale=False)
+    test = materialize(_logit_scores(split.filter("side = 'test'"), plan, fit, keep=("churn",)))
+    if output_dir:
+        metrics, report = _held_out_metrics(test.withColumn("model", F.lit("logistic")))
+        export_results(metrics, os.path.join(output_dir, "metrics"), format="json")
+        export_results(report, os.path.join(output_dir, "class_report"), format="json")
+    guess = (F.col("churn_probability") >= 0.5).cast("int")
+    classes = F.explode(F.array(F.lit(0), F.lit(1))).alias("class")
+    counts = test.select(F.col("churn").alias("truth"), guess.alias("guess"), classes).groupBy(F.col("class").alias("churn")).agg(
+        F.count_if(F.col("truth") == F.col("class")).alias("support"), F.count_if(F.col("guess") == F.col("class")).alias("predicted"),
+        F.count_if((F.col("truth") == F.col("class")) & (F.col("guess") == F.col("class"))).alias("correct"))
+
+    def share(of: str) -> Column:
+        return F.coalesce(F.try_divide(F.col("correct").cast("double"), F.col(of).cast("double")), F.lit(0.0))
+
+    rated = counts.withColumns({"precision": share("predicted"), "recall": share("support")})
+    both = F.col("precision") + F.col("recall")
+    return rated.withColumn("f1", F.coalesce(F.try_divide(2 * F.col("precision") * F.col("recall"), both), F.lit(0.0)))
+
+
 def train_evaluate_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train on a stratified 75%, evaluate on the rest, score everyone, flag the riskiest 20%.
 
@@ -302,17 +332,40 @@ def train_evaluate_score(spark: SparkSession, data_dir: str, output_dir: str | N
     n = ranked.count()
     top_n = rk.exact_count(n, 0.2, "ceil")
     ranked = ranked.withColumn("in_top_fraction", F.col("risk_rank") <= top_n)
-    out = ranked.join(split.select(ID, "churn", "side"), ID, "left")
+    out = materialize(ranked.join(split.select(ID, "churn", "side"), ID, "left"))
+    metrics, report = _held_out_metrics(out.filter(F.col("side") == "test").withColumn("model", F.lit("logistic")))
+    logging.getLogger(__name__).info("held-out metrics: %s", metrics.toJSON().collect())
     if output_dir:
-        test = out.filter(F.col("side") == "test").withColumn("model", F.lit("logistic"))
-        conf = ev.confusion_counts(test)
-        metrics = ev.ranking_metrics(test).join(conf, "model")
         export_results(metrics, os.path.join(output_dir, "metrics"), format="json")
+        export_results(report, os.path.join(output_dir, "class_report"), format="json")
         export_results(out, os.path.join(output_dir, "customer_scores"), order_by=["risk_rank"])
         export_results(out.filter("in_top_fraction"), os.path.join(output_dir, "top_risk"), order_by=["risk_rank"])
     return out
 
 
+# Deep trees grow with the rows they are fitted on, and every executor holds all of them.
+# So a forest learns from this many customers at most, picked by a hash of the id.
+FOREST_ROWS = 10_000
+
+
+def _forest_rows(labelled: DataFrame) -> DataFrame:
+    return labelled.orderBy(F.xxhash64(ID), ID).limit(FOREST_ROWS)
+
+
+def _rank_by_forest(labelled: DataFrame, trees: int, output_dir: str | None) -> DataFrame:
+    """Fit the forest on labelled customers, score each of them once, rank and segment."""
+    plan = _forest_plan(labelled)
+    data = materialize(plan.transform(labelled, keep=(ID, "churn")))
+    model = md.fit_random_forest(_forest_rows(data), trees=trees, min_leaf=5)
+    scored = materialize(md.positive_probability(model, data, keep=(ID, "churn")))
+    seg = rk.risk_segment(scored, top=0.2, other="Lower Risk")
+    out = rk.risk_rank(seg).select(ID, F.col("churn").cast("int"), "churn_probability", "risk_rank", "risk_segment")
+    if output_dir:
+        export_results(out, os.path.join(output_dir, "ranked_predictions"), order_by=["risk_rank"])
+        export_results(out.filter("risk_segment = 'High Risk'"), os.path.join(output_dir, "high_risk"), order_by=["risk_rank"])
+    return out
+
+
 def _forest_plan(labelled: DataFrame) -> ft.FeaturePlan:
     text = text_features(labelled, exclude=(ID, "Churn", "TotalCharges", "side"))
     return ft.fit_feature_plan(labelled, NUMERIC_FEATURES, text, impute=True, scale=False)
@@ -323,34 +376,27 @@ def forest_ranked_customers(
 ) -> DataFrame:
     """Class-weighted forest refitted on all labelled customers; everyone ranked with an
     80th-percentile high-risk flag."""
-    labelled = _labelled_numeric(spark, data_dir)
-    plan = _forest_plan(labelled)
-    data = materialize(plan.transform(labelled, keep=(ID, "churn")))
-    model = md.fit_random_forest(data, trees=trees, min_leaf=5)
-    scored = md.positive_probability(model, data, keep=(ID, "churn"))
-    seg = rk.risk_segment(scored, top=0.2, other="Lower Risk")
-    out = rk.risk_rank(seg).select(ID, F.col("churn").cast("int"), "churn_probability", "risk_rank", "risk_segment")
-    if output_dir:
-        export_results(out, os.path.join(output_dir, "ranked_predictions"), order_by=["risk_rank"])
-    return out
+    return _rank_by_forest(_labelled_numeric(spark, data_dir), trees, output_dir)
 
 
 def model_comparison(
     spark: SparkSession, data_dir: str, trees: int = 400, output_dir: str | None = None
 ) -> DataFrame:
     """Logistic (z-scored) against a class-weighted forest on an 80/20 split: hold-out
-    AUC, average precision and confusion counts per model."""
+    AUC, average precision and confusion counts per model. With ``output_dir``, metrics and
+    explanations are written, the forest is refitted on all labelled customers, and everyone
+    is ranked, with the high-risk list apart."""
     labelled = _labelled_numeric(spark, data_dir)
     split, plan, logit = _split_fit_logistic(labelled, 0.2, scale=True)
     train = split.filter(F.col("side") == "train")
     test = split.filter(F.col("side") == "test")
     fplan = _forest_plan(train)
-    forest = md.fit_random_forest(fplan.transform(train, keep=(ID, "churn")), trees=trees, min_leaf=5)
+    forest = md.fit_random_forest(_forest_rows(fplan.transform(train, keep=(ID, "churn"))), trees=trees, min_leaf=5)
     s1 = _logit_scores(test, plan, logit, keep=(ID, "churn"))
     s2 = md.positive_probability(forest, fplan.transform(test, keep=(ID, "churn")), keep=(ID, "churn"))
-    rows = s1.withColumn("model", F.lit("logistic_regression")).unionByName(
+    rows = materialize(s1.withColumn("model", F.lit("logistic_regression")).unionByName(
         s2.withColumn("model", F.lit("random_forest_balanced"))
-    )
+    ))
     metrics = ev.ranking_metrics(rows).join(ev.confusion_counts(rows), "model")
     if output_dir:
         export_results(metrics, os.path.join(output_dir, "metrics_summary"), order_by=["model"])
@@ -361,6 +407,7 @@ def model_comparison(
             list(zip(fplan.names(), map(float, forest.featureImportances.toArray()))), "feature string, importance double"
         )
         export_results(imp, os.path.join(output_dir, "forest_importances"), order_by=[F.col("importance").desc()])
+        _rank_by_forest(labelled, trees, output_dir)
     return metrics
 
 
@@ -382,42 +429,29 @@ def forest_drivers(spark: SparkSession, data_dir: str, trees: int = 400) -> Data
     split = ft.stratified_split(labelled, test_size=0.2, seed=42)
     train = materialize(split.filter(F.col("side") == "train"))
     plan = _forest_plan(train)
-    forest = md.fit_random_forest(plan.transform(train, keep=(ID, "churn")), trees=trees, min_leaf=5)
+    forest = md.fit_random_forest(_forest_rows(plan.transform(train, keep=(ID, "churn"))), trees=trees, min_leaf=5)
     imp = list(zip(plan.names(), map(float, forest.featureImportances.toArray())))
     df = spark.createDataFrame(imp, "feature string, importance double")
     return df.withColumn("rank", F.row_number().over(Window.orderBy(F.col("importance").desc(), F.col("feature"))))
 
 
+# Headers under which score files carry the churn probability.
 PROBABILITY_NAMES = (
     "churn_prob", "churn_probability", "pred_prob", "pred_probability", "y_prob", "p_churn", "prob_churn",
     "probability",
 )
 
 
-def find_probability_column(df: DataFrame, named: str | None = None) -> str | None:
-    """The score column: ``named`` (which must exist) or the first known name, case ignored."""
-    lowered = {c.lower(): c for c in reversed(df.columns)}
-    if named is not None:
-        hit = lowered.get(named.lower())
-        if hit is None:
-            from churnwise.sources.tables import MissingColumnError
-
-            raise MissingColumnError(f"probability column {named!r} not found")
-        return hit
-    for name in PROBABILITY_NAMES:
-        if name in lowered:
-            return lowered[name]
-    return None
-
-
 def ensure_scores(df: DataFrame, prob: str | None = None) -> tuple[DataFrame, str]:
     """Use an existing probability column, else train the fallback logistic model on a
     stratified 75% of labelled rows and score every row. Returns (scores, path taken)."""
     from churnwise.functions.text import read_churn_label
 
-    found = find_probability_column(df, prob)
-    if found is not None:
-        return df.select(ID, nan_to_null(found).alias("churn_probability")), f"column:{found}"
+    found = columns_by_header(df, [prob] if prob else PROBABILITY_NAMES)
+    if len(found) > 1 or prob and not found:
+        raise MissingColumnError(f"one score column is needed, found: {sorted(found.values())}")
+    for column in found.values():
+        return df.select(ID, nan_to_null(column).alias("churn_probability")), f"column:{column}"
     prepared = df.withColumns(
         {
             "TotalCharges": nan_to_null(parse_plain_number("TotalCharges")),

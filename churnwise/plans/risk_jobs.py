@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from churnwise.functions.text import nan_to_null
 from churnwise.operators import ranking as rk
 from churnwise.operators import segments as sg
-from churnwise.operators.prepare import attach_value
+from churnwise.operators.lineage import materialize
+from churnwise.operators.prepare import attach_value, dedupe
 from churnwise.operators.scores import FOREST_MODEL
 from churnwise.plans import common
 from churnwise.sources.sinks import export_results
@@ -64,6 +65,20 @@ def scores_with_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("customerID", "churn_probability", "CLV", "MonthlyCharges", "tenure", "matched")
 
 
+def high_risk_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The retention team's working list: the record of every customer in the riskiest fifth
+    by forest score, as it stands in the extract, with score and rank. Ties at the cut all
+    belong."""
+    customers = dedupe(common.subscribers(spark, data_dir))
+    scores = common.baseline_scores(spark, data_dir, model=FOREST_MODEL)
+    scored = materialize(customers.join(scores.select("customerID", F.col("churn_probability").alias("predicted_churn_probability")), "customerID"))
+    (cut,) = rk.exact_quantiles(scored, "predicted_churn_probability", [0.8])
+    listed = rk.risk_rank(scored.filter(F.col("predicted_churn_probability") >= F.lit(cut)), prob="predicted_churn_probability")
+    if output_dir:
+        export_results(listed, os.path.join(output_dir, "high_risk_customers"), order_by=["risk_rank"])
+    return listed
+
+
 def _proxy_value_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     cust = common.clean_customers(spark, data_dir)
     scores = common.baseline_scores(spark, data_dir).select("customerID", "churn_probability")
@@ -76,7 +91,7 @@ def _proxy_value_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fixed_quadrants(df: DataFrame) -> DataFrame:
     population = df.filter(F.col("churn_probability").isNotNull())
     return rk.quadrants_fixed(
-        df, prob="churn_probability", value="proxy_clv", risk_thr=0.5, value_thr="median",
+        df, prob="churn_probability", value="proxy_clv", risk_thr=0.5,
         threshold_from=population,
     )
 
@@ -87,18 +102,19 @@ def quadrant_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.select("customerID", "churn_probability", "proxy_clv", "risk_value_score", "quadrant")
 
 
-def quadrant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers per fixed quadrant, the NULL quadrant included, largest first."""
-    q = _fixed_quadrants(_proxy_value_customers(spark, data_dir))
-    return sg.quadrant_counts(q)
+def quadrant_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Customers per fixed quadrant, the NULL quadrant included; written largest first."""
+    counts = sg.quadrant_counts(_fixed_quadrants(_proxy_value_customers(spark, data_dir)))
+    if output_dir:
+        export_results(counts, os.path.join(output_dir, "quadrant_counts"), order_by=[F.col("customers").desc()])
+    return counts
 
 
 def clv_risk_quadrants(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The 200 highest-priority high-risk, high-value customers by ``p x proxy_clv``."""
-    df = _proxy_value_customers(spark, data_dir).filter(
-        F.col("churn_probability").isNotNull() & F.col("proxy_clv").isNotNull()
-    )
-    q = rk.quadrants_fixed(df, value="proxy_clv", value_thr="median")
+    df = _proxy_value_customers(spark, data_dir)
+    complete = df.filter(F.col("churn_probability").isNotNull() & F.col("proxy_clv").isNotNull())
+    q = rk.quadrants_fixed(df, value="proxy_clv", threshold_from=complete)
     top = rk.priority_customers(
         q,
         n=200,

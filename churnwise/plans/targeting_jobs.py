@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.text import is_number
 from churnwise.operators import targeting as tg
+from churnwise.operators.lineage import materialize
 from churnwise.operators.prepare import attach_value
-from churnwise.operators.ranking import quadrants_relative
+from churnwise.operators.ranking import global_rank, quadrants_relative, running_totals
 from churnwise.operators.scores import BASELINE_MODEL, current_scores
 from churnwise.plans import common
 from churnwise.sources.sinks import export_results
@@ -102,6 +103,82 @@ def best_target_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def best_target_rate_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most profitable target rate of the forced offer mix from each scoring run's own
+    scores, to see whether the campaign size should change between runs."""
+    offers = common.offers(spark, data_dir)
+    charges = common.clean_customers(spark, data_dir).filter(is_number("MonthlyCharges")).select("customerID", "MonthlyCharges")
+    scores = current_scores(common.risk_scores(spark, data_dir), keys=("run_id", "customerID"), fields=("churn_probability",))
+    loss = F.col("churn_probability") * 12.0 * F.col("MonthlyCharges")
+    priced = tg.best_offer_forced(scores.join(charges, "customerID").withColumn("expected_loss", loss), offers)
+    kept = priced.select("run_id", "customerID", "expected_loss", F.col("forced_best_profit").alias("profit"))
+    ranked = running_totals(kept, [("expected_loss", True), ("customerID", False)], ["profit"], by=["run_id"])
+    sizes = ranked.groupBy("run_id").agg(F.max("cum_rows").alias("customers_scored"))
+    targets = sizes.select("*", F.explode(F.sequence(F.lit(1), F.lit(100))).alias("best_target_rate_pct")).withColumn(
+        "cum_rows", F.greatest(F.lit(1), F.expr("customers_scored * best_target_rate_pct div 100")))
+    curve = targets.join(ranked.select("run_id", "cum_rows", F.col("cum_profit").alias("profit")), ["run_id", "cum_rows"])
+    best = tg.best_target_rate(curve, "profit", step="best_target_rate_pct", by=["run_id"])
+    return best.select("run_id", "customers_scored", "best_target_rate_pct", F.col("cum_rows").alias("customers_targeted"), "profit")
+
+
+def strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The campaign's expected profit per target rate beside the profit that the customers
+    who did leave would have brought with the same offers."""
+    labels = common.labelled_customers(spark, data_dir).select("customerID", F.col("churn").cast("long").alias("churn"))
+    priced = tg.best_offer_forced(common.scored_customers_with_loss(spark, data_dir).join(labels, "customerID"), common.offers(spark, data_dir))
+    observed = F.col("churn") * F.col("clv") * F.col("forced_best_success_rate") - F.col("forced_best_cost")
+    ranked = global_rank(priced.withColumn("observed_profit", observed), [("expected_loss", True), ("customerID", False)])
+    sums = {"churners_targeted": F.col("churn"), "expected_profit": F.col("forced_best_profit"), "observed_profit": F.col("observed_profit")}
+    totals = tg.prefix_totals(ranked, ranked.count(), sums, rule="floor_min1")
+    churners = F.max("churners_targeted").over(Window.partitionBy())  # 100 rows; the last has all churners
+    return totals.select(
+        F.col("k").alias("target_rate_pct"), F.col("n_k").alias("customers_targeted"), F.col("churners_targeted").cast("long").alias("churners_targeted"),
+        F.try_divide(F.col("churners_targeted").cast("double"), churners.cast("double")).alias("churner_share"), "expected_profit", "observed_profit")
+
+
+def budget_offer_plan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Who gets which offer, or none, so that expected profit is highest within a budget.
+
+    The budget is half of what it would cost to give everyone the most profitable offer.
+    Moving a customer from one sensible option to the next dearer one brings less profit a
+    dollar each time, so the steps of all customers are taken in the order of profit a
+    dollar until the money is spent. The plan falls short of the best possible one by less
+    than a single step's profit.
+    """
+    offers = common.offers(spark, data_dir)
+    scored = common.scored_customers_with_loss(spark, data_dir).select("customerID", "expected_loss")
+    priced = [F.struct(F.lit(float(o.cost)).alias("cost"), (F.col("expected_loss") * o.success_rate - o.cost).alias("profit"), F.lit(i).alias("offer"))
+              for i, o in enumerate(offers)]
+    none = F.struct(F.lit(0.0).alias("cost"), F.lit(0.0).alias("profit"), F.lit(-1).alias("offer"))
+
+    def gain(a: Column, b: Column) -> Column:
+        return (b["profit"] - a["profit"]) / (b["cost"] - a["cost"])
+
+    # Options on the upper hull of profit over cost: no step brings more a dollar than the one before.
+    options = F.array_sort(F.array(none, *priced))
+    better = F.filter("options", lambda o: ~F.exists("options", lambda x: (x["cost"] <= o["cost"]) & (
+        (x["profit"] > o["profit"]) | ((x["profit"] == o["profit"]) & ((x["cost"] < o["cost"]) | (x["offer"] < o["offer"]))))))
+    hull = F.filter("better", lambda o: ~F.exists("better", lambda a: (a["cost"] < o["cost"]) & F.exists(
+        "better", lambda b: (b["cost"] > o["cost"]) & (gain(a, b) >= gain(a, o)))))
+    plans = materialize(scored.withColumn("options", options).withColumn("better", better).withColumn("hull", hull).drop("options", "better"))
+    budget = (plans.agg(F.sum(F.element_at("hull", -1)["cost"])).first()[0] or 0.0) / 2
+    pair = F.posexplode(F.zip_with(F.slice("hull", F.lit(1), F.size("hull") - 1), F.slice("hull", F.lit(2), F.size("hull") - 1), lambda a, b: F.struct(
+        (b["cost"] - a["cost"]).alias("spent"), gain(a, b).alias("rate")))).alias("step", "s")
+    steps = plans.filter(F.size("hull") > 1).select("customerID", pair).select("customerID", "step", "s.spent", "s.rate")
+    taken = running_totals(steps, [("rate", True), ("customerID", False), ("step", False)], ["spent"]).filter(F.col("cum_spent") <= budget)
+    reached = taken.groupBy("customerID").agg(F.max("step").alias("step"))
+    option = F.get("hull", F.coalesce(F.col("step") + 1, F.lit(0)))
+    names = F.array(*[F.lit(o.name) for o in offers])
+    plan = plans.join(reached, "customerID", "left").withColumn("o", option).select(
+        "customerID", "expected_loss", F.when(F.col("o.offer") >= 0, F.get(names, F.col("o.offer"))).otherwise(tg.NO_INTERVENTION).alias("option"),
+        "o.cost", (F.col("o.cost") + F.col("o.profit")).alias("expected_saved_revenue"), F.col("o.profit").alias("expected_profit"))
+    if output_dir:
+        spent = plan.agg(F.lit(budget).alias("budget"), F.sum("cost").alias("spent"), F.sum("expected_profit").alias("expected_profit"))
+        export_results(spent, os.path.join(output_dir, "budget_summary"))
+        export_results(plan, os.path.join(output_dir, "offer_plan"), order_by=["customerID"])
+    return plan
+
+
 def quadrant_offer_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relative risk-value segment against profit-only offer choice."""
     offers = common.offers(spark, data_dir)

@@ -101,6 +101,25 @@ def require_columns(df: DataFrame, columns: Iterable[str], what: str = "input")
         raise MissingColumnError(f"{what} lacks required column(s): {', '.join(missing)}")
 
 
+def header_key(name: str) -> str:
+    """A header without case, spaces and punctuation: ``Payment_Method`` is ``paymentmethod``."""
+    return "".join(ch for ch in name.casefold() if ch.isalnum())
+
+
+def columns_by_header(df: DataFrame, names: Iterable[str]) -> dict[str, str]:
+    """The column of ``df`` for each of ``names`` that has one, spelling aside. Two columns
+    for one name are an error, since either could be meant."""
+    wanted = {header_key(n): n for n in names}
+    found: dict[str, str] = {}
+    for column in df.columns:
+        name = wanted.get(header_key(column))
+        if name in found:
+            raise MissingColumnError(f"{name} could be {found[name]!r} or {column!r}")
+        if name is not None:
+            found[name] = column
+    return found
+
+
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 

@@ -34,7 +34,7 @@ def test_rank_plan_has_no_single_partition_window(spark):
                                   (F.col("id") / 1000).alias("churn_probability"))
     plan = rk.risk_rank(df)._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
-    assert "_bucket" in plan
+    assert "Window" not in plan
 
 
 def test_stratified_split_quotas_and_stability(spark, data_root):
@@ -160,11 +160,8 @@ def test_quantile_selection_matches_percentile(spark, q):
     df = spark.range(20000).select(
         F.when(F.col("id") % 4 == 0, F.lit(0.5)).otherwise((F.col("id") * 7919 % 10007) / 10007.0).alias("v")
     )
-    (by_map,) = rk.exact_quantiles(df, "v", [q])
-    (by_selection,) = rk.exact_quantiles(df, "v", [q], max_distinct=0, accuracy=200)
     want = df.agg(F.percentile("v", q)).first()[0]
-    assert by_map == pytest.approx(want, abs=1e-12)
-    assert by_selection == pytest.approx(want, abs=1e-12)
+    assert rk.exact_quantiles(df, "v", [q]) == [pytest.approx(want, abs=1e-12)]
 
 
 @pytest.mark.parametrize("name", ["strategy_curve", "risk_rank", "confusion_matrix", "segment_exploration",
@@ -183,19 +180,27 @@ def test_quantiles_by_column_match_single_column(spark):
     df = spark.range(3000).select((F.col("id") % 97).cast("double").alias("a"),
                                   F.when(F.col("id") % 5 == 0, None).otherwise(F.col("id") / 7.0).alias("b"))
     many = rk.exact_quantiles_by_column(df, ["a", "b"], [0.5, 0.9])
-    forced = rk.exact_quantiles_by_column(df, ["a", "b"], [0.5, 0.9], max_distinct=0, accuracy=100)
     for c in ("a", "b"):
         assert many[c] == pytest.approx(rk.exact_quantiles(df, c, [0.5, 0.9]), abs=1e-12)
-        assert forced[c] == pytest.approx(many[c], abs=1e-12)
 
 
-@pytest.mark.parametrize("rows_per_bucket", [37, 500])
-def test_global_rank_with_many_buckets(spark, rows_per_bucket):
+def test_quantiles_of_empty_and_constant_columns(spark):
+    df = spark.range(100).select(F.lit(3.0).alias("same"), F.lit(None).cast("double").alias("none"), F.lit(float("nan")).alias("nan"))
+    assert rk.exact_quantiles_by_column(df, ["same", "none", "nan"], [0.0, 0.5]) == {"same": [3.0, 3.0], "none": [None, None], "nan": [None, None]}
+
+
+@pytest.mark.parametrize("partitions", [3, 300])
+def test_global_rank_over_few_and_many_partitions(spark, partitions):
     df = spark.range(4000).select(
         F.format_string("k%05d", (F.col("id") * 7919) % 4000).alias("customerID"),
         F.round(((F.col("id") * 37) % 53) / 53.0, 3).alias("p"),
     )
-    got = rk.global_rank(df, [("p", True), ("customerID", False)], out="r", rows_per_bucket=rows_per_bucket)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    shuffled = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    got = rk.global_rank(df, [("p", True), ("customerID", False)], out="r")
+    spark.conf.set("spark.sql.shuffle.partitions", shuffled)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     w = Window.orderBy(F.col("p").desc(), F.col("customerID"))
     want = df.select("customerID", F.row_number().over(w).alias("want"))
     assert got.join(want, "customerID").filter(F.col("r") != F.col("want")).count() == 0
@@ -207,7 +212,7 @@ def test_running_totals_match_window_per_group(spark):
         ((F.col("id") * 7919) % 3001).alias("t"),
         (F.col("id") % 7).alias("x"),
     )
-    got = rk.running_totals(df, [("t", True)], ["x"], by=["g"], rows_per_bucket=40)
+    got = rk.running_totals(df, [("t", True)], ["x"], by=["g"])
     w = Window.partitionBy("g").orderBy(F.col("t").desc()).rowsBetween(Window.unboundedPreceding, 0)
     want = df.select("g", "t", F.sum("x").over(w).alias("want_x"), F.count("*").over(w).alias("want_n"))
     joined = got.join(want, ["g", "t"])

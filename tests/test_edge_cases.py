@@ -11,7 +11,6 @@ from churnwise.operators.prepare import (
     InvalidLabelError,
     coerce_numeric,
     encode_label,
-    find_column,
     resolve_aliases,
     standardize,
 )
@@ -103,7 +102,9 @@ def test_alias_resolution(spark):
     out = resolve_aliases(df, ["customerID", "PaymentMethod", "MonthlyCharges"])
     assert out.columns == ["customerID", "PaymentMethod", "MonthlyCharges"]
     with pytest.raises(MissingColumnError):
-        find_column(df, ("Contract",))
+        resolve_aliases(df, ["Contract"])
+    with pytest.raises(MissingColumnError):
+        resolve_aliases(df.withColumn("CustomerID", F.lit("b")), ["customerID"])
 
 
 def test_latest_per_key_prefers_later_then_larger_id(spark):

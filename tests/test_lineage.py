@@ -19,7 +19,7 @@ def test_materialize_keeps_rows_and_releases_cache(spark):
 def test_global_rank_leaves_no_cached_input(spark):
     spark.catalog.clearCache()
     df = spark.range(0, 500).withColumn("score", (F.col("id") * 37 % 101).cast("double"))
-    ranked = global_rank(df, [("score", True), ("id", False)], out="rank", rows_per_bucket=50)
+    ranked = global_rank(df, [("score", True), ("id", False)], out="rank")
     rows = ranked.orderBy("rank").collect()
     assert [r["rank"] for r in rows] == list(range(1, 501))
     assert "InMemoryRelation" not in ranked._jdf.queryExecution().optimizedPlan().toString()

@@ -62,8 +62,8 @@ def test_fixed_quadrants(ten):
     assert q.first()["value_threshold"] == pytest.approx(985)
     counts = {r.quadrant: r.customers for r in sg.quadrant_counts(q).collect()}
     assert counts == {"Q1 LowRisk-LowCLV": 1, "Q2 LowRisk-HighCLV": 4, "Q3 HighRisk-LowCLV": 4, "Q4 HighRisk-HighCLV": 1}
-    p75 = rk.value_threshold(df, "proxy_clv", "p75").collect()[0][0]
-    assert p75 == pytest.approx(1821.25)
+    upper = rk.quadrants_fixed(df, value="proxy_clv", value_quantile=0.75)
+    assert upper.first()["value_threshold"] == pytest.approx(1821.25)
 
 
 def test_relative_quadrants_and_loss(ten):
