@@ -19,17 +19,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnwise.functions.text import nan_to_null, parse_plain_number, strict_churn_label
+from churnwise.functions.text import nan_to_null, parse_plain_number, read_churn_label, strict_churn_label
 from churnwise.operators import evaluate as ev
 from churnwise.operators import features as ft
 from churnwise.operators import models as md
 from churnwise.operators import ranking as rk
 from churnwise.operators import targeting as tg
 from churnwise.operators.lineage import materialize
-from churnwise.operators.prepare import NUMERIC_FEATURES, clean_subscribers, string_columns
+from churnwise.operators.prepare import NUMERIC_FEATURES, clean_subscribers, resolve_aliases, standardize, string_columns
 from churnwise.plans import common
 from churnwise.sources.sinks import export_results
-from churnwise.sources.tables import MissingColumnError, columns_by_header
+from churnwise.sources.tables import MissingColumnError, columns_by_header, read_customers
 
 ID = "customerID"
 
@@ -171,6 +171,47 @@ def _scorable(spark: SparkSession, data_dir: str, model: md.StoredLogit) -> Data
     return cust.dropna(how="any", subset=list(model.numeric))
 
 
+def score_csv_extract(spark: SparkSession, data_dir: str, csv_path: str, output_dir: str | None = None) -> DataFrame:
+    """From a customer CSV extract to scores: ``customerID, churn_probability, CLV`` by the
+    stored logistic model. Customers without one of the four numbers are left out and counted."""
+    model = _stored(spark, data_dir)
+    needed = [ID, *NUMERIC_FEATURES, *model.levels]
+    text = clean_subscribers(read_customers(spark, csv_path, required=needed).select(*dict.fromkeys(needed)))
+    numbers = materialize(text.withColumns({c: parse_plain_number(c) for c in NUMERIC_FEATURES}))
+    complete = numbers.dropna(subset=list(NUMERIC_FEATURES))
+    logging.getLogger(__name__).info("left out for a missing number: %d", numbers.count() - complete.count())
+    scored = complete.select(ID, model.probability().alias("churn_probability"), (12.0 * F.col("MonthlyCharges")).alias("CLV"))
+    if output_dir:
+        export_results(scored, os.path.join(output_dir, "scores"), order_by=[F.col("churn_probability").desc(), ID])
+    return scored
+
+
+SHARED_NUMBERS = ("tenure", "MonthlyCharges", "TotalCharges")
+SHARED_LEVELS = ("Contract", "PaymentMethod")
+
+
+def _shared_features(raw: DataFrame) -> DataFrame:
+    """The columns that current and legacy extracts share: numbers parsed, levels in lower case."""
+    wanted = (ID, *SHARED_NUMBERS, *SHARED_LEVELS, "Churn")
+    tidy = standardize(resolve_aliases(raw, wanted).select(*wanted), keep=()).dropDuplicates([ID])
+    numbers = {c: parse_plain_number(F.col(c).cast("string")) for c in SHARED_NUMBERS}
+    return tidy.withColumns({**numbers, **{c: F.lower(c) for c in SHARED_LEVELS}, "label": read_churn_label("Churn")})
+
+
+def score_legacy_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Churn scores for the legacy regional customers, by a logistic model fitted to the
+    current customers on the columns that both extracts share."""
+    train = _shared_features(common.subscribers(spark, data_dir))
+    train = materialize(train.filter(F.col("label").isNotNull()))
+    plan = ft.fit_feature_plan(train, SHARED_NUMBERS, SHARED_LEVELS, impute=True)
+    fit = md.fit_logistic_newton(plan.transform(train, keep=("label",)), label="label", C=1.0)
+    legacy = _shared_features(common.legacy_subscribers(spark, data_dir)).withColumn("CLV", 12.0 * F.col("MonthlyCharges"))
+    scores = _logit_scores(legacy, plan, fit, keep=(ID, "CLV")).select(ID, "churn_probability", "CLV")
+    if output_dir:
+        export_results(scores, os.path.join(output_dir, "legacy_scores"), order_by=[F.col("churn_probability").desc(), ID])
+    return scores
+
+
 def marginal_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average marginal effect ``coefficient x mean(p (1 - p))`` of each stored term."""
     model = _stored(spark, data_dir)
@@ -266,8 +307,6 @@ def stored_model_offer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labelled_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    from churnwise.functions.text import read_churn_label
-
     cust = numeric_customers(spark, data_dir).withColumn("churn", read_churn_label("Churn"))
     # Read by several fits and scorings in one job: clean once, keep the result.
     return materialize(cust.filter(F.col("churn").isNotNull()))
@@ -411,6 +450,31 @@ def model_comparison(
     return metrics
 
 
+def holdout_roc_curve(spark: SparkSession, data_dir: str, trees: int = 400, output_dir: str | None = None) -> DataFrame:
+    """ROC points of the logistic model and the class-weighted forest, both trained on the
+    same 80% of labelled customers, on the other 20%."""
+    labelled = _labelled_numeric(spark, data_dir)
+    split, plan, logit = _split_fit_logistic(labelled, 0.2, scale=True)
+    train, test = (split.filter(F.col("side") == side) for side in ("train", "test"))
+    forest_plan = _forest_plan(train)
+    forest = md.fit_random_forest(_forest_rows(forest_plan.transform(train, keep=(ID, "churn"))), trees=trees, min_leaf=5)
+    by_forest = md.positive_probability(forest, forest_plan.transform(test, keep=(ID, "churn")), keep=("churn",))
+    scores = materialize(_logit_scores(test, plan, logit, keep=("churn",)).withColumn("model", F.lit("Logistic Regression")).unionByName(
+        by_forest.withColumn("model", F.lit("Random Forest"))))
+    sides = split.groupBy("side").agg(F.count("*").alias("customers"), F.avg("churn").alias("churn_rate"))
+    logging.getLogger(__name__).info("sides: %s", sides.toJSON().collect())
+    if output_dir:
+        metrics, report = _held_out_metrics(scores)
+        export_results(metrics, os.path.join(output_dir, "metrics"), order_by=["model"])
+        export_results(report, os.path.join(output_dir, "class_report"), order_by=["model", "row_label"])
+    steps = materialize(ev.threshold_table(scores))
+    points = steps.select("model", F.col("point").cast("long").alias("point"), "threshold", F.col("cum_pos").alias("true_positives"),
+                          F.col("cum_neg").alias("false_positives"), (F.col("cum_pos") / F.col("P")).alias("tpr"), (F.col("cum_neg") / F.col("Q")).alias("fpr"))
+    zero, none = F.lit(0).cast("long"), F.lit(None).cast("double")
+    starts = steps.select("model").distinct().select("model", zero, none, zero, zero, F.lit(0.0), F.lit(0.0))
+    return starts.toDF(*points.columns).union(points)
+
+
 def logistic_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the z-scored comparison logistic model, largest magnitude first;
     numeric coefficients are per standard deviation."""
@@ -445,8 +509,6 @@ PROBABILITY_NAMES = (
 def ensure_scores(df: DataFrame, prob: str | None = None) -> tuple[DataFrame, str]:
     """Use an existing probability column, else train the fallback logistic model on a
     stratified 75% of labelled rows and score every row. Returns (scores, path taken)."""
-    from churnwise.functions.text import read_churn_label
-
     found = columns_by_header(df, [prob] if prob else PROBABILITY_NAMES)
     if len(found) > 1 or prob and not found:
         raise MissingColumnError(f"one score column is needed, found: {sorted(found.values())}")

@@ -10,6 +10,7 @@ import os
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SUBSCRIBERS_SCHEMA = T.StructType(
@@ -147,31 +148,18 @@ def read_customers(
     path: str,
     schema: T.StructType | None = None,
     required: Sequence[str] = (),
-    null_values: Sequence[str] | None = None,
+    null_values: Sequence[str] = (),
 ) -> DataFrame:
     """Scan a headered CSV of customers or scores.
 
-    With ``schema`` the columns are read as declared; without it every column is text
-    (no type inference pass over the data). ``null_values`` lists tokens read as NULL,
-    in addition to empty fields.
+    Columns are found by the names in the header, whatever their order. Without ``schema``
+    all of them are returned as text; with it, its columns in its types, where a cell that
+    does not fit its type is NULL. Every column of ``schema`` and ``required`` must be in the
+    file. ``null_values`` lists tokens read as NULL, in addition to empty cells.
     """
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
-    if schema is not None:
-        reader = reader.schema(schema)
-    if null_values:
-        reader = reader.option("nullValue", null_values[0])
-    df = reader.csv(path)
-    require_columns(df, required, what=path)
-    if null_values and len(null_values) > 1:
-        from pyspark.sql import functions as F
-
-        tokens = list(null_values)
-        df = df.select(
-            *[
-                F.when(F.col(f.name).isin(*tokens), None).otherwise(F.col(f.name)).alias(f.name)
-                if isinstance(f.dataType, T.StringType)
-                else F.col(f.name)
-                for f in df.schema.fields
-            ]
-        )
-    return df
+    text = spark.read.option("header", True).csv(path)
+    require_columns(text, [*required, *(schema.fieldNames() if schema else ())], what=path)
+    cells = {c: F.when(~F.col(f"`{c}`").isin(*null_values), F.col(f"`{c}`")) if null_values else F.col(f"`{c}`") for c in text.columns}
+    if schema is None:
+        return text.select(*[cell.alias(c) for c, cell in cells.items()])
+    return text.select(*[cells[f.name].try_cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -131,3 +131,56 @@ def test_model_comparison_writes_explanations_and_the_ranking(spark, data_root,
     assert list(ranked["risk_rank"]) == list(range(1, len(ranked) + 1))
     assert list(high["customerID"]) == list(ranked["customerID"][: len(high)]) and len(high) >= len(ranked) // 5
     assert read("forest_importances")["importance"].sum() == pytest.approx(1)
+
+
+def test_csv_extract_scores_equal_those_of_the_table(spark, data_root, tmp_path):
+    d = os.path.join(data_root, "sf0.001")
+    raw = spark.read.parquet(os.path.join(d, "subscribers.parquet"))
+    raw.select(*sorted(raw.columns)).write.option("header", True).option("ignoreTrailingWhiteSpace", False).csv(f"{tmp_path}/in")
+    found = model_jobs.score_csv_extract(spark, d, f"{tmp_path}/in", output_dir=str(tmp_path)).toPandas().set_index("customerID")
+    known = model_jobs.score_with_coefficients(spark, d).dropna().toPandas().set_index("customerID")
+    assert len(found) == len(known) > 0
+    assert np.allclose(found["churn_probability"], known["churn_probability"][found.index])
+    written = pd.concat(pd.read_csv(f) for f in sorted(glob.glob(f"{tmp_path}/scores/*.csv")))
+    assert written["churn_probability"].is_monotonic_decreasing and len(written) == len(found)
+
+
+def test_legacy_customers_are_scored_at_the_optimum(spark, folder):
+    found = model_jobs.score_legacy_customers(spark, folder).toPandas().set_index("customerID")
+
+    def tidy(name, renames):
+        rows = pd.read_parquet(os.path.join(folder, name)).rename(columns=renames)
+        text = rows[["customerID", "Contract", "PaymentMethod", "Churn"]].apply(lambda c: c.str.strip())
+        rows = rows.assign(**text).drop_duplicates("customerID").set_index("customerID")
+        plain = {c: rows[c].astype(str).str.strip().str.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?") for c in ("tenure", "MonthlyCharges", "TotalCharges")}
+        return rows.assign(**{c: pd.to_numeric(rows[c].where(ok), errors="coerce") for c, ok in plain.items()}, **{
+            c: rows[c].str.lower() for c in ("Contract", "PaymentMethod", "Churn")})
+
+    train = tidy("subscribers.parquet", {})
+    train = train[train["Churn"].isin(YES | NO)]
+    legacy = tidy("legacy_subscribers.parquet", {"customer_id": "customerID", "Payment_Method": "PaymentMethod", "Monthly_Charges": "MonthlyCharges"})
+    levels = {c: sorted(train[c].dropna().unique()) for c in ("Contract", "PaymentMethod")}
+
+    def design(rows):
+        numbers = [rows[c].fillna(train[c].median()) for c in ("tenure", "MonthlyCharges", "TotalCharges")]
+        marks = [(rows[c].fillna(train[c].mode().min()) == level).astype(float) for c in levels for level in levels[c]]
+        return np.column_stack([np.ones(len(rows)), *numbers, *marks]).astype(float)
+
+    x, y = design(train), train["Churn"].isin(YES).to_numpy(float)
+    penalty, w = np.eye(x.shape[1]), np.zeros(x.shape[1])
+    penalty[0, 0] = 0
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-x @ w))
+        w -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + penalty, x.T @ (p - y) + penalty @ w)
+    expected = pd.Series(1 / (1 + np.exp(-design(legacy) @ w)), legacy.index)
+    assert sorted(found.index) == sorted(expected.index)
+    assert np.allclose(found["churn_probability"], expected[found.index], atol=1e-6)
+    assert np.allclose(found["CLV"], 12 * legacy["MonthlyCharges"][found.index], equal_nan=True)
+
+
+def test_holdout_curves_end_at_one(spark, data_root):
+    curve = model_jobs.holdout_roc_curve(spark, os.path.join(data_root, "sf0.001"), trees=8).toPandas().sort_values(["model", "point"])
+    for _, points in curve.groupby("model"):
+        assert list(points["point"]) == list(range(len(points))) and points["threshold"].iloc[1:].is_monotonic_decreasing
+        assert tuple(points[["tpr", "fpr"]].iloc[0]) == (0, 0) and tuple(points[["tpr", "fpr"]].iloc[-1]) == (1, 1)
+        assert np.trapezoid(points["tpr"], points["fpr"]) > 0.55

@@ -33,6 +33,18 @@ def test_missing_required_column(spark):
         read_customers(spark, os.path.join(folder, "x"), required=("customerID",))
 
 
+def test_columns_are_found_by_header(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = spark.createDataFrame([("Yes", "7", "a"), ("No", "x", "b")], "Churn string, tenure string, customerID string")
+    rows.write.option("header", True).csv(os.path.join(folder, "x"))
+    schema = "customerID string, tenure long, Churn string"
+    wanted = spark.createDataFrame([], schema).schema
+    found = read_customers(spark, os.path.join(folder, "x"), schema=wanted)
+    assert sorted(map(tuple, found.collect())) == [("a", 7, "Yes"), ("b", None, "No")]
+    with pytest.raises(MissingColumnError):
+        read_customers(spark, os.path.join(folder, "x"), schema=SUBSCRIBERS_SCHEMA)
+
+
 def test_null_tokens(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     spark.createDataFrame([("a", "NA"), ("b", "null"), ("c", "x")], "customerID string, v string").write.option(
