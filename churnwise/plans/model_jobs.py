@@ -384,7 +384,7 @@ def train_evaluate_score(spark: SparkSession, data_dir: str, output_dir: str | N
 
 # Deep trees grow with the rows they are fitted on, and every executor holds all of them.
 # So a forest learns from this many customers at most, picked by a hash of the id.
-FOREST_ROWS = 10_000
+FOREST_ROWS = 5_000
 
 
 def _forest_rows(labelled: DataFrame) -> DataFrame:
