@@ -78,11 +78,3 @@ def bin_ordinal(c: str | Column, spec: BinSpec) -> Column:
     for i, cond in enumerate(_bin_conditions(x, spec), start=1):
         out = F.when(cond, F.lit(i)) if out is None else out.when(cond, F.lit(i))
     return out.cast("int")
-
-
-def label_order(spec: BinSpec) -> Column:
-    """A literal map from label to ordinal, for sorting tables keyed by label."""
-    pairs = []
-    for i, label in enumerate(spec.labels, start=1):
-        pairs += [F.lit(label), F.lit(i)]
-    return F.create_map(*pairs)

@@ -22,7 +22,6 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.operators.features import FeaturePlan
 from churnwise.sources.tables import require_columns
 
 INTERCEPT = "(intercept)"
@@ -289,9 +288,3 @@ class StoredLogit:
 
     def required_columns(self) -> list[str]:
         return list(self.numeric) + list(self.levels)
-
-
-def logit_from_fit(model: LogisticRegressionModel, plan: FeaturePlan) -> list[tuple[str, float]]:
-    """``(term, coefficient)`` of a fitted model with the plan's feature names."""
-    coefs = model.coefficients.toArray().tolist()
-    return [(INTERCEPT, float(model.intercept))] + list(zip(plan.names(), map(float, coefs)))

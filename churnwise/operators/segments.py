@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnwise.functions.bins import BinSpec, bin_label, bin_ordinal
+from churnwise.functions.bins import BinSpec, bin_label
 from churnwise.sources.tables import require_columns
 
 LABEL = "churn"

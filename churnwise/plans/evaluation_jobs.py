@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from churnwise.operators import evaluate as ev
 from churnwise.operators import ranking as rk
 from churnwise.operators.lineage import materialize
-from churnwise.operators.scores import BASELINE_MODEL, FOREST_MODEL, current_scores, distinct_score_rows, latest_per_key, valid_score_rows
+from churnwise.operators.scores import BASELINE_MODEL, FOREST_MODEL, current_scores, latest_per_key, valid_score_rows
 from churnwise.plans import common
 from churnwise.sources.sinks import export_results
 
@@ -79,7 +79,7 @@ def metrics_document(
 def auc_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area under the ROC curve per scoring run and model, to watch quality over time."""
     labels = common.labelled_customers(spark, data_dir).select("customerID", "churn")
-    scores = valid_score_rows(distinct_score_rows(common.risk_scores(spark, data_dir)))
+    scores = valid_score_rows(common.risk_scores(spark, data_dir))
     per_run = latest_per_key(scores, ["run_id", "model", "customerID"], fields=("score_id", "churn_probability", "scored_at"))
     rows = per_run.join(labels, "customerID", "inner")
     m = ev.ranking_metrics(rows, by=("run_id", "model"))

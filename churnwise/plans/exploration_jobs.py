@@ -19,13 +19,11 @@ from churnwise.operators.prepare import (
     canonical_contract,
     clean_subscribers,
     dedupe,
-    invalid_label_samples,
     resolve_aliases,
     total_charges_outcome,
 )
 from churnwise.plans import common
 from churnwise.sources.sinks import export_results
-from churnwise.sources.tables import require_columns
 
 SERVICE_FEATURES = (
     "PhoneService", "MultipleLines", "InternetService", "OnlineSecurity", "OnlineBackup",
@@ -241,10 +239,3 @@ def customer_bins(spark: SparkSession, data_dir: str) -> DataFrame:
         bin_label("MonthlyCharges", MONTHLY_CHARGE).alias("charge_band"),
         bin_ordinal("MonthlyCharges", MONTHLY_CHARGE).alias("charge_band_ord"),
     )
-
-
-def label_quarantine_samples(spark: SparkSession, data_dir: str) -> list:
-    """Up to ten distinct raw labels that cannot be read."""
-    cust = common.clean_customers(spark, data_dir)
-    require_columns(cust, ["Churn"])
-    return invalid_label_samples(cust, "Churn")

@@ -166,9 +166,7 @@ def late_score_report(spark: SparkSession, data_dir: str, late_after_seconds: in
 def score_drift_between_runs(spark: SparkSession, data_dir: str, current_run: int = 1006) -> DataFrame:
     """Change of each customer's baseline score from their previous scored run to the
     latest run."""
-    scores = valid_score_rows(
-        distinct_score_rows(common.risk_scores(spark, data_dir)).filter(F.col("model") == BASELINE_MODEL)
-    )
+    scores = valid_score_rows(common.risk_scores(spark, data_dir).filter(F.col("model") == BASELINE_MODEL))
     per_run = latest_per_key(scores, ["customerID", "run_id"], fields=("score_id", "churn_probability", "scored_at"))
     current = per_run.filter(F.col("run_id") == current_run).select(
         "customerID", F.col("churn_probability").alias("current_probability")
@@ -203,7 +201,7 @@ def clv_drift_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     monitoring line's many rows shrink on the map side; the window then spans one
     customer's runs only.
     """
-    rows = distinct_score_rows(common.risk_scores(spark, data_dir))
+    rows = common.risk_scores(spark, data_dir)
     usable = rows.filter(F.col("CLV").isNotNull() & ~F.isnan("CLV") & (F.col("CLV") >= 0))
     per_run = latest_per_key(
         usable, ["customerID", "model", "run_id"], fields=("score_id", "CLV", "churn_probability", "scored_at")
