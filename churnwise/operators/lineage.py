@@ -2,7 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The folder for intermediate results and state: ``spark.checkpoint.dir``, which on a
+    cluster must name one that all executors share. A local session without it gets a
+    temporary folder."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="churnwise-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -14,6 +31,5 @@ def materialize(df: DataFrame) -> DataFrame:
     recomputation. Spark deletes the files once nothing refers to the result when
     ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
     """
-    if not df.sparkSession.sparkContext.getCheckpointDir():
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    checkpoint_folder(df.sparkSession)
     return df.checkpoint()

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.functions.text import nan_to_null, read_churn_label
+from churnwise.operators.lineage import checkpoint_folder
 from churnwise.operators.prepare import clean_subscribers, expected_loss
 from churnwise.operators.scores import BASELINE_MODEL, current_scores
 from churnwise.operators.targeting import load_offers
@@ -68,18 +69,7 @@ def scored_customers_with_loss(spark: SparkSession, data_dir: str, months: int =
     return expected_loss(joined, prob="churn_probability", value="clv")
 
 
-def state_root(spark: SparkSession) -> str:
-    """The shared folder for job state: ``spark.checkpoint.dir``, else the context's
-    checkpoint directory."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    return base
-
-
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for this run under the shared state folder, so state written there
     survives the loss of an executor or a restart of the job."""
-    return os.path.join(state_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+    return os.path.join(checkpoint_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
