@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.llm.texts import words
+from churnwise.operators.lineage import materialize
 
 LANES = (1 << 32) | 1  # two counters of 32 bits share one sum
 HALF_BITS = 64
@@ -90,7 +91,7 @@ def similar_documents(docs: DataFrame, every: int = 100, radius: int = 3) -> Dat
     """For each document whose id is divisible by ``every``, the classes of documents with
     a fingerprint within ``radius`` bits: ``doc_id, distance, first_doc_id, documents``,
     where a class are the documents of one fingerprint. Its own class is among them."""
-    prints = simhash(docs.select(F.col("doc_id").cast("long"), "text"), ["doc_id"]).checkpoint()
+    prints = simhash(docs.select(F.col("doc_id").cast("long"), "text"), ["doc_id"]).transform(materialize)
     queries = prints.filter(F.col("doc_id") % every == 0)
     classes = prints.groupBy(F.col("high").alias("near_high"), F.col("low").alias("near_low")).agg(
         F.min("doc_id").alias("first_doc_id"), F.count("*").alias("documents"))

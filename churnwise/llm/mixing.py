@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.llm.texts import words
+from churnwise.operators.lineage import materialize
 
 GROUP = 32
 SALTS = 64
@@ -37,7 +38,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
     """
     order = Window.orderBy(F.col("source").asc_nulls_last())
     weight = F.element_at(F.array(*map(F.lit, weights)), ((F.row_number().over(order) - 1) % len(weights) + 1).cast("int"))
-    weighed = sizes.withColumn("weight", weight).withColumn("cap", F.col("source_size") * most).checkpoint()
+    weighed = sizes.withColumn("weight", weight).withColumn("cap", F.col("source_size") * most).transform(materialize)
     level, before = 0.0, -1.0
     while level > before:
         full = F.col("cap") <= level * F.col("weight")
@@ -92,12 +93,12 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.
     ``most`` times at most, rounded up. Texts without words are taken once and add nothing.
     Reruns give the same mix. Repeated rows are drawn one by one.
     """
-    sized = docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size")).checkpoint()
+    sized = docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size")).transform(materialize)
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
     targets = source_targets(sources.select("source", "source_size"), weights, share, most)
     known = targets.join(sources.select(F.col("source").alias("name"), "rows"), F.col("source").eqNullSafe(F.col("name")))
     known = known.select(F.xxhash64("source", F.col("source").isNull()).alias("key"), "source_size", "target",
-                         F.ceil(F.col("rows") / GROUP).alias("groups")).checkpoint()
+                         F.ceil(F.col("rows") / GROUP).alias("groups")).transform(materialize)
     levels, most_groups = 0, known.agg(F.max("groups")).first()[0] or 1
     while GROUP**levels < most_groups:
         levels += 1
@@ -118,7 +119,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.
         # Inside a group, a member's place is its position in the list.
         .withColumn("settled", _settle(F.transform("rows", lambda r, i: F.struct(
             r["m"]["size"].alias("size"), r["m"]["tie"].alias("tie"), r["m"]["part"].alias("part"), i.cast("long").alias("place")))))
-        .checkpoint()
+        .transform(materialize)
     )
     pending = leaves.filter("settled.open is not null").select("key", F.col("place").alias("leaf"), "settled.open")
     pending = pending.select("key", F.struct("open.size", "open.tie", "open.part", F.col("leaf").alias("place")).alias("m"))
@@ -126,7 +127,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.
     for level in range(1, levels + 1):
         tree = (
             pending.groupBy("key", F.expr(f"m.place div {GROUP**level}").alias("node"))
-            .agg(_settle(F.collect_list("m")).alias("s")).checkpoint()
+            .agg(_settle(F.collect_list("m")).alias("s")).transform(materialize)
         )
         decided.append(tree.select("key", F.explode("s.done").alias("m")))
         pending = tree.filter("s.open is not null").select("key", F.col("s.open").alias("m"))

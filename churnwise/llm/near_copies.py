@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.llm.texts import matching
+from churnwise.operators.lineage import materialize
 
 BITS = 64
 TILE = 4096
@@ -149,7 +150,7 @@ def components(edges: DataFrame) -> DataFrame:
     joins; the number of turns grows with the logarithm of a group's size.
     """
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b").distinct()
-    edges = edges.checkpoint()
+    edges = edges.transform(materialize)
     state = None
     while True:
         both = edges.union(edges.select("b", "a"))
@@ -157,7 +158,7 @@ def components(edges: DataFrame) -> DataFrame:
         large = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
         low = large.groupBy("a").agg(F.min("b").alias("root"))
         small = large.join(low, "a").filter("b > root").select(F.col("b").alias("a"), F.col("root").alias("b"))
-        edges = small.union(low).distinct().checkpoint()
+        edges = small.union(low).distinct().transform(materialize)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             return edges.toDF("node", "root")
@@ -172,7 +173,7 @@ def near_groups(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame
     without a doc_id belongs to its group but never names it; ``component_id`` is NULL
     where no member has a doc_id. Repeated rows are returned as often as they come.
     """
-    prints = fingerprints(docs, shingle).checkpoint()
+    prints = fingerprints(docs, shingle).transform(materialize)
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     roots = components(links(distinct, radius))
     joined = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.llm.texts import whole
+from churnwise.operators.lineage import materialize
 
 # Name of each kind, its pattern, and the least length of the value. A maximal run of
 # letters and digits is shorter than its bound or matches whole.
@@ -58,7 +59,7 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     base = F.array_sort(F.concat(assigned, "access", "hex"))
     mixed = F.filter("owned", lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]") & ~F.exists(
         "base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    found = found.select("doc_id", "source", base.alias("base"), "owned").select("doc_id", "source", "base", mixed.alias("more")).checkpoint()
+    found = found.select("doc_id", "source", base.alias("base"), "owned").select("doc_id", "source", "base", mixed.alias("more")).transform(materialize)
 
     hashes = F.array_distinct(F.transform(F.concat("base", "more"), lambda s: F.xxhash64(s["value"])))
     uses = found.select("doc_id", "source", F.explode(hashes).alias("secret"))

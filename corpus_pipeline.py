@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from churnwise.llm import mixing, near_copies, packing, secret_scan, toxicity
 from churnwise.llm.queries import RADIUS, SHINGLE, token_ranks
 from churnwise.llm.texts import matching, read
+from churnwise.operators.lineage import checkpoint_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -53,9 +54,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The packed sequences of all documents of a data folder."""
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
+    folder = checkpoint_folder(spark)
     docs = read(spark, data_dir, "documents")
     for name, stage in STAGES:
         path = f"{folder}/corpus-{uuid.uuid4().hex}/{name.replace(' ', '-')}"
