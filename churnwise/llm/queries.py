@@ -38,8 +38,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials of every document: counts by kind, places, and a digest of the places."""
     found = secret_scan.scan_secrets(read(spark, data_dir, "documents"))
-    counts = [F.size(F.filter("base", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
-              for i, kind in enumerate(secret_scan.BASE)]
+    counts = [secret_scan.count_of(F.col("base"), kind).alias(f"n_{kind}") for kind in secret_scan.BASE]
     return found.select("doc_id", *counts, F.sha2(secret_scan.written(F.col("base")), 256).alias("base_sha256"),
                         secret_scan.written(F.col("spans")).alias("spans"), "n_live", "n_copied")
 

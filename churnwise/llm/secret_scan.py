@@ -87,6 +87,12 @@ def written(spans: Column) -> Column:
         ":", F.element_at(names, s["kind"] + 1), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def count_of(spans: Column, kind: str) -> Column:
+    """How many of the spans are of a kind."""
+    number = list(KINDS).index(kind)
+    return F.size(F.filter(spans, lambda s: s["kind"] == number)).cast("long")
+
+
 def mask_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with every found credential replaced by ``[secret]`` in ``text``. Rows that
     share a doc_id are searched together: a row is masked where its own text has spans."""
