@@ -2,42 +2,38 @@
 
 from __future__ import annotations
 
+import datetime
+import decimal
 import math
 import os
 
 import duckdb
-import pandas as pd
+import pyarrow as pa
 
 TABLES = ("subscribers", "risk_scores", "legacy_subscribers", "offers", "model_coefficients")
 
 
-def duck(sql: str, data_dir: str) -> pd.DataFrame:
+def duck(sql: str, data_dir: str) -> pa.Table:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    return con.sql(sql).to_arrow_table()
 
 
 def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return "NaN"
-    if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_datetime64()
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
-        return _norm(v.tolist())
+    """A value in the form that both engines share. NaN becomes a word, so that it differs
+    from NULL and equals itself."""
+    if isinstance(v, (int, float, decimal.Decimal)) and not isinstance(v, bool):
+        return "NaN" if math.isnan(v) else float(v)
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.UTC).replace(tzinfo=None)
+    if isinstance(v, dict):
+        return tuple(map(_norm, v.values()))
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, bool):
-        return v
-    if isinstance(v, int):
-        return float(v)
+        return tuple(map(_norm, v))
     return v
 
 
@@ -51,21 +47,8 @@ def _close(a, b, rel: float, abs_: float) -> bool:
     return a == b
 
 
-def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = []
-    for rec in df[columns].itertuples(index=False, name=None):
-        vals = []
-        for v in rec:
-            if v is pd.NaT:
-                vals.append(None)
-            elif not isinstance(v, (list, tuple)) and not hasattr(v, "tolist") and pd.isna(v) and not (
-                isinstance(v, float) and math.isnan(v) and False
-            ):
-                vals.append(None if not (isinstance(v, float) and math.isnan(v)) else None)
-            else:
-                vals.append(_norm(v))
-        out.append(tuple(vals))
-    return out
+def rows_of(table: pa.Table) -> list[tuple]:
+    return [_norm(list(row.values())) for row in table.to_pylist()]
 
 
 def _sort_key(row: tuple):
@@ -75,14 +58,14 @@ def _sort_key(row: tuple):
 def compare(spark_df, sql: str, data_dir: str, key: list[str] | None = None,
             rel: float = 1e-9, abs_: float = 1e-9) -> list[str]:
     """Problems found comparing the two results (empty when they agree)."""
-    got = spark_df.toPandas()
+    got = spark_df.toArrow()
     want = duck(sql, data_dir)
     problems = []
-    if list(got.columns) != list(want.columns):
-        problems.append(f"columns differ: {list(got.columns)} vs {list(want.columns)}")
+    if got.column_names != want.column_names:
+        problems.append(f"columns differ: {got.column_names} vs {want.column_names}")
         return problems
-    cols = list(got.columns)
-    g, w = rows_of(got, cols), rows_of(want, cols)
+    cols = got.column_names
+    g, w = rows_of(got), rows_of(want)
     if len(g) != len(w):
         problems.append(f"row counts differ: spark {len(g)} vs sql {len(w)}")
     if key:

@@ -26,7 +26,7 @@ def _land(scores, folder, buckets):
 
 
 def _sorted(df):
-    return sorted(rows_of(df.toPandas(), list(df.columns)), key=str)
+    return sorted(rows_of(df.toArrow()), key=str)
 
 
 def test_latest_scores_stream_restarts_without_loss(spark, data_root):
