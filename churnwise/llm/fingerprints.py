@@ -7,7 +7,9 @@ the sign of the sum sets the bit. Alike texts have fingerprints that differ in f
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from itertools import chain, combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,10 @@ from churnwise.operators.lineage import materialize
 
 LANES = (1 << 32) | 1  # two counters of 32 bits share one sum
 HALF_BITS = 64
+# Pairs of texts that share four fifths of their five-word runs differed in 5 to 18 bits where
+# this was measured, half of them in 11 or more.
+RADIUS = 20
+LEAST_BLOCK = 18
 
 
 def terms(hashes: Column) -> Column:
@@ -64,30 +70,65 @@ def distance(a: Sequence[str], b: Sequence[str]) -> Column:
     return sum((F.bit_count(F.col(x).bitwiseXOR(F.col(y))) for x, y in zip(a, b)), F.lit(0))
 
 
-def _tables(prints: DataFrame, radius: int) -> DataFrame:
-    """A row for each permuted table: the fingerprint under the block that leads there."""
-    digits = 2 * HALF_BITS // 4
-    width = -(-digits // (radius + 1))
-    leading = [F.struct(F.lit(i).alias("table"), F.substring(written("high", "low"), i * width + 1, width).alias("block"))
-               for i in range(radius + 1)]
-    return prints.select("high", "low", F.inline(F.array(*leading)))
+def _cut(radius: int) -> tuple[int, list[tuple[int, int]]]:
+    """How many bits two blocks may differ in to meet, and the first and last bit of each block.
+
+    If all blocks differed in more bits, the fingerprints would differ in over ``radius``.
+    The reach is the least that leaves blocks long enough to tell fingerprints apart.
+    """
+    bits = 2 * HALF_BITS
+    counts = ((reach, max(2, radius // (reach + 1) + 1)) for reach in range(radius + 1))
+    reach, count = next((r, n) for r, n in counts if n == 2 or bits // n >= LEAST_BLOCK)
+    return reach, [(bits * i // count, bits * (i + 1) // count - 1) for i in range(count)]
+
+
+def _block(high: Column, low: Column, first: int, last: int) -> Column:
+    """The bits ``first`` to ``last`` of a fingerprint, counted from the lowest one."""
+    if first >= HALF_BITS:
+        value = F.shiftrightunsigned(high, first - HALF_BITS)
+    elif last < HALF_BITS:
+        value = F.shiftrightunsigned(low, first)
+    else:
+        value = F.shiftrightunsigned(low, first).bitwiseOR(F.shiftleft(high, HALF_BITS - first))
+    width = last - first + 1
+    return value if width == HALF_BITS else value.bitwiseAND((1 << width) - 1)
 
 
-def fingerprints_within(queries: DataFrame, prints: DataFrame, radius: int = 3) -> DataFrame:
+def _flips(width: int, reach: int) -> Column:
+    """All blocks of ``width`` bits with at most ``reach`` bits set."""
+    sets = chain.from_iterable(combinations(range(width), n) for n in range(reach + 1))
+    values = [sum(1 << bit for bit in bits) for bits in sets]
+    return F.from_json(F.lit(json.dumps([v - (1 << 64) if v >> 63 else v for v in values])), "array<bigint>")
+
+
+def fingerprints_within(queries: DataFrame, prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     """All fingerprints of ``prints`` within ``radius`` bits of one of ``queries``.
 
     Both hold ``high, low``. Returns each pair of different or equal fingerprints once:
     ``high, low, near_high, near_low, distance``. Equal ones are collapsed first. The bits
-    are cut into ``radius + 1`` blocks, and there is a table for each, led by that block:
-    fingerprints within the radius agree on a whole block, so they meet in a table.
+    are cut into blocks, and there is a table for each, led by that block. Fingerprints
+    within the radius are alike in at least one block, so a query that looks up its own
+    blocks and all those a few bits off finds them. ``queries`` should be the smaller side.
     """
-    found = _tables(prints.select("high", "low").distinct(), radius).withColumnsRenamed({"high": "near_high", "low": "near_low"})
-    apart = distance(("high", "low"), ("near_high", "near_low")).alias("distance")
-    pairs = _tables(queries.select("high", "low").distinct(), radius).join(found, ["table", "block"])
-    return pairs.select("high", "low", "near_high", "near_low", apart).filter(F.col("distance") <= radius).distinct()
+    reach, blocks = _cut(radius)
+    own, near = (F.col("high"), F.col("low")), (F.col("near_high"), F.col("near_low"))
+    tables = F.array(*[F.struct(F.lit(i).alias("near_table"), _block(*near, *b).alias("near_block")) for i, b in enumerate(blocks)])
+    found = prints.select(F.col("high").alias("near_high"), F.col("low").alias("near_low")).distinct().select(*near, F.inline(tables))
+
+    def lookups(i: int, first: int, last: int) -> Column:
+        return F.transform(_flips(last - first + 1, reach), lambda flip: F.struct(
+            F.lit(i).alias("table"), _block(*own, first, last).bitwiseXOR(flip).alias("block")))
+
+    looked = queries.select("high", "low").distinct().select(*own, F.inline(F.flatten(F.array(*[lookups(i, *b) for i, b in enumerate(blocks)]))))
+    # A pair may meet in several tables and counts in the first of them.
+    unlike = [a.bitwiseXOR(b) for a, b in zip(own, near)]
+    first = F.coalesce(*[F.when(F.bit_count(_block(*unlike, *b)) <= reach, F.lit(i)) for i, b in enumerate(blocks)])
+    apart = distance(("high", "low"), ("near_high", "near_low"))
+    meet = (F.col("table") == F.col("near_table")) & (F.col("block") == F.col("near_block"))
+    return looked.join(found, meet & (apart <= radius) & (F.col("table") == first)).select(*own, *near, apart.alias("distance"))
 
 
-def similar_documents(docs: DataFrame, every: int = 100, radius: int = 3) -> DataFrame:
+def similar_documents(docs: DataFrame, every: int = 100, radius: int = RADIUS) -> DataFrame:
     """For each document whose id is divisible by ``every``, the classes of documents with
     a fingerprint within ``radius`` bits: ``doc_id, distance, first_doc_id, documents``,
     where a class are the documents of one fingerprint. Its own class is among them."""
