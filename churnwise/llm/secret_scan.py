@@ -1,7 +1,8 @@
 """Search for credentials in texts, and who owns them across the corpus.
 
-Three patterns find credentials by their form. Other long tokens are only candidates: an
-example key is copied from page to page, while a live one stays with its owner. So the
+Three patterns find credentials by their form. Other long tokens are only candidates if
+they look random: words, dates and short numbers, as in the paths of files and URLs, do not.
+An example key is copied from page to page, while a live one stays with its owner. So the
 hash of every candidate is counted over the whole corpus, by document and by source, and
 only candidates of a single source become findings.
 """
@@ -17,9 +18,16 @@ from churnwise.operators.lineage import materialize
 # Name of each kind, its pattern, and the least length of the value. A maximal run of
 # letters and digits is shorter than its bound or matches whole.
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-KINDS = {"assign": ASSIGN, "access": r"AKIA[A-Z0-9]{16,}", "hex": r"[0-9a-f]{24,}", "owned": r"[A-Za-z0-9+/_-]{20,}"}
+KINDS = {"assign": ASSIGN, "access": r"AKIA[A-Z0-9]{16,}", "hex": r"[0-9a-f]{24,}",
+         "owned": r"(?<!:(?=//))(?<!:/(?=/))[A-Za-z0-9+/_-]{20,}"}  # not from the slashes of "://" on
 BASE = ("assign", "access", "hex")
 LEAST_VALUE = 6
+# What reads as a word, a name with a number, a date or a short number between separators.
+READABLE = (r"[0-9]{1,8}|[0-9]{2,8}T[0-9]{2,6}Z?|[A-Za-z]?[a-z]*|[A-Z]+"
+            r"|[0-9]{0,4}(?:[A-Za-z][a-z]{2,14}(?:[A-Z][a-z]{2,14})*|[A-Z]{3,15})[0-9]{0,4}")
+# Paths also have ids: numbers and letters of one case, or short ones of both.
+IN_PATH = READABLE + "|[a-z0-9]+|[A-Z0-9]+"
+LEAST_RANDOM, LEAST_RANDOM_IN_PATH = 10, 16
 MASK = "[secret]"
 
 
@@ -43,6 +51,15 @@ def _found(text: Column, order: int, kind: str) -> Column:
     return F.when(F.size(hits) > 0, F.aggregate(pairs, start, step, lambda s: s["spans"])).otherwise(start["spans"])
 
 
+def _looks_random(value: Column) -> Column:
+    """Whether enough letters and digits of a token are left without its readable parts."""
+
+    def left(readable: str) -> Column:
+        return F.length(F.regexp_replace(value, f"(?<![A-Za-z0-9])(?:{readable})(?![A-Za-z0-9])|[+/_-]", ""))
+
+    return F.when(value.contains("/"), left(IN_PATH) >= LEAST_RANDOM_IN_PATH).otherwise(left(READABLE) >= LEAST_RANDOM)
+
+
 def scan_secrets(docs: DataFrame) -> DataFrame:
     """Credentials in every row of ``docs`` (``doc_id, text, source``).
 
@@ -57,7 +74,7 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     found = docs.select("doc_id", "source", *[c.alias(k) for k, c in kinds.items()])
     assigned = F.filter("assign", lambda s: F.length(s["value"]) >= LEAST_VALUE)
     base = F.array_sort(F.concat(assigned, "access", "hex"))
-    mixed = F.filter("owned", lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]") & ~F.exists(
+    mixed = F.filter("owned", lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]") & _looks_random(s["value"]) & ~F.exists(
         "base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
     found = found.select("doc_id", "source", base.alias("base"), "owned").select("doc_id", "source", "base", mixed.alias("more")).transform(materialize)
 
