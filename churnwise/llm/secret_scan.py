@@ -3,8 +3,9 @@
 Three patterns find credentials by their form. Other long tokens are only candidates if
 they look random: words, dates and short numbers, as in the paths of files and URLs, do not.
 An example key is copied from page to page, while a live one stays with its owner. So the
-hash of every candidate is counted over the whole corpus, by document and by source, and
-only candidates of a single source become findings.
+sources of every candidate are counted over the whole corpus, and only candidates of a
+single source become findings. In how many documents of that source they stand does not
+matter: an owner repeats a live key too, and to miss one is worse than to mask an example.
 """
 
 from __future__ import annotations
@@ -80,10 +81,7 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
 
     hashes = F.array_distinct(F.transform(F.concat("base", "more"), lambda s: F.xxhash64(s["value"])))
     uses = found.select("doc_id", "source", F.explode(hashes).alias("secret"))
-    owners = (
-        uses.groupBy("secret", "source").agg(F.count("*").alias("docs"))
-        .groupBy("secret").agg(F.count("*").alias("sources"), F.sum("docs").alias("docs"))
-    )
+    owners = uses.select("secret", "source").distinct().groupBy("secret").agg(F.count("*").alias("sources"))
     status = uses.select("doc_id", "secret").distinct().join(owners, "secret").groupBy("doc_id").agg(
         F.collect_set(F.when(F.col("sources") == 1, F.col("secret"))).alias("live"),
         F.count_if(F.col("sources") == 1).alias("n_live"), F.count_if(F.col("sources") > 1).alias("n_copied"))
