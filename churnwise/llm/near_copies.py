@@ -16,16 +16,15 @@ nor fingerprints reach the driver.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnwise.llm.texts import matching
 from churnwise.operators.lineage import materialize
 
 BITS = 64
@@ -47,16 +46,17 @@ def simhash(text: bytes, shingle: int, seed: int = 42) -> int:
     return int(np.packbits(2 * votes > len(hashes)).view(">u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """``doc_id, fingerprint`` (a signed 64-bit integer) of every row."""
+def fingerprints(docs: DataFrame, shingle: int, carry: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, the integers ``carry`` and ``fingerprint`` (a signed 64-bit integer) of every row."""
+    keys = ["doc_id", *carry]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.fromiter((simhash(t.as_py(), shingle) for t in batch["text"]), np.uint64, batch.num_rows)
-            yield pa.record_batch([batch["doc_id"], pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.record_batch([*[batch[k] for k in keys], pa.array(prints.view(np.int64))], [*keys, "fingerprint"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    return texts.mapInArrow(run, "doc_id long, fingerprint long")
+    texts = docs.select(*[F.col(k).cast("long") for k in keys], F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    return texts.mapInArrow(run, ", ".join(f"{k} long" for k in [*keys, "fingerprint"]))
 
 
 def linked(values: np.ndarray, radius: int) -> np.ndarray:
@@ -165,6 +165,15 @@ def components(edges: DataFrame) -> DataFrame:
         state = now
 
 
+def _rooted(prints: DataFrame, first: Column, radius: int) -> DataFrame:
+    """``fingerprint, first, root`` of each fingerprint: an aggregate of its rows, and the
+    fingerprint that stands for its group."""
+    distinct = prints.groupBy("fingerprint").agg(first.alias("first"))
+    roots = components(links(distinct, radius))
+    return distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
+
+
 def near_groups(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
     """One row per row of ``docs`` (``doc_id, text``): ``doc_id, fingerprint`` (16
     hexadecimal digits) and ``component_id``, the smallest doc_id of its group.
@@ -174,10 +183,7 @@ def near_groups(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame
     where no member has a doc_id. Repeated rows are returned as often as they come.
     """
     prints = fingerprints(docs, shingle).transform(materialize)
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    roots = components(links(distinct, radius))
-    joined = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
+    joined = _rooted(prints, F.min("doc_id"), radius)
     smallest = joined.groupBy("root").agg(F.min("first").alias("component_id"))
     named = joined.join(smallest, "root").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select(
@@ -186,7 +192,12 @@ def near_groups(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame
 
 def drop_near_copies(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
     """``docs`` with one document of each group of near copies: the one with the smallest
-    doc_id, once. Rows without a doc_id cannot be told apart and all stay."""
-    kept = near_groups(docs, shingle, radius).filter("doc_id = component_id").select("doc_id").distinct()
-    one = matching(docs, kept, "left_semi").dropDuplicates(["doc_id"])
-    return one.unionByName(docs.filter(F.col("doc_id").isNull()))
+    doc_id, once. Different texts may share a doc_id: each group keeps a text of its own.
+    Rows without a doc_id cannot be told apart and all stay."""
+    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
+    prints = fingerprints(hashed, shingle, ["_text_hash"]).transform(materialize)
+    row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "_text_hash"))
+    kept = _rooted(prints, F.min(row), radius).groupBy("root").agg(F.min("first").alias("first")).filter("first is not null")
+    kept = kept.select(F.col("first.doc_id").alias("kept_id"), F.col("first._text_hash").alias("kept_hash"))
+    one = hashed.join(kept, (F.col("doc_id") == F.col("kept_id")) & (F.col("_text_hash") == F.col("kept_hash")), "left_semi")
+    return one.dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash").unionByName(docs.filter(F.col("doc_id").isNull()))
