@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm import fingerprints, mixing, near_copies, packing, quality, secret_scan, suffix_dedup, toxicity, url_filter
+from churnwise.llm import (
+    alignment, fingerprints, mixing, near_copies, packing, periodic_runs, personal_data, quality, secret_scan, suffix_dedup, toxicity,
+    url_filter,
+)
 from churnwise.llm import repeated_passages as passages
 from churnwise.llm.texts import read
 
@@ -59,6 +62,37 @@ def token_ranks() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies align in every document, and how common the links are."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    aligned = alignment.align_tokens(read(spark, data_dir, "documents"), token_ranks(), pieces)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    rated = alignment.rate_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_group_links")
+
+
+def run_findings(docs: DataFrame) -> DataFrame:
+    """Stretches of ``docs`` that repeat with a period: how many, the one with most periods,
+    and digests of all of them and of the text without the repeats."""
+    found = periodic_runs.collapse_runs(docs)
+    # The most periods come first, then the earliest start and the shortest period.
+    first = F.array_min(F.transform("runs", lambda r: F.struct(
+        (-r["length"] / r["period"]).alias("order"), r["start"].alias("start"), r["period"].alias("period"), r["length"].alias("length"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", *[r[c].cast("string") for c in ("start", "length", "period")]), F.lit("\n")))
+    return found.withColumn("top", first).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: counts by kind, places, and a digest of the places."""
+    base, more = list(personal_data.BASE), list(personal_data.MORE)
+    found = personal_data.find_personal_data(read(spark, data_dir, "documents"))
+    return found.select("doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in base],
+                        F.sha2(personal_data.written(base), 256).alias("base_sha256"), personal_data.written(base + more).alias("spans"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts of every document and whether to keep it."""
     docs = read(spark, data_dir, "documents")
