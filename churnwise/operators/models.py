@@ -1,6 +1,5 @@
-"""Churn models: penalised logistic regression and a class-weighted random forest
-(both MLlib, trained distributed), scoring with fitted models, and scoring with a
-stored coefficient table as a plain column expression.
+"""Penalised logistic regression, trained distributed, and scoring with a stored
+coefficient table as a plain column expression.
 """
 
 from __future__ import annotations
@@ -8,15 +7,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import (
-    LogisticRegression,
-    LogisticRegressionModel,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -151,69 +145,6 @@ def fit_logistic_newton(
     return LogitFit(float(beta[0]), beta[1:], passes)
 
 
-def class_weights(df: DataFrame, label: str = "churn") -> dict[int, float]:
-    """Balanced weights ``N / (2 x N_class)`` from one class count."""
-    counts = dict((int(r[0]), r[1]) for r in df.groupBy(label).count().collect())
-    n = sum(counts.values())
-    return {c: n / (2.0 * k) for c, k in counts.items() if k}
-
-
-def fit_random_forest(
-    train: DataFrame,
-    label: str = "churn",
-    features: str = "features",
-    trees: int = 400,
-    min_leaf: int = 5,
-    max_depth: int = 30,
-    max_bins: int = 32,
-    seed: int = 42,
-    balanced: bool = True,
-    node_memory_mb: int = 1024,
-) -> RandomForestClassificationModel:
-    """Random forest with at least ``min_leaf`` rows per leaf and, when ``balanced``,
-    class weights ``N / (2 x N_class)``. MLlib caps depth at 30 and bins numeric
-    features into ``max_bins`` candidate splits. Each pass sums split statistics of
-    every open node in every task, so the cost of a pass grows with the bin count:
-    32 bins (MLlib's default) fits in about half the time of 64 with no loss of
-    ranking quality on these features. ``node_memory_mb`` is the statistics budget
-    per pass: a larger budget grows more nodes of many trees in one pass over the
-    data."""
-    data = train.withColumn(label, F.col(label).cast("double"))
-    kwargs = {}
-    if balanced:
-        w = class_weights(train, label)
-        weight = None
-        for c, v in w.items():
-            cond = F.col(label) == float(c)
-            weight = F.when(cond, F.lit(v)) if weight is None else weight.when(cond, F.lit(v))
-        data = data.withColumn("_weight", weight)
-        kwargs["weightCol"] = "_weight"
-    if train.sparkSession.sparkContext.getCheckpointDir():
-        # Deep trees: keep node ids cached and checkpoint them so lineage stays short.
-        kwargs.update(cacheNodeIds=True, checkpointInterval=10)
-    rf = RandomForestClassifier(
-        featuresCol=features,
-        labelCol=label,
-        numTrees=trees,
-        maxDepth=max_depth,
-        minInstancesPerNode=min_leaf,
-        featureSubsetStrategy="sqrt",
-        maxBins=max_bins,
-        seed=seed,
-        subsamplingRate=1.0,
-        bootstrap=True,
-        maxMemoryInMB=node_memory_mb,
-        **kwargs,
-    )
-    return rf.fit(data)
-
-
-def positive_probability(model, df: DataFrame, keep: Sequence[str], out: str = "churn_probability") -> DataFrame:
-    """Score with a fitted classifier: probability of class 1 for every row."""
-    scored = model.transform(df)
-    return scored.select(*keep, vector_to_array(F.col("probability"))[1].alias(out))
-
-
 @dataclass
 class StoredLogit:
     """A logistic model stored as ``term, coefficient`` rows."""

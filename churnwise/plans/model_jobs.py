@@ -2,7 +2,7 @@
 
 Training runs distributed over the whole table; only fitted statistics and models reach
 the driver. Logistic models are fitted to their exact penalised optimum by distributed
-Newton steps; forests are MLlib's. Presets:
+Newton steps; forests grow their trees in parallel. Presets:
 
 - campaign: complete rows, strict label, unscaled numbers and drop-first indicators,
   fitted on every row with the penalty ``||w||^2 / 2``;
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import logging
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from churnwise.operators import features as ft
 from churnwise.operators import models as md
 from churnwise.operators import ranking as rk
 from churnwise.operators import targeting as tg
+from churnwise.operators.churn_model import ChurnModel
+from churnwise.operators.forest import fit_forest
 from churnwise.operators.lineage import materialize
 from churnwise.operators.prepare import NUMERIC_FEATURES, clean_subscribers, resolve_aliases, standardize, string_columns
 from churnwise.plans import common
@@ -312,13 +315,16 @@ def _labelled_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(cust.filter(F.col("churn").isNotNull()))
 
 
+def _fit_logistic(train: DataFrame, scale: bool) -> ChurnModel:
+    text = text_features(train, exclude=(ID, "Churn", "TotalCharges", "side"))
+    plan = ft.fit_feature_plan(train, NUMERIC_FEATURES, text, impute=True, scale=scale)
+    return ChurnModel(plan, md.fit_logistic_newton(plan.transform(train, keep=("churn",)), label="churn", C=1.0))
+
+
 def _split_fit_logistic(labelled: DataFrame, test_size: float, scale: bool):
     split = materialize(ft.stratified_split(labelled, test_size=test_size, seed=42))
-    train = split.filter(F.col("side") == "train")
-    text = text_features(labelled, exclude=(ID, "Churn", "TotalCharges", "side"))
-    plan = ft.fit_feature_plan(train, NUMERIC_FEATURES, text, impute=True, scale=scale)
-    fit = md.fit_logistic_newton(plan.transform(train, keep=("churn",)), label="churn", C=1.0)
-    return split, plan, fit
+    model = _fit_logistic(split.filter(F.col("side") == "train"), scale)
+    return split, model.plan, model.fitted
 
 
 def _logit_scores(df: DataFrame, plan: ft.FeaturePlan, fit: md.LogitFit, keep) -> DataFrame:
@@ -382,21 +388,15 @@ def train_evaluate_score(spark: SparkSession, data_dir: str, output_dir: str | N
     return out
 
 
-# Deep trees grow with the rows they are fitted on, and every executor holds all of them.
-# So a forest learns from this many customers at most, picked by a hash of the id.
-FOREST_ROWS = 5_000
-
-
-def _forest_rows(labelled: DataFrame) -> DataFrame:
-    return labelled.orderBy(F.xxhash64(ID), ID).limit(FOREST_ROWS)
+def _fit_forest(train: DataFrame, trees: int) -> ChurnModel:
+    """The class-weighted forest, fitted on all rows of ``train``."""
+    plan = _forest_plan(train)
+    return ChurnModel(plan, fit_forest(plan.transform(train, keep=(ID, "churn")), trees=trees, min_leaf=5))
 
 
 def _rank_by_forest(labelled: DataFrame, trees: int, output_dir: str | None) -> DataFrame:
     """Fit the forest on labelled customers, score each of them once, rank and segment."""
-    plan = _forest_plan(labelled)
-    data = materialize(plan.transform(labelled, keep=(ID, "churn")))
-    model = md.fit_random_forest(_forest_rows(data), trees=trees, min_leaf=5)
-    scored = materialize(md.positive_probability(model, data, keep=(ID, "churn")))
+    scored = materialize(_fit_forest(labelled, trees).score(labelled, keep=(ID, "churn")))
     seg = rk.risk_segment(scored, top=0.2, other="Lower Risk")
     out = rk.risk_rank(seg).select(ID, F.col("churn").cast("int"), "churn_probability", "risk_rank", "risk_segment")
     if output_dir:
@@ -429,10 +429,9 @@ def model_comparison(
     split, plan, logit = _split_fit_logistic(labelled, 0.2, scale=True)
     train = split.filter(F.col("side") == "train")
     test = split.filter(F.col("side") == "test")
-    fplan = _forest_plan(train)
-    forest = md.fit_random_forest(_forest_rows(fplan.transform(train, keep=(ID, "churn"))), trees=trees, min_leaf=5)
+    forest = _fit_forest(train, trees)
     s1 = _logit_scores(test, plan, logit, keep=(ID, "churn"))
-    s2 = md.positive_probability(forest, fplan.transform(test, keep=(ID, "churn")), keep=(ID, "churn"))
+    s2 = forest.score(test, keep=(ID, "churn"))
     rows = materialize(s1.withColumn("model", F.lit("logistic_regression")).unionByName(
         s2.withColumn("model", F.lit("random_forest_balanced"))
     ))
@@ -442,9 +441,7 @@ def model_comparison(
         coefs = spark.createDataFrame(_fit_terms(plan, logit), "feature string, coefficient double")
         export_results(coefs.withColumn("abs_coefficient", F.abs("coefficient")),
                        os.path.join(output_dir, "logistic_coefficients"), order_by=[F.col("abs_coefficient").desc()])
-        imp = spark.createDataFrame(
-            list(zip(fplan.names(), map(float, forest.featureImportances.toArray()))), "feature string, importance double"
-        )
+        imp = _forest_importances(spark, forest)
         export_results(imp, os.path.join(output_dir, "forest_importances"), order_by=[F.col("importance").desc()])
         _rank_by_forest(labelled, trees, output_dir)
     return metrics
@@ -456,9 +453,7 @@ def holdout_roc_curve(spark: SparkSession, data_dir: str, trees: int = 400, outp
     labelled = _labelled_numeric(spark, data_dir)
     split, plan, logit = _split_fit_logistic(labelled, 0.2, scale=True)
     train, test = (split.filter(F.col("side") == side) for side in ("train", "test"))
-    forest_plan = _forest_plan(train)
-    forest = md.fit_random_forest(_forest_rows(forest_plan.transform(train, keep=(ID, "churn"))), trees=trees, min_leaf=5)
-    by_forest = md.positive_probability(forest, forest_plan.transform(test, keep=(ID, "churn")), keep=("churn",))
+    by_forest = _fit_forest(train, trees).score(test, keep=("churn",))
     scores = materialize(_logit_scores(test, plan, logit, keep=("churn",)).withColumn("model", F.lit("Logistic Regression")).unionByName(
         by_forest.withColumn("model", F.lit("Random Forest"))))
     sides = split.groupBy("side").agg(F.count("*").alias("customers"), F.avg("churn").alias("churn_rate"))
@@ -487,18 +482,55 @@ def logistic_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _forest_importances(spark: SparkSession, forest: ChurnModel) -> DataFrame:
+    rows = list(zip(forest.plan.names(), forest.fitted.importances().tolist()))
+    return spark.createDataFrame(rows, "feature string, importance double")
+
+
 def forest_drivers(spark: SparkSession, data_dir: str, trees: int = 400) -> DataFrame:
     """Impurity-based importances of the class-weighted forest, summing to one."""
     labelled = _labelled_numeric(spark, data_dir)
     split = ft.stratified_split(labelled, test_size=0.2, seed=42)
     train = materialize(split.filter(F.col("side") == "train"))
-    plan = _forest_plan(train)
-    forest = md.fit_random_forest(_forest_rows(plan.transform(train, keep=(ID, "churn"))), trees=trees, min_leaf=5)
-    imp = list(zip(plan.names(), map(float, forest.featureImportances.toArray())))
-    df = spark.createDataFrame(imp, "feature string, importance double")
+    df = _forest_importances(spark, _fit_forest(train, trees))
     return df.withColumn("rank", F.row_number().over(Window.orderBy(F.col("importance").desc(), F.col("feature"))))
 
 
+RELEASED = {"Logistic Regression": "logistic_probability", "Random Forest": "forest_probability"}
+
+
+def release_best_model(spark: SparkSession, data_dir: str, trees: int = 400, output_dir: str | None = None) -> DataFrame:
+    """Fit the logistic model and the class-weighted forest on 80% of the labelled customers,
+    choose by the area under the ROC curve on the other 20% (ties to the logistic model), refit
+    the winner on all labelled customers and store it. Every customer, labelled or not, is scored
+    from the stored model.
+
+    The model goes to ``output_dir``, with the metrics that decided, or to the shared state folder.
+    """
+    folder = output_dir or common.scratch_dir(spark, "released-model")
+    customers = materialize(numeric_customers(spark, data_dir).withColumn("churn", read_churn_label("Churn")))
+    labelled = customers.filter(F.col("churn").isNotNull())
+    split, plan, logit = _split_fit_logistic(labelled, 0.2, scale=True)
+    candidates = {"Logistic Regression": ChurnModel(plan, logit), "Random Forest": _fit_forest(split.filter("side = 'train'"), trees)}
+    scored = customers.select(ID, "churn").join(split.select(ID, (F.col("side") == "test").alias("held_out")), ID, "left")
+    for name, column in RELEASED.items():
+        scored = scored.join(candidates[name].score(customers, keep=(ID,), out=column), ID)
+    scored = materialize(scored)
+
+    metrics = ev.compare_models(scored.filter("held_out"), score_cols=list(RELEASED.values())).collect()
+    areas = {r.model: r.roc_auc or 0.0 for r in metrics}
+    best = max(RELEASED, key=lambda name: areas.get(RELEASED[name], 0.0))
+    export_results(spark.createDataFrame(metrics), os.path.join(folder, "held_out_metrics"), format="json")
+    if best == "Random Forest":
+        released = _fit_forest(labelled, trees)
+    else:
+        released = _fit_logistic(labelled, scale=True)
+    path = os.path.join(folder, f"model-{uuid.uuid4().hex}")
+    released.save(spark, path)
+    final = ChurnModel.load(spark, path).score(customers, keep=(ID,))
+    return scored.select(ID, "churn", "held_out", *RELEASED.values(), F.lit(best).alias("released_model")).join(final, ID)
+
+
 # Headers under which score files carry the churn probability.
 PROBABILITY_NAMES = (
     "churn_prob", "churn_probability", "pred_prob", "pred_probability", "y_prob", "p_churn", "prob_churn",

@@ -43,14 +43,14 @@ def customer_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_value_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """High or normal risk by the 80th percentile of score, and the relative segment by
     that cut and the mean 12-month value."""
-    df = common.scored_customers_with_loss(spark, data_dir)
+    df = materialize(common.scored_customers_with_loss(spark, data_dir))
     seg = rk.quadrants_relative(df, risk_quantile=0.8, risk_out="risk_segment")
     return seg.select("customerID", "churn_probability", "clv", "expected_loss", "risk_segment", "quadrant_segment")
 
 
 def quadrant_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total expected loss and customers per relative risk-value segment."""
-    df = common.scored_customers_with_loss(spark, data_dir)
+    df = materialize(common.scored_customers_with_loss(spark, data_dir))
     seg = rk.quadrants_relative(df, risk_quantile=0.8)
     return sg.quadrant_loss(seg)
 
@@ -82,10 +82,11 @@ def high_risk_customers(spark: SparkSession, data_dir: str, output_dir: str | No
 def _proxy_value_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     cust = common.clean_customers(spark, data_dir)
     scores = common.baseline_scores(spark, data_dir).select("customerID", "churn_probability")
-    joined = cust.join(scores, "customerID", "left")
-    return joined.withColumn(
+    joined = cust.select("customerID", "Churn", "MonthlyCharges", "tenure").join(scores, "customerID", "left")
+    # Read for the cut between low and high values, and again for the labels.
+    return materialize(joined.withColumn(
         "proxy_clv", nan_to_null("MonthlyCharges") * F.col("tenure").cast("double")
-    ).withColumn("risk_value_score", F.col("churn_probability") * F.col("proxy_clv"))
+    ).withColumn("risk_value_score", F.col("churn_probability") * F.col("proxy_clv")))
 
 
 def _fixed_quadrants(df: DataFrame) -> DataFrame:
@@ -152,7 +153,7 @@ def ranked_forest_predictions(spark: SparkSession, data_dir: str, output_dir: st
     """Customers ranked by their forest score with an 80th-percentile high-risk flag."""
     cust = common.clean_customers(spark, data_dir).select("customerID", "Churn")
     scores = common.baseline_scores(spark, data_dir, model=FOREST_MODEL).select("customerID", "churn_probability")
-    joined = cust.join(scores, "customerID", "inner")
+    joined = materialize(cust.join(scores, "customerID", "inner"))
     seg = rk.risk_segment(joined, top=0.2, other="Lower Risk")
     ranked = rk.risk_rank(seg).select("customerID", "Churn", "churn_probability", "risk_rank", "risk_segment")
     if output_dir:
@@ -170,7 +171,7 @@ def high_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each feature level's scored customers that are high risk."""
     cust = common.clean_customers(spark, data_dir)
     scores = common.baseline_scores(spark, data_dir).select("customerID", "churn_probability")
-    joined = cust.join(scores, "customerID", "inner")
+    joined = materialize(cust.select("customerID", *HIGH_RISK_FEATURES).join(scores, "customerID", "inner"))
     seg = rk.risk_segment(joined, top=0.2, out="_seg")
     flagged = seg.withColumn("high_risk", F.col("_seg") == "High Risk")
     return sg.high_risk_profile(flagged, HIGH_RISK_FEATURES)

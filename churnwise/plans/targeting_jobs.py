@@ -182,7 +182,7 @@ def budget_offer_plan(spark: SparkSession, data_dir: str, output_dir: str | None
 def quadrant_offer_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relative risk-value segment against profit-only offer choice."""
     offers = common.offers(spark, data_dir)
-    df = common.scored_customers_with_loss(spark, data_dir)
+    df = materialize(common.scored_customers_with_loss(spark, data_dir))
     seg = quadrants_relative(df, prob="churn_probability", value="clv", risk_quantile=0.8)
     choice = tg.best_offer_optional(seg, offers)
     return choice.groupBy(

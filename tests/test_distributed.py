@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from churnwise.operators import features as ft
 from churnwise.operators import models as md
 from churnwise.operators import ranking as rk
+from churnwise.operators.forest import fit_forest
 from churnwise.plans import model_jobs, score_jobs
 
 
@@ -98,13 +99,11 @@ def test_campaign_fit_scores_are_probabilities(spark, data_root):
 
 
 def test_small_forest_importances_sum_to_one(spark, data_root):
-    from churnwise.plans import common
-
     labelled = model_jobs._labelled_numeric(spark, os.path.join(data_root, "sf0.001"))
     plan = model_jobs._forest_plan(labelled)
-    forest = md.fit_random_forest(plan.transform(labelled, keep=("customerID", "churn")), trees=10, min_leaf=5)
-    assert sum(forest.featureImportances.toArray()) == pytest.approx(1.0)
-    assert len(plan.names()) == forest.numFeatures
+    forest = fit_forest(plan.transform(labelled, keep=("customerID", "churn")), trees=10, min_leaf=5)
+    assert sum(forest.importances()) == pytest.approx(1.0)
+    assert len(plan.names()) == len(forest.importances())
 
 
 def test_approximate_queries_meet_their_bounds(spark, data_root):
