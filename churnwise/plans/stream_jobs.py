@@ -47,9 +47,8 @@ def stream_run_counts(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def customer_score_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each scoring run merged in order into one row per customer with the latest score
-    of each model."""
+    of each model. With the same ``work_dir`` as before, only score files that are new since
+    then are read."""
     work = work_dir or common.scratch_dir(spark, "score-upsert")
     customers = common.subscribers(spark, data_dir).select("customerID")
-    scores = common.risk_scores(spark, data_dir)
-    table = up.merge_runs(spark, customers, scores, os.path.join(work, "table"))
-    return up.final_view(table)
+    return up.final_view(up.merge_files(spark, customers, st.read_score_stream(spark, _score_files(data_dir)), work))

@@ -1,11 +1,11 @@
 """Merge of scoring runs into a customer table, one row per customer.
 
 What is stored is each run's best score per customer and model, in versioned folders
-``version=<n>``. A merge reads only score rows that reached the score table since the last
-version, folds them into the stored bests and works the customer table out anew from
-these. Late rows of a run merged long ago and new customers thus end up as if everything
-had been merged at once, merging the same rows again changes nothing, and a stopped job
-resumes after the last version it finished.
+``version=<n>``. A merge reads only score files that it has not read before, folds their rows
+into the stored bests and works the customer table out anew from these. Late rows of a run
+merged long ago and new customers thus end up as if everything had been merged at once,
+merging the same rows again changes nothing, and a stopped job resumes after the last
+version it finished.
 """
 
 from __future__ import annotations
@@ -118,30 +118,50 @@ def merge_run(table: DataFrame, run_rows: DataFrame, run_id: int) -> DataFrame:
 BEST_FIELDS = ("score_id", "churn_probability", "scored_at")
 
 
+def _store(scores: DataFrame, table_dir: str, version: int | None = None) -> str:
+    """Fold score rows into the stored bests: writes and returns the folder of the next version,
+    or of ``version`` on top of the one before it."""
+    spark = scores.sparkSession
+    done = [v for v in _versions(spark, table_dir) if version is None or v < version]
+    keys = ["customerID", "model", "run_id"]
+    valid = scores.filter(is_valid_probability("churn_probability") & F.col("model").isin(*MODEL_COLUMNS))
+    bests = latest_per_key(valid, keys, fields=BEST_FIELDS)
+    if done:
+        held = spark.read.parquet(os.path.join(table_dir, f"version={done[-1]}"))
+        bests = latest_per_key(bests.unionByName(held), keys, fields=BEST_FIELDS)
+    path = os.path.join(table_dir, f"version={version or (done[-1] + 1 if done else 1)}")
+    bests.write.mode("overwrite").parquet(path)
+    return path
+
+
 def merge_runs(spark: SparkSession, customers: DataFrame, scores: DataFrame, table_dir: str) -> DataFrame:
-    """Merge the rows of ``scores`` that ``table_dir`` has not seen and return the table.
+    """Merge all rows of ``scores`` into the stored table and return it. Rows that were merged
+    before change nothing, so a late row may come with any others and at any time.
+
+    A version counts only once its ``_SUCCESS`` marker exists, so a write cut short is redone,
+    never half-read.
+    """
+    return merge_batch(empty_table(customers), spark.read.parquet(_store(scores, table_dir)))
 
-    Rows are taken by ``received_at``, from the latest time already merged on; rows of that
-    very time are merged again, which changes nothing. A version counts only once its
-    ``_SUCCESS`` marker exists, so a write cut short is redone, never half-read.
+
+def merge_files(spark: SparkSession, customers: DataFrame, files: DataFrame, work_dir: str) -> DataFrame:
+    """Merge the score files that have arrived since the last call and return the table.
+
+    ``files`` is a stream of score files. Its checkpoint under ``work_dir`` remembers each file, so
+    a file is merged once, whenever it arrives and however old its rows are. A merge that was
+    stopped halfway is repeated and replaces what it wrote.
     """
+    table_dir = os.path.join(work_dir, "table")
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        _store(batch, table_dir, version=batch_id + 1)
+
+    files.writeStream.foreachBatch(fold).option("checkpointLocation", os.path.join(work_dir, "checkpoint")).trigger(
+        availableNow=True).start().awaitTermination()
     done = _versions(spark, table_dir)
-    keys = ["customerID", "model", "run_id"]
-    bests = None
-    if done:
-        bests = spark.read.parquet(os.path.join(table_dir, f"version={done[-1]}"))
-        seen = bests.agg(F.max("received_at")).first()[0]
-        scores = scores.filter(F.col("received_at") >= seen) if seen is not None else scores
-    valid = scores.filter(is_valid_probability("churn_probability") & F.col("model").isin(*MODEL_COLUMNS))
-    new = latest_per_key(valid, keys, fields=BEST_FIELDS)
-    # The latest arrival is kept with every row, so that the next merge knows where to start.
-    latest = scores.agg(F.max("received_at")).first()[0]
-    if latest is not None:
-        merged = new if bests is None else latest_per_key(new.unionByName(bests.drop("received_at")), keys, fields=BEST_FIELDS)
-        path = os.path.join(table_dir, f"version={done[-1] + 1 if done else 1}")
-        merged.withColumn("received_at", F.lit(latest)).write.mode("overwrite").parquet(path)
-        bests = spark.read.parquet(path)
-    return merge_batch(empty_table(customers), new if bests is None else bests)
+    if not done:
+        return empty_table(customers)
+    return merge_batch(empty_table(customers), spark.read.parquet(os.path.join(table_dir, f"version={done[-1]}")))
 
 
 def final_view(table: DataFrame) -> DataFrame:

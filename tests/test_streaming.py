@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -105,6 +106,24 @@ def test_upsert_in_steps_equals_one_merge(spark, data_root):
     assert _sorted(stepwise) == _sorted(up.final_view(fresh)) == _sorted(again)
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2, 3), (3, 1, 0, 2)])
+def test_score_files_merge_alike_in_any_order(spark, data_root, order):
+    d = os.path.join(data_root, "sf0.001")
+    customers = subscribers(spark, d).select("customerID")
+    # By arrival, some rows without a time of arrival; the second order lands the newest file first.
+    scores = _arrival_buckets(spark, d, 4).withColumn("received_at", F.when(F.col("score_id") % 5 > 0, F.col("received_at")))
+    parts = [r._b for r in scores.select("_b").distinct().orderBy("_b").collect()]
+    folder, work = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    for i in order:
+        scores.filter(F.col("_b") == parts[i]).drop("_b").coalesce(1).write.mode("append").parquet(f"{folder}/scores")
+        # A new stream each time, as after a restart.
+        table = up.merge_files(spark, customers, st.read_score_stream(spark, f"{folder}/scores"), work)
+    fresh = up.merge_runs(spark, customers, scores.drop("_b"), tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert len(parts) == 4 and _sorted(up.final_view(table)) == _sorted(up.final_view(fresh))
+    again = up.merge_files(spark, customers, st.read_score_stream(spark, f"{folder}/scores"), work)
+    assert _sorted(up.final_view(again)) == _sorted(up.final_view(fresh))
+
+
 def test_batched_merge_equals_run_by_run(spark):
     from datetime import datetime
 
