@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.functions.text import is_number, is_valid_probability
@@ -107,15 +107,18 @@ class InvalidScoreError(ValueError):
     """Strict validation found missing or out-of-range probabilities."""
 
 
+def validity_counts(prob: str = PROB, value: str = VALUE) -> list[Column]:
+    """Aggregates that count rows, missing and out-of-range probabilities, and missing and
+    negative values: for a report, or to be observed while the rows are written."""
+    return [F.count(F.lit(1)).alias("rows"), *[F.count_if(c).alias(k) for k, c in score_validity_flags(prob, value).items()]]
+
+
 def validate_scores(df: DataFrame, prob: str = PROB, value: str = VALUE, strict: bool = True) -> DataFrame:
     """One row of counts: rows, missing and out-of-range probabilities, missing and
     negative values (a negative value is allowed). With ``strict``, raise when any
     probability is missing or outside [0, 1]."""
     require_columns(df, [prob, value])
-    counts = df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(c).alias(k) for k, c in score_validity_flags(prob, value).items()],
-    )
+    counts = df.agg(*validity_counts(prob, value))
     if strict:
         row = counts.first()
         bad = row["missing_probability"] + row["invalid_probability"]

@@ -7,12 +7,14 @@ whole customer's or run's rows to one task.
 
 from __future__ import annotations
 
+import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.text import is_number, is_valid_probability, nan_to_null
+from churnwise.operators.lineage import materialize
 from churnwise.operators.scores import (
     BASELINE_MODEL,
     PROBE_ID,
@@ -21,6 +23,7 @@ from churnwise.operators.scores import (
     latest_per_key,
     score_validity_flags,
     valid_score_rows,
+    validity_counts,
 )
 from churnwise.plans import common
 from churnwise.sources.sinks import export_results
@@ -34,9 +37,17 @@ def ingest_risk_scores(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Latest valid score per (customer, model) with the number of distinct valid rows.
 
     Invalid rows (probability missing or outside [0, 1], value missing) are
-    quarantined; a negative value is valid.
+    quarantined; a negative value is valid. With ``output_dir`` the rows are read once: the
+    log counts what arrived and what is wrong with it while they are.
     """
-    scores = distinct_score_rows(common.risk_scores(spark, data_dir))
+    scores = common.risk_scores(spark, data_dir)
+    if output_dir:
+        arrived, once = Observation(), Observation()
+        scores = distinct_score_rows(scores.observe(arrived, F.count(F.lit(1)).alias("rows_in")))
+        scores = materialize(scores.observe(once, *validity_counts()))
+        logging.getLogger(__name__).info("scores: %s", {**arrived.get, **once.get})
+    else:
+        scores = distinct_score_rows(scores)
     valid_cond = is_valid_probability("churn_probability") & is_number("CLV")
     valid = scores.filter(valid_cond)
     latest = valid.groupBy("customerID", "model").agg(

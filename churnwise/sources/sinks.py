@@ -26,8 +26,9 @@ def export_results(
     out = df.orderBy(*order_by) if order_by else df
     writer = out.write.mode(mode)
     if format == "csv":
-        # Spark's CSV writer trims cells by default; keep them exactly as they are.
-        writer.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
+        # Spark's CSV writer trims cells by default; keep them exactly as they are. Quotes in a
+        # cell are doubled, as spreadsheets and pandas do.
+        writer.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False).option(
             "ignoreTrailingWhiteSpace", False
         ).csv(path)
     elif format == "json":

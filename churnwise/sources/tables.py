@@ -143,6 +143,27 @@ def read_table(
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+BROKEN = "_broken_record"
+
+
+def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """All records of a headered CSV as text, empty cells as NULL, with ``_broken_record``: the
+    text of a record that has more or fewer cells than the header, else NULL.
+
+    Cells in double quotes may hold commas, line breaks and doubled quotes. Since a line break
+    does not always end a record, a file is read by one task; many files are read in parallel.
+    """
+    return _read_csv(spark, path, [BROKEN], columnNameOfCorruptRecord=BROKEN)
+
+
+def _read_csv(spark: SparkSession, path: str, more: Sequence[str] = (), **options: str | bool) -> DataFrame:
+    options = {"header": True, "multiLine": True, "escape": '"', **options}
+    names = spark.read.options(**options).csv(path).columns
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*names, *more]])
+    records = spark.read.options(**options, enforceSchema=False).schema(schema).csv(path)
+    return records.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in names], *more)
+
+
 def read_customers(
     spark: SparkSession,
     path: str,
@@ -150,14 +171,20 @@ def read_customers(
     required: Sequence[str] = (),
     null_values: Sequence[str] = (),
 ) -> DataFrame:
-    """Scan a headered CSV of customers or scores.
+    """The whole records of a headered CSV of customers or scores (see ``read_csv_records``).
 
     Columns are found by the names in the header, whatever their order. Without ``schema``
     all of them are returned as text; with it, its columns in its types, where a cell that
     does not fit its type is NULL. Every column of ``schema`` and ``required`` must be in the
     file. ``null_values`` lists tokens read as NULL, in addition to empty cells.
     """
-    text = spark.read.option("header", True).csv(path)
+    # With all columns parsed, a record with too many or too few cells is known whatever is read of it.
+    text = _read_csv(spark, path, mode="DROPMALFORMED", columnPruning=False)
+    return typed_records(text, path, schema, required, null_values)
+
+
+def typed_records(text: DataFrame, path: str, schema: T.StructType | None, required: Sequence[str] = (), null_values: Sequence[str] = ()) -> DataFrame:
+    """Text columns in the names and types of ``schema``; see ``read_customers``."""
     require_columns(text, [*required, *(schema.fieldNames() if schema else ())], what=path)
     cells = {c: F.when(~F.col(f"`{c}`").isin(*null_values), F.col(f"`{c}`")) if null_values else F.col(f"`{c}`") for c in text.columns}
     if schema is None:

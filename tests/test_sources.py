@@ -4,12 +4,13 @@ import json
 import os
 import tempfile
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from churnwise.plans import evaluation_jobs, exploration_jobs, ingest_jobs
+from churnwise.plans import evaluation_jobs, exploration_jobs, ingest_jobs, score_jobs
 from churnwise.sources import MissingColumnError, export_results, read_customers
-from churnwise.sources.tables import SUBSCRIBERS_SCHEMA
+from churnwise.sources.tables import BROKEN, SUBSCRIBERS_SCHEMA, read_csv_records
 
 
 def test_dirty_csv_round_trip(spark, data_root):
@@ -25,6 +26,31 @@ def test_dirty_csv_round_trip(spark, data_root):
     assert ids == sorted(ids)
 
 
+def test_csv_as_pandas_writes_it(spark, tmp_path):
+    # Made-up cells with everything that needs quotes.
+    cells = ['a,b', 'say "hi"', 'two\nlines', '"', '""', ' pad\t', 'back\\slash', 'x\\"y', "é\r\nz", None, "NaN", ",", '\n"\n,']
+    frame = pd.DataFrame({"customerID": [f"c{i}" for i in range(len(cells))], "note": cells, "tenure": range(len(cells)), "last": cells[::-1]})
+    frame.to_csv(tmp_path / "a.csv", index=False)
+    back = read_customers(spark, str(tmp_path / "a.csv")).collect()
+    assert [tuple(r) for r in back] == [(c, n, str(t), z) for c, n, t, z in frame.itertuples(index=False)]
+    # What the library writes reads back alike, also with pandas.
+    written = spark.createDataFrame([tuple(r) for r in back], "customerID string, note string, tenure string, last string")
+    export_results(written.coalesce(1), str(tmp_path / "b"))
+    assert read_customers(spark, str(tmp_path / "b")).collect() == back
+    (part,) = (tmp_path / "b").glob("*.csv")
+    assert pd.read_csv(part, keep_default_na=False)["note"].tolist() == [c or "" for c in cells]
+
+
+def test_broken_records_are_kept_apart(spark, tmp_path):
+    lines = ["customerID,note,tenure", 'a,"x, ""y""\nz",1', 'b,"short\none"', "c,ok,3", "d,long,4,5", "a,again,2", "e,,"]
+    (tmp_path / "in.csv").write_text("\n".join(lines) + "\n")
+    records = read_csv_records(spark, str(tmp_path / "in.csv")).collect()
+    assert [tuple(r)[:3] for r in records if r[BROKEN] is None] == [("a", 'x, "y"\nz', "1"), ("c", "ok", "3"), ("a", "again", "2"), ("e", None, None)]
+    assert [r[BROKEN] for r in records if r[BROKEN] is not None] == ['b,"short\none"', "d,long,4,5"]
+    customers = read_customers(spark, str(tmp_path / "in.csv"))
+    assert len(customers.collect()) == customers.count() == customers.select("tenure").distinct().count() == 4
+
+
 def test_missing_required_column(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     spark.createDataFrame([("a", "Yes")], "id string, Churn string").write.option("header", True).csv(
@@ -73,6 +99,19 @@ def test_ingest_report_counts(spark, data_root):
     assert rep.total_charges_blank > 0 and rep.total_charges_unparsable > 0
     assert 0 < len(rep.label_samples) <= 10
     assert rep.rows_out == clean.count() and rep.quarantined > 0
+    raw = pd.read_parquet(os.path.join(data_root, "odd", "subscribers.parquet"))
+    assert rep.rows_in == len(raw) and rep.rows_out + rep.quarantined == raw["customerID"].nunique()
+    assert spark.read.parquet(os.path.join(out, "subscribers_quarantine")).count() == rep.quarantined
+
+
+def test_score_counts_are_observed_while_rows_are_written(spark, data_root, caplog):
+    folder, out = os.path.join(data_root, "odd"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with caplog.at_level("INFO"):
+        latest = score_jobs.ingest_risk_scores(spark, folder, output_dir=out)
+    raw = pd.read_parquet(os.path.join(folder, "risk_scores.parquet"))
+    once = raw.drop_duplicates("score_id")
+    assert f"'rows_in': {len(raw)}, 'rows': {len(once)}, 'missing_probability': {once['churn_probability'].isna().sum()}," in caplog.text
+    assert sorted(latest.collect()) == sorted(score_jobs.ingest_risk_scores(spark, folder).collect())
 
 
 def test_curve_and_heatmap_reports(spark, data_root):
