@@ -2,8 +2,8 @@
 
 Every document is tokenised once. Its hashed token vector is projected to a few
 dimensions, and the place of that point on a Hilbert curve orders the documents, so that
-alike documents are neighbours. The curve is cut into as many ranges as the session has
-shuffle partitions, at keys taken from a bounded sample; the cuts steer only the balance.
+alike documents are neighbours. The curve is cut into ranges of about a hundred megabytes, at
+keys taken from a sample with some documents for each range; the cuts steer only the balance.
 Each range is one stream of tokens, cut into full sequences. What remains at its end is
 cut into shorter sequences whose lengths are powers of two, so no padding is needed.
 """
@@ -24,8 +24,10 @@ from churnwise.llm.texts import tables
 
 # Split pattern of the byte-level BPE vocabulary, as its publisher gives it.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"  # the vocabulary's one special token, with the first id after the ranks
 DIMENSIONS, BITS = 3, 10
 SAMPLE_PER_RANGE = 40
+RANGE_BYTES = 1 << 27
 
 
 @lru_cache(maxsize=2)
@@ -33,7 +35,12 @@ def tokenizer(ranks_path: str) -> tiktoken.Encoding:
     """The byte-level BPE tokenizer of a file of base64 tokens and their ranks."""
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(ranks_path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(ranks_path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+
+
+def token_ids(encoder: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Ids of a text. Where it spells out the special token, it has that token's id."""
+    return encoder.encode_to_numpy(text, allowed_special="all")
 
 
 @lru_cache(maxsize=2)
@@ -72,7 +79,7 @@ def _tokenise(ranks_path: str, end_id: int, cuts: np.ndarray):
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 rows = batch.slice(start, 1000)
-                ids = [encoder.encode_to_numpy(t, disallowed_special=()) for t in rows["text"].to_pylist()]
+                ids = [token_ids(encoder, t) for t in rows["text"].to_pylist()]
                 centre = np.array([directions[i].mean(0) if len(i) else np.zeros(DIMENSIONS) for i in ids])
                 place = hilbert_index(((np.tanh(4 * centre) + 1) / 2 * ((1 << BITS) - 1)).astype(np.int64), BITS)
                 key = place << 32 | rows["salt"].to_numpy()
@@ -150,7 +157,8 @@ def pack(docs: DataFrame, ranks_path: str, length: int = 2048, end_id: int = 1)
     texts = docs.select(
         F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"),
         F.xxhash64("doc_id").bitwiseAND(0xFFFFFFFF).alias("salt"))
-    parts, rows = tables(docs.sparkSession), docs.count()
+    rows, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    parts = max(tables(docs.sparkSession), (size or 0) // RANGE_BYTES)
     schema = "key long, part int, doc_id long, ids binary"
     share = min(1.0, parts * SAMPLE_PER_RANGE / max(rows, 1))
     sample = texts.sample(share, 11).mapInArrow(_tokenise(ranks_path, end_id, np.zeros(0, np.int64)), schema)

@@ -2,8 +2,12 @@
 
 Keys of all documents are dealt to parts by value, so equal keys meet, and answers are
 dealt back by document. Both travel as packed arrays, a few rows for each task, which
-costs far less than a row for each key. The number of parts grows with the documents, so
-what a task holds does not.
+costs far less than a row for each key. The number of parts grows with the documents and
+their bytes, so what a task holds does not.
+
+A key that very many documents have would still fill its part. So keys that meet in a task
+are settled there and only one of them is sent on, and a key that is frequent in a task is
+sent once by it.
 """
 
 from __future__ import annotations
@@ -12,10 +16,13 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_PART = 4096
+BYTES_PER_PART = 1 << 24
+FREQUENT = 4  # times a key comes in one chunk of texts
 CHUNK_BYTES = 1 << 21
 
 # A random odd number for each byte value, and the base of the rolling hashes.
@@ -26,8 +33,9 @@ _BASE = 0x9E3779B97F4A7C15
 def keyed_documents(docs: DataFrame) -> tuple[DataFrame, int]:
     """``doc_id, row, part, text``: ``row`` is a hash of doc_id and text, ``text`` is in
     bytes, and ``part`` deals documents to parts. Also the number of parts."""
-    parts = max(1, -(-docs.count() // ROWS_PER_PART))
     text = F.coalesce("text", F.lit(""))
+    rows, size = docs.agg(F.count("*"), F.sum(F.octet_length(text))).first()
+    parts = 1 + max(rows // ROWS_PER_PART, (size or 0) // BYTES_PER_PART)
     row = F.xxhash64(F.col("doc_id").cast("long"), text)
     rows = docs.select(F.col("doc_id").cast("long"), row.alias("row"), F.pmod(row, F.lit(parts)).cast("int").alias("part"),
                        text.cast("binary").alias("text"))
@@ -89,6 +97,40 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts - 1, "right")
 
 
+class Frequent:
+    """Keys that one task has found to be shared, frequent ones, which it has sent on once."""
+
+    def __init__(self) -> None:
+        self.keys = np.zeros(0, np.uint64)
+
+    def have(self, keys: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return np.zeros(len(keys), bool)
+        return self.keys[np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)] == keys
+
+    def add(self, keys: np.ndarray) -> None:
+        if len(keys):
+            self.keys = np.union1d(self.keys, keys)
+
+
+def groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Order that brings equal keys together, the first place of each group, and its size."""
+    order = np.argsort(keys, kind="stable")
+    heads = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1])) if len(keys) else order
+    return order, heads, np.diff(np.append(heads, len(keys)))
+
+
+def marked(sent: pa.Table, settled: pa.Table) -> pa.Table:
+    """Both tables with ``known``: whether a row needs no answer any more."""
+    return pa.concat_tables([t.append_column("known", pa.array([k] * t.num_rows, pa.bool_())) for t, k in ((sent, False), (settled, True))])
+
+
+def by_known(table: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """The settled rows, without their mark, and the others."""
+    known, fresh = (table.filter(pa.compute.equal(table["known"], k)) for k in (True, False))
+    return known.drop_columns(["known"]), fresh
+
+
 def deal(parts: np.ndarray, columns: dict[str, np.ndarray]) -> pa.Table:
     """One row for each part, with its items of every column packed in order."""
     order = np.argsort(parts, kind="stable")

@@ -10,24 +10,24 @@ they are found again through anchors:
    their words. Neighbouring equal passages together are the maximal repeats.
 3. Every word of such a passage goes, wherever it stands.
 
-Equal probes of one task are sent on once, so a passage that a third of all documents
-share does not pile up in one place.
+Equal probes and equal passages of one task are settled there, and one of them is sent on,
+so a passage that a third of all documents share does not pile up in one place.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
 from pyspark.sql import DataFrame
 
 from churnwise.llm.recurring import (
-    among, beside_documents, by_part, chunks, deal, each, home, keyed_documents, mix_bits, rolling, unpack, word_hashes,
+    FREQUENT, Frequent, among, beside_documents, by_known, by_part, chunks, deal, each, groups, home, keyed_documents, marked, mix_bits,
+    rolling, unpack, word_hashes,
 )
 
 PROBES = "part int, rows binary, keys binary, known boolean"
 HITS = "part int, rows binary, keys binary"
-PASSAGES = "part int, rows binary, keys binary, places binary"
+PASSAGES = "part int, rows binary, keys binary, places binary, known boolean"
 FOUND = "part int, rows binary, places binary"
 
 
@@ -54,39 +54,42 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     def keys_of(hashes: np.ndarray) -> np.ndarray:
         return mix_bits(rolling(hashes, block))
 
-    def probe(words: list[bytes], others: dict) -> pa.Table:
-        hashes, owner = word_hashes(words)
-        if len(owner) < window:
-            return deal(np.zeros(0, int), {"rows": owner, "keys": owner}).append_column("known", pa.array([], pa.bool_()))
-        enough = np.bincount(owner, minlength=len(words))[owner] >= window
-        at = np.flatnonzero(_whole(owner, block) & enough[: len(owner) - block + 1])
-        keys, rows = keys_of(hashes)[at], others["row"][owner[at]]
-        reference = _starts(owner)[at] % block == 0
-        # Keys that come twice here are settled here; one of them goes on for the others.
-        order = np.argsort(keys)
-        ordered = keys[order]
-        new = np.diff(ordered, prepend=ordered[:1] + np.uint64(1)) != 0 if len(ordered) else np.zeros(0, bool)
-        group = np.cumsum(new) - 1
-        size = np.bincount(group)[group]
-        indexed = np.bincount(group, reference[order]).astype(bool)[group]
-        send = np.sort(order[new])
-        any_reference = np.zeros(len(keys), bool)
-        any_reference[order] = indexed
-        packed = (keys >> np.uint64(32)).astype(np.uint32) & ~np.uint32(1) | any_reference
-        sent = deal((keys[send] % np.uint64(parts)).astype(np.int64), {"rows": rows[send], "keys": packed[send]})
-        twice = np.sort(order[(size > 1) & indexed])
-        settled = deal(home(rows[twice], parts), {"rows": rows[twice], "keys": packed[twice]})
-        return pa.concat_tables([t.append_column("known", pa.array([k] * t.num_rows, pa.bool_())) for t, k in ((sent, False), (settled, True))])
+    def probing():
+        frequent = Frequent()
+
+        def probe(words: list[bytes], others: dict) -> pa.Table:
+            hashes, owner = word_hashes(words)
+            if len(owner) < window:
+                return marked(*[deal(np.zeros(0, int), {"rows": owner, "keys": owner})] * 2)
+            enough = np.bincount(owner, minlength=len(words))[owner] >= window
+            at = np.flatnonzero(_whole(owner, block) & enough[: len(owner) - block + 1])
+            keys, rows = keys_of(hashes)[at], others["row"][owner[at]]
+            old = frequent.have(keys)
+            # Keys that come twice here are settled here; one of them goes on for the others.
+            order, heads, sizes = groups(keys)
+            indexed = np.logical_or.reduceat((_starts(owner)[at] % block == 0)[order], heads) if len(keys) else heads
+            any_reference = np.zeros(len(keys), bool)
+            any_reference[order] = np.repeat(indexed, sizes)
+            packed = (keys >> np.uint64(32)).astype(np.uint32) & ~np.uint32(1) | any_reference
+            send = np.sort(order[heads])
+            send = send[~old[send]]
+            here = old.copy()
+            here[order] |= np.repeat((sizes > 1) & indexed, sizes)
+            frequent.add(keys[order[heads[(sizes >= FREQUENT) & indexed]]])
+            return marked(deal((keys[send] % np.uint64(parts)).astype(np.int64), {"rows": rows[send], "keys": packed[send]}),
+                          deal(home(rows[here], parts), {"rows": rows[here], "keys": packed[here]}))
+
+        return probe
 
     def match(table: pa.Table) -> pa.Table:
-        known, fresh = (table.filter(pa.compute.equal(table["known"], k)) for k in (True, False))
+        known, fresh = by_known(table)
         rows, keys = unpack(fresh, "rows", np.int64), unpack(fresh, "keys", np.uint32)
         order = np.argsort(keys)
         value = keys[order] >> np.uint32(1)
         group = np.cumsum(np.diff(value, prepend=value[:1]) != 0)
         hit = (np.bincount(group)[group] > 1) & np.bincount(group, keys[order] & np.uint32(1)).astype(bool)[group] if len(keys) else np.zeros(0, bool)
         hits = np.sort(order[hit])
-        return pa.concat_tables([deal(home(rows[hits], parts), {"rows": rows[hits], "keys": keys[hits]}), known.drop_columns(["known"])])
+        return pa.concat_tables([deal(home(rows[hits], parts), {"rows": rows[hits], "keys": keys[hits]}), known])
 
     def passages(table: pa.Table, hits: pa.Table) -> pa.Table:
         hit_rows, hit_keys, out = unpack(hits, "rows", np.int64), unpack(hits, "keys", np.uint32) >> np.uint32(1), []
@@ -100,17 +103,19 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
             # A passage holds the block at ``at`` if it starts up to window - block words earlier.
             edge = np.bincount(np.maximum(at - (window - block), 0), minlength=len(owner) + 1) - np.bincount(at + 1, minlength=len(owner) + 1)
             start = np.flatnonzero((np.cumsum(edge)[: len(owner) - window + 1] > 0) & _whole(owner, window))
-            keys = mix_bits(rolling(hashes, window)[start])
-            out.append(deal((keys % np.uint64(parts)).astype(np.int64), {
-                "rows": others["row"][owner[start]], "keys": keys, "places": _starts(owner)[start].astype(np.uint32)}))
-        return pa.concat_tables(out) if out else deal(np.zeros(0, int), dict.fromkeys(("rows", "keys", "places"), np.zeros(0)))
+            out.append((others["row"][owner[start]], mix_bits(rolling(hashes, window)[start]), _starts(owner)[start].astype(np.uint32)))
+        rows, keys, places = map(np.concatenate, zip(*out)) if out else (np.zeros(0, t) for t in (np.int64, np.uint64, np.uint32))
+        order, heads, sizes = groups(keys)
+        send, here = np.sort(order[heads]), np.sort(order[np.repeat(sizes > 1, sizes)])
+        return marked(*[deal(where, {"rows": rows[at], "keys": keys[at], "places": places[at]}) for where, at in (
+            ((keys[send] % np.uint64(parts)).astype(np.int64), send), (home(rows[here], parts), here))])
 
     def repeats(table: pa.Table) -> pa.Table:
-        rows, keys, places = unpack(table, "rows", np.int64), unpack(table, "keys", np.uint64), unpack(table, "places", np.uint32)
-        order = np.argsort(keys)
-        same = keys[order][1:] == keys[order][:-1]
-        twice = np.sort(order[np.append(same, False) | np.append(False, same)]) if len(keys) else order
-        return deal(home(rows[twice], parts), {"rows": rows[twice], "places": places[twice]})
+        known, fresh = by_known(table)
+        rows, keys, places = unpack(fresh, "rows", np.int64), unpack(fresh, "keys", np.uint64), unpack(fresh, "places", np.uint32)
+        order, _, sizes = groups(keys)
+        twice = np.sort(order[np.repeat(sizes > 1, sizes)])
+        return pa.concat_tables([deal(home(rows[twice], parts), {"rows": rows[twice], "places": places[twice]}), known.drop_columns(["keys"])])
 
     def cut(table: pa.Table, found: pa.Table) -> pa.Table:
         rows, places = unpack(found, "rows", np.int64), unpack(found, "places", np.uint32)
@@ -134,7 +139,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
         return pa.table({"doc_id": table["doc_id"], "n_words": pa.array(totals, pa.int64()), "n_removed": pa.array(removed, pa.int64()),
                          "kept": pa.array(kept, pa.binary())})
 
-    probes = texts.select("row", "text").mapInArrow(lambda batches: each(batches, probe), PROBES)
+    probes = texts.select("row", "text").mapInArrow(lambda batches: each(batches, probing()), PROBES)
     hits = by_part(probes, match, HITS)
     found = by_part(beside_documents(texts, hits, passages, PASSAGES), repeats, FOUND)
     cleaned = beside_documents(texts, found, cut, "doc_id long, n_words long, n_removed long, kept binary")

@@ -5,8 +5,8 @@ To sort in many tasks, text is dealt by content, so that equal passages meet:
 
 1. Each passage is named by the least hash among its short substrings. Equal passages
    have equal names, and about 16 neighbouring passages share one.
-2. Names that only one document has are dropped. Only text around shared names moves on,
-   a stretch of neighbouring passages at a time. Within a task, a stretch that a smaller
+2. Names that only one document has are dropped. A name that documents of one task share is
+   settled there and sent on once. Only text around shared names moves on, a stretch of neighbouring passages at a time. Within a task, a stretch that a smaller
    doc_id also has is settled at once and not sent.
 3. Each part sorts the suffixes of its stretches in two stages. Those smaller than their
    successor are sorted directly; the rest follow from them in one scan over the buckets
@@ -17,16 +17,17 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
 from pyspark.sql import DataFrame
 
 from churnwise.llm.recurring import (
-    among, beside_documents, by_part, byte_values, chunks, deal, each, home, keyed_documents, mix_bits, rolling, unpack,
+    FREQUENT, Frequent, among, beside_documents, by_known, by_part, byte_values, chunks, deal, each, groups, home, keyed_documents, marked,
+    mix_bits, rolling, unpack,
 )
 
 SHORT = 20
 SORT_PARTS = 4  # parts of the sorting step for each part of the documents
-NAMES = "part int, rows binary, keys binary"
+NAMES = "part int, rows binary, keys binary, known boolean"
+SHARED = "part int, rows binary, keys binary"
 STRETCHES = "part int, rows binary, docs binary, places binary, sizes binary, bytes binary, known boolean"
 FOUND = "part int, rows binary, places binary, sizes binary"
 
@@ -113,20 +114,35 @@ def remove_earlier_passages(docs: DataFrame, depth: int = 50) -> DataFrame:
         last = np.flatnonzero(valid & np.append(new[1:] | ~valid[1:], True))
         return raw, owner, np.column_stack([starts, last + 1]), mix_bits(least[starts])
 
-    def name_all(texts: list[bytes], others: dict) -> pa.Table:
-        _, owner, runs, keys = names(texts)
-        rows = others["row"][owner[runs[:, 0]]] if len(runs) else np.zeros(0, np.int64)
-        return deal((keys % np.uint64(parts)).astype(np.int64), {"rows": rows, "keys": (keys >> np.uint64(32)).astype(np.uint32)})
+    def naming():
+        frequent = Frequent()
+
+        def name_all(texts: list[bytes], others: dict) -> pa.Table:
+            _, owner, runs, keys = names(texts)
+            rows, short = others["row"][owner[runs[:, 0]]] if len(runs) else np.zeros(0, np.int64), (keys >> np.uint64(32)).astype(np.uint32)
+            here = frequent.have(keys)
+            order, heads, sizes = groups(keys)
+            send = np.sort(order[heads])
+            send = send[~here[send]]
+            if len(keys):
+                shared = np.minimum.reduceat(rows[order], heads) != np.maximum.reduceat(rows[order], heads)
+                here[order] |= np.repeat(shared, sizes)
+                frequent.add(keys[order[heads[shared & (sizes >= FREQUENT)]]])
+            return marked(deal((keys[send] % np.uint64(parts)).astype(np.int64), {"rows": rows[send], "keys": short[send]}),
+                          deal(home(rows[here], parts), {"rows": rows[here], "keys": short[here]}))
+
+        return name_all
 
     def share(table: pa.Table) -> pa.Table:
-        rows, keys = unpack(table, "rows", np.int64), unpack(table, "keys", np.uint32)
+        known, fresh = by_known(table)
+        rows, keys = unpack(fresh, "rows", np.int64), unpack(fresh, "keys", np.uint32)
         if not len(keys):
-            return deal(keys, {"rows": rows, "keys": keys})
+            return known
         order = np.argsort(keys)
         heads = np.flatnonzero(np.diff(keys[order].astype(np.int64), prepend=-1))
         low, high = (f.reduceat(rows[order], heads) for f in (np.minimum, np.maximum))
         shared = np.sort(order[np.repeat(low != high, np.diff(np.append(heads, len(keys))))])
-        return deal(home(rows[shared], parts), {"rows": rows[shared], "keys": keys[shared]})
+        return pa.concat_tables([deal(home(rows[shared], parts), {"rows": rows[shared], "keys": keys[shared]}), known])
 
     def stretches(table: pa.Table, hits: pa.Table) -> pa.Table:
         hit_rows, hit_keys, seen, out = unpack(hits, "rows", np.int64), unpack(hits, "keys", np.uint32), {}, []
@@ -160,7 +176,7 @@ def remove_earlier_passages(docs: DataFrame, depth: int = 50) -> DataFrame:
         return empty.append_column("known", pa.array([], pa.bool_()))
 
     def earlier(table: pa.Table) -> pa.Table:
-        known, fresh = (table.filter(pa.compute.equal(table["known"], k)) for k in (True, False))
+        known, fresh = by_known(table)
         out = [known.select(["part", "rows", "places", "sizes"])]
         rows, doc = unpack(fresh, "rows", np.int64), unpack(fresh, "docs", np.int64)
         places, sizes = (unpack(fresh, c, np.uint32).astype(np.int64) for c in ("places", "sizes"))
@@ -197,6 +213,6 @@ def remove_earlier_passages(docs: DataFrame, depth: int = 50) -> DataFrame:
         counts = {"n_bytes": [len(t) for t in table["text"].to_pylist()], "n_removed": removed, "n_spans": spans}
         return pa.table({"doc_id": table["doc_id"], **{c: pa.array(v, pa.int64()) for c, v in counts.items()}, "kept": pa.array(kept, pa.binary())})
 
-    named = texts.filter("doc_id is not null").select("row", "text").mapInArrow(lambda batches: each(batches, name_all), NAMES)
-    sent = beside_documents(texts, by_part(named, share, NAMES), stretches, STRETCHES)
+    named = texts.filter("doc_id is not null").select("row", "text").mapInArrow(lambda batches: each(batches, naming()), NAMES)
+    sent = beside_documents(texts, by_part(named, share, SHARED), stretches, STRETCHES)
     return beside_documents(texts, by_part(sent, earlier, FOUND), cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
