@@ -70,6 +70,23 @@ def distance(a: Sequence[str], b: Sequence[str]) -> Column:
     return sum((F.bit_count(F.col(x).bitwiseXOR(F.col(y))) for x, y in zip(a, b)), F.lit(0))
 
 
+def compare_texts(rows: DataFrame, keys: Sequence[str], texts: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+    """Fingerprints of several texts of each row, and how alike the first is to the others.
+
+    ``keys`` name a row and ``texts`` its text columns; ``carry`` are numbers to keep. Returns
+    both and, for each text, ``<text>_print`` in hexadecimal digits; for each but the first also
+    ``near_<text>``: the share of bits, from 0 to 1, that its fingerprint has in common with the
+    first one's. A missing text counts as an empty one. Where ``rows`` are already dealt by one
+    of the keys, nothing is shuffled.
+    """
+    each = rows.select(*keys, *carry, F.posexplode(F.array(*texts)).alias("version", "text"))
+    prints = simhash(each, [*keys, "version"], carry=carry)
+    bits = [F.max(F.when(F.col("version") == i, F.col(half))).alias(f"{half}{i}") for i in range(len(texts)) for half in ("high", "low")]
+    joined = prints.groupBy(*keys).agg(*[F.max(c).alias(c) for c in carry], *bits)
+    alike = [(1 - distance(("high0", "low0"), (f"high{i}", f"low{i}")) / F.lit(2.0 * HALF_BITS)).alias(f"near_{t}") for i, t in enumerate(texts) if i]
+    return joined.select(*keys, *carry, *[written(f"high{i}", f"low{i}").alias(f"{t}_print") for i, t in enumerate(texts)], *alike)
+
+
 def _cut(radius: int) -> tuple[int, list[tuple[int, int]]]:
     """How many bits two blocks may differ in to meet, and the first and last bit of each block.
 

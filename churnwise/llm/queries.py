@@ -48,7 +48,9 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to crawl each page, by its URL."""
-    return url_filter.filter_urls(read(spark, data_dir, "pages"), read(spark, data_dir, "labels"))
+    pages = read(spark, data_dir, "pages")
+    known = url_filter.label_pages(pages, read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+    return url_filter.filter_urls(pages, known)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
