@@ -64,7 +64,8 @@ def label_pages(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFra
     document. ``labels`` has ``doc_id`` and ``quality``: 0 is bad, 1 good. A text with both
     labels counts as good."""
     known = labels.filter(F.col("quality").isin(0, 1)).select(F.col("doc_id").alias("labelled"), "quality")
-    texts = docs.join(known, F.col("doc_id") == F.col("labelled")).groupBy(_same_text(F.col("text")).alias("hash")).agg(F.max("quality").alias("quality"))
+    hashed = docs.select("doc_id", _same_text(F.col("text")).alias("hash"))  # before the join, which would move the texts
+    texts = hashed.join(known, F.col("doc_id") == F.col("labelled")).groupBy("hash").agg(F.max("quality").alias("quality"))
     return pages.select("page_id", _same_text(article_text(F.col("html"))).alias("hash")).join(texts, "hash").select("page_id", "quality")
 
 
