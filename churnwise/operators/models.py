@@ -214,6 +214,13 @@ class StoredLogit:
             z = z + F.coalesce(expr, F.lit(0.0))
         return z
 
+    def level_weight(self, column: str, value: Column) -> Column:
+        """What a level of ``column`` adds to ``z``: 0 for a missing or unlisted one."""
+        weight = F.lit(0.0)
+        for level, w in self.levels.get(column, {}).items():
+            weight = F.when(value == F.lit(level), F.lit(w)).otherwise(weight)
+        return weight
+
     def probability(self, overrides: dict[str, Column] | None = None) -> Column:
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-self.logit(overrides)))
 

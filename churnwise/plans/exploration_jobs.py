@@ -8,13 +8,15 @@ out of the rates.
 from __future__ import annotations
 
 import os
+from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.functions.bins import MONTHLY_CHARGE, TENURE_COARSE, TENURE_FINE, bin_label, bin_ordinal
 from churnwise.functions.text import nan_to_null, read_churn_label, strict_churn_label, trim_ws
 from churnwise.operators import segments as sg
+from churnwise.operators.lineage import materialize
 from churnwise.operators.prepare import (
     canonical_contract,
     clean_subscribers,
@@ -239,3 +241,36 @@ def customer_bins(spark: SparkSession, data_dir: str) -> DataFrame:
         bin_label("MonthlyCharges", MONTHLY_CHARGE).alias("charge_band"),
         bin_ordinal("MonthlyCharges", MONTHLY_CHARGE).alias("charge_band_ord"),
     )
+
+
+SEARCHED_TEXT = ("Contract", "InternetService", "OnlineSecurity", "PaperlessBilling", "PaymentMethod", "TechSupport")
+
+
+def churn_segment_search(spark: SparkSession, data_dir: str, depth: int = 3) -> DataFrame:
+    """Churn rate of every combination of up to ``depth`` customer traits, and how far it lies
+    above the highest rate among the segments with one trait less.
+
+    Customers are first counted by all traits together. What is then spread over the combinations
+    has a row for each different set of traits, however many customers there are.
+    """
+    customers = common.labelled_customers(spark, data_dir)
+    levels = {c: F.lower(c) for c in SEARCHED_TEXT} | {
+        "SeniorCitizen": F.col("SeniorCitizen").cast("string"), "tenure": bin_label("tenure", TENURE_COARSE),
+        "MonthlyCharges": bin_label("MonthlyCharges", MONTHLY_CHARGE)}
+    traits = sorted(levels)
+    kinds = customers.select(*[levels[c].alias(c) for c in traits], "churn").groupBy(*traits).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("churn").alias("churners"))
+    segments = [F.struct(F.array(*map(F.lit, chosen)).cast("array<string>").alias("traits"), F.array(*chosen).cast("array<string>").alias("levels"))
+                for size in range(depth + 1) for chosen in combinations(traits, size)]
+    counted = kinds.select(F.inline(F.array(*segments)), "customers", "churners").filter(~F.exists("levels", lambda level: level.isNull()))
+    rated = materialize(counted.groupBy("traits", "levels").agg(F.sum("customers").alias("customers"), F.sum("churners").alias("churners")))
+    rated = rated.withColumn("churn_rate", F.col("churners") / F.col("customers"))
+
+    def without(column: str, place: Column) -> Column:
+        return F.filter(column, lambda _, i: i != place)
+
+    places = F.transform("traits", lambda _, i: F.struct(without("traits", i).alias("traits"), without("levels", i).alias("levels")))
+    broader = rated.select(F.col("traits").alias("own_traits"), F.col("levels").alias("own_levels"), F.inline(places))
+    highest = broader.join(rated, ["traits", "levels"]).groupBy("own_traits", "own_levels").agg(F.max("churn_rate").alias("highest"))
+    found = rated.join(highest.toDF("traits", "levels", "highest"), ["traits", "levels"])
+    return found.select("traits", "levels", "customers", "churners", "churn_rate", (F.col("churn_rate") - F.col("highest")).alias("excess_rate"))

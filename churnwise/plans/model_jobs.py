@@ -16,6 +16,7 @@ from __future__ import annotations
 import logging
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -135,6 +136,32 @@ def campaign_fit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _campaign_scores(rows, plan, fit, keep=(ID, F.col("churn").cast("int").alias("churn")))
 
 
+def cross_fitted_scores(spark: SparkSession, data_dir: str, folds: int = 5, output_dir: str | None = None) -> DataFrame:
+    """Every complete customer scored by a campaign model fitted without them: customers are
+    dealt to ``folds`` by class, and each fold is scored by the model of the others. The area
+    under the ROC curve and the average precision of these scores are logged, or written."""
+    rows = campaign_rows(spark, data_dir).withColumn("_h", F.xxhash64(F.lit(42), ID))
+    ranked = rk.global_rank(rows, [("churn", False), ("_h", False), (ID, False)], out="_r").drop("_h")
+    # Neighbours in the ranking go to different folds; the classes stand one after the other.
+    rows = materialize(ranked.withColumn("fold", (F.col("_r") % folds + 1).cast("int")).drop("_r"))
+    text = text_features(rows)
+    plan = ft.fit_feature_plan(rows, NUMERIC_FEATURES, text, impute=False, drop_first=True)
+    data, scored = materialize(plan.transform(rows, keep=("churn", "fold"))), []
+    for fold in range(1, folds + 1):
+        own, others = F.col("fold") == fold, data.filter(F.col("fold") != fold)
+        if others.isEmpty():
+            continue
+        fit = md.fit_logistic_newton(others, label="churn", C=1.0)
+        scored.append(_campaign_scores(rows.filter(own), plan, fit, keep=(ID, "fold", F.col("churn").cast("int").alias("churn"))))
+    out = materialize(reduce(DataFrame.unionByName, scored))
+    metrics = ev.ranking_metrics(out.withColumn("model", F.lit(CAMPAIGN_MODEL)))
+    if output_dir:
+        export_results(metrics, os.path.join(output_dir, "cross_fitted_metrics"), format="json")
+    else:
+        logging.getLogger(__name__).info("cross-fitted: %s", metrics.toJSON().collect())
+    return out
+
+
 def retention_strategy_campaign(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flagship: fit the campaign model on complete customers, score them, value them at
     12 months of charge, price the offers and total profit over 100 target rates."""
@@ -291,6 +318,44 @@ def scenario_summary(spark: SparkSession, data_dir: str, output_dir: str | None
     return out
 
 
+# What can be changed for a customer: column, the level it applies to (None: any other), new level.
+CHANGES = {
+    "Switch_to_Two_Year_Contract": ("Contract", None, "Two year"),
+    "Add_Online_Security": ("OnlineSecurity", "No", "Yes"),
+    "Add_Tech_Support": ("TechSupport", "No", "Yes"),
+    "Add_Online_Backup": ("OnlineBackup", "No", "Yes"),
+    "Switch_from_Electronic_Check_to_Credit_Card": ("PaymentMethod", "Electronic check", "Credit card (automatic)"),
+}
+
+
+def fewest_changes_to_low_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each customer with a churn probability of one half or more, the fewest changes that
+    bring it below, by the stored model; NULL where all of them are not enough.
+
+    Each change moves the model's sum by an amount of its own, so the strongest ones are taken
+    first, and the smallest sufficient set is also the one with the lowest probability.
+    """
+    model = _stored(spark, data_dir)
+    moves = []
+    for i, (column, old, new) in enumerate(CHANGES.values()):
+        applies = F.col(column) == old if old else F.col(column) != new
+        gain = model.level_weight(column, F.lit(new)) - model.level_weight(column, F.col(column))
+        moves.append(F.struct(F.when(applies, gain).otherwise(0.0).alias("gain"), F.lit(i).alias("place")))
+    risky = _scorable(spark, data_dir, model).select(ID, model.logit().alias("z"), model.probability().alias("baseline_probability"), F.array_sort(
+        F.filter(F.array(*moves), lambda m: m["gain"] < 0)).alias("moves")).filter("baseline_probability >= 0.5")
+    start = F.struct(F.col("z").alias("z"), F.array().cast("array<int>").alias("taken"))
+
+    def chance(z: Column) -> Column:
+        return 1 / (1 + F.exp(-z))
+
+    reached = F.aggregate("moves", start, lambda s, m: F.when(chance(s["z"]) < 0.5, s).otherwise(
+        F.struct((s["z"] + m["gain"]).alias("z"), F.array_append(s["taken"], m["place"]).alias("taken"))))
+    after = risky.withColumn("r", reached).withColumn("p", chance(F.col("r.z")))
+    names = F.array(*map(F.lit, CHANGES))
+    return after.select(ID, "baseline_probability", F.when(F.col("p") < 0.5, F.transform(F.array_sort("r.taken"), lambda i: F.get(names, i))).alias("changes"),
+                        F.when(F.col("p") < 0.5, F.col("p")).alias("predicted_churn_probability"))
+
+
 def stored_model_offer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score customers without any missing cell with the stored campaign model, value them
     at 12 months of charge and choose the profit-only offer for each."""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.text import nan_to_null
@@ -175,3 +175,31 @@ def high_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     seg = rk.risk_segment(joined, top=0.2, out="_seg")
     flagged = seg.withColumn("high_risk", F.col("_seg") == "High Risk")
     return sg.high_risk_profile(flagged, HIGH_RISK_FEATURES)
+
+
+def survival_customer_values(spark: SparkSession, data_dir: str, months: int = 12, output_dir: str | None = None) -> DataFrame:
+    """Value of each staying customer over the months they can be expected to stay.
+
+    Each contract term has a retention curve: the share of customers still there after each
+    tenure, from those who left and those who were at risk of it. A customer's expected months
+    follow from the curve beyond their own tenure, and are worked out once for each tenure.
+    """
+    customers = materialize(common.labelled_customers(spark, data_dir).filter(F.col("tenure").isNotNull()).select(
+        "customerID", F.lower("Contract").alias("contract"), "tenure", nan_to_null("MonthlyCharges").alias("charge"), "churn"))
+    counts = customers.groupBy("contract", "tenure").agg(F.count(F.lit(1)).alias("customers"), F.sum("churn").alias("left"))
+    term = Window.partitionBy("contract").orderBy("tenure")
+    at_risk = counts.withColumn("at_risk", F.sum("customers").over(term.rowsBetween(Window.currentRow, Window.unboundedFollowing)))
+    curve = materialize(at_risk.withColumn("survival", F.product(1 - F.col("left") / F.col("at_risk")).over(term)))
+    if output_dir:
+        export_results(curve, os.path.join(output_dir, "retention_curves"), order_by=["contract", "tenure"])
+    # One row for each tenure in months, so a contract's curve is short.
+    whole = curve.groupBy(F.col("contract").alias("term")).agg(F.array_sort(F.collect_list(F.struct("tenure", "survival"))).alias("steps"))
+
+    def after(month: Column) -> Column:
+        return F.element_at(F.filter("steps", lambda s: s["tenure"] <= F.col("tenure") + month), -1)["survival"]
+
+    ahead = F.aggregate(F.sequence(F.lit(1), F.lit(months)), F.lit(0.0), lambda total, month: total + after(month))
+    expected = curve.join(whole, F.col("contract").eqNullSafe(F.col("term"))).filter("survival > 0").select(
+        "term", F.col("tenure").alias("term_tenure"), "survival", (ahead / F.col("survival")).alias("expected_months"))
+    staying = customers.filter("churn = 0").join(expected, F.col("contract").eqNullSafe(F.col("term")) & (F.col("tenure") == F.col("term_tenure")))
+    return staying.select("customerID", "contract", "tenure", "survival", "expected_months", (F.col("charge") * F.col("expected_months")).alias("expected_value"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from churnwise.functions.text import is_number, is_valid_probability, nan_to_null
 from churnwise.operators.lineage import materialize
+from churnwise.operators.ranking import running_totals, with_neighbours
 from churnwise.operators.scores import (
     BASELINE_MODEL,
     PROBE_ID,
@@ -268,3 +269,19 @@ def score_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.col("score_rows"), F.lit(0)).cast("long").alias("score_rows"),
         "last_scored_at",
     )
+
+
+def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which score was in force for a customer and model, from when to when, and since when it
+    could be known. Equal scores in a row share a period; of scores computed at the same time the
+    one with the largest id counts. The monitoring line's many scores are spread over tasks."""
+    valid = valid_score_rows(distinct_score_rows(common.risk_scores(spark, data_dir)))
+    keys, score = ["customerID", "model"], F.struct("score_id", "churn_probability", "received_at")
+    rows = valid.groupBy(*keys, "scored_at").agg(F.max(score).alias("s")).select(*keys, "scored_at", "s.churn_probability", "s.received_at")
+    near = with_neighbours(rows, [("scored_at", False)], keys, "churn_probability", "scored_at")
+    starts = (F.col("churn_probability_before").isNull() | (F.col("churn_probability_before") != F.col("churn_probability"))).cast("long")
+    periods = running_totals(near.withColumn("start", starts), [("scored_at", False)], ["start"], by=keys)
+    out = periods.groupBy(*keys, "cum_start").agg(
+        F.min("scored_at").alias("valid_from"), F.max_by("scored_at_after", "scored_at").alias("valid_to"),
+        F.first("churn_probability").alias("churn_probability"), F.count(F.lit(1)).alias("scores"), F.min("received_at").alias("known_from"))
+    return out.drop("cum_start")

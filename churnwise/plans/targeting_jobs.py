@@ -7,6 +7,7 @@ charge, valued at 12 months of charge (``clv``) with expected loss ``L = p x clv
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -136,16 +137,13 @@ def strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         F.try_divide(F.col("churners_targeted").cast("double"), churners.cast("double")).alias("churner_share"), "expected_profit", "observed_profit")
 
 
-def budget_offer_plan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Who gets which offer, or none, so that expected profit is highest within a budget.
+def _budget_steps(spark: SparkSession, data_dir: str, offers: Sequence[tg.Offer]) -> tuple[DataFrame, DataFrame, float]:
+    """Each customer's sensible options, the steps between them with running totals in the order
+    in which a budget takes them, and what it costs to take all steps.
 
-    The budget is half of what it would cost to give everyone the most profitable offer.
     Moving a customer from one sensible option to the next dearer one brings less profit a
-    dollar each time, so the steps of all customers are taken in the order of profit a
-    dollar until the money is spent. The plan falls short of the best possible one by less
-    than a single step's profit.
+    dollar each time, so taking all customers' steps by profit a dollar respects their order.
     """
-    offers = common.offers(spark, data_dir)
     scored = common.scored_customers_with_loss(spark, data_dir).select("customerID", "expected_loss")
     priced = [F.struct(F.lit(float(o.cost)).alias("cost"), (F.col("expected_loss") * o.success_rate - o.cost).alias("profit"), F.lit(i).alias("offer"))
               for i, o in enumerate(offers)]
@@ -161,11 +159,27 @@ def budget_offer_plan(spark: SparkSession, data_dir: str, output_dir: str | None
     hull = F.filter("better", lambda o: ~F.exists("better", lambda a: (a["cost"] < o["cost"]) & F.exists(
         "better", lambda b: (b["cost"] > o["cost"]) & (gain(a, b) >= gain(a, o)))))
     plans = materialize(scored.withColumn("options", options).withColumn("better", better).withColumn("hull", hull).drop("options", "better"))
-    budget = (plans.agg(F.sum(F.element_at("hull", -1)["cost"])).first()[0] or 0.0) / 2
+    full = plans.agg(F.sum(F.element_at("hull", -1)["cost"])).first()[0] or 0.0
     pair = F.posexplode(F.zip_with(F.slice("hull", F.lit(1), F.size("hull") - 1), F.slice("hull", F.lit(2), F.size("hull") - 1), lambda a, b: F.struct(
         (b["cost"] - a["cost"]).alias("spent"), gain(a, b).alias("rate")))).alias("step", "s")
     steps = plans.filter(F.size("hull") > 1).select("customerID", pair).select("customerID", "step", "s.spent", "s.rate")
-    taken = running_totals(steps, [("rate", True), ("customerID", False), ("step", False)], ["spent"]).filter(F.col("cum_spent") <= budget)
+    steps = steps.withColumns({"gained": F.col("spent") * F.col("rate"), "first": (F.col("step") == 0).cast("long")})
+    return plans, running_totals(steps, [("rate", True), ("customerID", False), ("step", False)], ["spent", "gained", "first"]), full
+
+
+def budget_offer_plan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Who gets which offer, or none, so that expected profit is highest within a budget.
+
+    The budget is half of what it would cost to give everyone the most profitable offer.
+    Moving a customer from one sensible option to the next dearer one brings less profit a
+    dollar each time, so the steps of all customers are taken in the order of profit a
+    dollar until the money is spent. The plan falls short of the best possible one by less
+    than a single step's profit.
+    """
+    offers = common.offers(spark, data_dir)
+    plans, steps, full = _budget_steps(spark, data_dir, offers)
+    budget = full / 2
+    taken = steps.filter(F.col("cum_spent") <= budget)
     reached = taken.groupBy("customerID").agg(F.max("step").alias("step"))
     option = F.get("hull", F.coalesce(F.col("step") + 1, F.lit(0)))
     names = F.array(*[F.lit(o.name) for o in offers])
@@ -179,6 +193,23 @@ def budget_offer_plan(spark: SparkSession, data_dir: str, output_dir: str | None
     return plan
 
 
+def offer_plan_by_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total expected profit of the best offer plan for budgets of 10 to 100 percent of what all
+    profitable offers cost, and what each further dollar of budget brought."""
+    _, steps, full = _budget_steps(spark, data_dir, common.offers(spark, data_dir))
+    shares = spark.range(10, 101, 10).select(F.col("id").cast("int").alias("budget_pct"), (F.lit(full) * F.col("id") / 100).alias("budget"))
+    # A step counts for each budget that reaches it: ten rows a task go into the shuffle.
+    reached = F.explode(F.filter(F.sequence(F.lit(10), F.lit(100), F.lit(10)), lambda pct: F.col("cum_spent") <= F.lit(full) * pct / 100))
+    best = steps.select(reached.alias("budget_pct"), "cum_spent", "cum_gained", "cum_first").groupBy("budget_pct").agg(
+        F.max(F.struct("cum_spent", "cum_first", "cum_gained")).alias("t"))
+    plans = shares.join(best, "budget_pct", "left").select(
+        "budget_pct", "budget", F.coalesce("t.cum_spent", F.lit(0.0)).alias("total_cost"),
+        F.coalesce("t.cum_first", F.lit(0)).cast("long").alias("customers_with_offer"), F.coalesce("t.cum_gained", F.lit(0.0)).alias("total_expected_profit"))
+    before = Window.orderBy("budget_pct")  # ten rows
+    more = [F.col(c) - F.coalesce(F.lag(c).over(before), F.lit(0.0)) for c in ("total_expected_profit", "budget")]
+    return plans.withColumn("profit_per_extra_dollar", F.try_divide(*more))
+
+
 def quadrant_offer_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relative risk-value segment against profit-only offer choice."""
     offers = common.offers(spark, data_dir)
