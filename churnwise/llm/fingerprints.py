@@ -148,8 +148,10 @@ def fingerprints_within(queries: DataFrame, prints: DataFrame, radius: int = RAD
 def similar_documents(docs: DataFrame, every: int = 100, radius: int = RADIUS) -> DataFrame:
     """For each document whose id is divisible by ``every``, the classes of documents with
     a fingerprint within ``radius`` bits: ``doc_id, distance, first_doc_id, documents``,
-    where a class are the documents of one fingerprint. Its own class is among them."""
-    prints = simhash(docs.select(F.col("doc_id").cast("long"), "text"), ["doc_id"]).transform(materialize)
+    where a class are the documents of one fingerprint. Its own class is among them. Different
+    texts that share a doc_id have a fingerprint each; repeated rows count once."""
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("row"), "text").dropDuplicates(["doc_id", "row"])
+    prints = simhash(texts, ["doc_id", "row"]).transform(materialize)
     queries = prints.filter(F.col("doc_id") % every == 0)
     classes = prints.groupBy(F.col("high").alias("near_high"), F.col("low").alias("near_low")).agg(
         F.min("doc_id").alias("first_doc_id"), F.count("*").alias("documents"))

@@ -183,4 +183,4 @@ def repeat_by_mix(docs: DataFrame, **options) -> DataFrame:
     copies = mix(docs, **options).groupBy(F.col("doc_id").alias("key")).agg(F.max("copies").cast("int").alias("copies"))
     joined = docs.alias("d").join(copies.alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.key")))
     times = F.array_repeat(F.lit(1), F.col("c.copies"))
-    return joined.select(*[F.col(f"d.`{c}`") for c in docs.columns], F.explode(times).alias("copy")).toDF(*docs.columns, "copy_").drop("copy_")
+    return joined.select(F.struct(*[F.col(f"d.`{c}`") for c in docs.columns]).alias("row"), F.explode(times)).select("row.*")

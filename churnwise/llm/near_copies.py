@@ -194,10 +194,10 @@ def drop_near_copies(docs: DataFrame, shingle: int = 3, radius: int = 2) -> Data
     """``docs`` with one document of each group of near copies: the one with the smallest
     doc_id, once. Different texts may share a doc_id: each group keeps a text of its own.
     Rows without a doc_id cannot be told apart and all stay."""
-    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
-    prints = fingerprints(hashed, shingle, ["_text_hash"]).transform(materialize)
-    row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "_text_hash"))
+    hashed = docs.select(F.struct("*").alias("row"), "doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    prints = fingerprints(hashed, shingle, ["text_hash"]).transform(materialize)
+    row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash"))
     kept = _rooted(prints, F.min(row), radius).groupBy("root").agg(F.min("first").alias("first")).filter("first is not null")
-    kept = kept.select(F.col("first.doc_id").alias("kept_id"), F.col("first._text_hash").alias("kept_hash"))
-    one = hashed.join(kept, (F.col("doc_id") == F.col("kept_id")) & (F.col("_text_hash") == F.col("kept_hash")), "left_semi")
-    return one.dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash").unionByName(docs.filter(F.col("doc_id").isNull()))
+    kept = kept.select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_hash").alias("kept_hash"))
+    one = hashed.drop("text").join(kept, (F.col("doc_id") == F.col("kept_id")) & (F.col("text_hash") == F.col("kept_hash")), "left_semi")
+    return one.dropDuplicates(["doc_id", "text_hash"]).select("row.*").unionByName(docs.filter(F.col("doc_id").isNull()))
