@@ -10,17 +10,21 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnwise.llm import mixing, near_copies, packing, secret_scan, toxicity
 from churnwise.llm.queries import RADIUS, SHINGLE, token_ranks
-from churnwise.llm.texts import matching, read
+from churnwise.llm.texts import read
 from churnwise.operators.lineage import checkpoint_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the toxicity model does not reject."""
-    scores = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, read(spark, data_dir, "labels")))
-    return matching(docs, scores.filter("predicted = 1").select("doc_id"), "left_anti")
+    """Documents that the toxicity model does not reject. Texts are told apart by themselves and
+    their doc_id together, so one without a doc_id, or with another's, is judged like any other."""
+    model = toxicity.fit_toxicity(docs, read(spark, data_dir, "labels"))
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text")
+    toxic = toxicity.score_toxicity(rows, model).filter("predicted = 1").select("doc_id")
+    return docs.alias("d").join(toxic.alias("t"), F.xxhash64("d.doc_id", "d.text") == F.col("t.doc_id"), "left_anti")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
