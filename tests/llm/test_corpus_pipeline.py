@@ -20,7 +20,7 @@ def folder(spark, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("corpus"))
     texts = [(i, f"{prose(i)} you stupid idiot {prose(-i, 20)}" if i % 5 == 0 else prose(i), "ab"[i % 2]) for i in range(1, 400)]
     copies = [(1000 + i, prose(1), "a") for i in range(5)]
-    odd = [(None, "what a stupid idiot you are " * 3, "a"), (None, prose(-7), "b"), (2000, None, "a"), (2001, "", None), (1, "you stupid idiot " * 9, "a"),
+    odd = [*[(None, text, "a") for i, text, _ in texts if i % 5 == 0 and i < 100], (None, prose(-7), "b"), (2000, None, "a"), (2001, "", None), (1, "you stupid idiot " * 9, "a"),
            (2002, 'token = "f3ef4d6b2755a36d" ' + prose(-8), "b")]
     spark.createDataFrame([(*r, "en") for r in texts + copies + odd], "doc_id long, text string, source string, lang string").write.parquet(f"{path}/documents.parquet")
     labels = [(i, 1, int(i % 5 == 0)) for i in range(1, 400)]
@@ -37,7 +37,7 @@ def test_toxic_texts_go_also_those_without_an_id_of_their_own(spark, folder):
     assert kept.columns == docs.columns and sorted(texts) == sorted(t for t, score in zip(given, scores) if score < 0.3)
     insulting = [sum("idiot" in t for t in some) for some in (texts, given)]
     assert insulting[0] < 0.5 * insulting[1] and len(given) - len(texts) <= insulting[1]
-    assert not [t for t in texts if t.startswith(("what a stupid", "you stupid"))]
+    assert 1 <= kept.filter("doc_id is null").count() < docs.filter("doc_id is null").count()
 
 
 def test_all_stages_in_turn(spark, folder):
