@@ -17,6 +17,7 @@ import logging
 import os
 import uuid
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ from churnwise.operators.churn_model import ChurnModel
 from churnwise.operators.forest import fit_forest
 from churnwise.operators.lineage import materialize
 from churnwise.operators.prepare import NUMERIC_FEATURES, clean_subscribers, resolve_aliases, standardize, string_columns
+from churnwise.operators.wide_model import fit_wide_logistic
 from churnwise.plans import common
 from churnwise.sources.sinks import export_results
 from churnwise.sources.tables import MissingColumnError, columns_by_header, read_customers
@@ -430,6 +432,26 @@ def holdout_class_report(spark: SparkSession, data_dir: str, output_dir: str | N
     return rated.withColumn("f1", F.coalesce(F.try_divide(2 * F.col("precision") * F.col("recall"), both), F.lit(0.0)))
 
 
+COMBINED = ("tenure", "Contract", "PaymentMethod", "InternetService")
+
+
+def combined_level_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn probability of the quarter of the labelled customers held out from training, by
+    a logistic model that also weighs every combination of month of tenure, contract, payment
+    method and internet service. It finds risks that lie in a combination alone, such as new
+    fibre customers who pay by check."""
+    labelled = _labelled_numeric(spark, data_dir)
+    text = text_features(labelled)
+    groups = [group for size in range(2, len(COMBINED) + 1) for group in combinations(COMBINED, size)]
+    # A combination with a missing part is missing itself.
+    crossed = {"_".join(group): F.to_json(F.array(*[F.col(c).cast("string") for c in group])) for group in groups}
+    whole = {name: F.when(reduce(Column.__and__, [F.col(c).isNotNull() for c in group]), crossed[name])
+             for name, group in zip(crossed, groups)}
+    split = materialize(ft.stratified_split(labelled, test_size=0.25).withColumns(whole))
+    model = fit_wide_logistic(split.filter("side = 'train'"), NUMERIC_FEATURES, [*text, *whole], C=0.1)
+    return model.score(split.filter("side = 'test'"), [ID, "churn"])
+
+
 def train_evaluate_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train on a stratified 75%, evaluate on the rest, score everyone, flag the riskiest 20%.
 
