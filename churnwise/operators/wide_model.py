@@ -7,17 +7,20 @@ exact solver in ``models`` takes fewer passes.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.operators.features import FeaturePlan, fit_feature_plan
+from churnwise.operators.lineage import materialize
 from churnwise.operators.models import fit_logistic
 
 
@@ -32,9 +35,28 @@ class WideLogit:
 
     def score(self, rows: DataFrame, keep: Sequence[str], out: str = "churn_probability") -> DataFrame:
         """The columns ``keep`` and the probability of label 1 for every row."""
-        features = self.levels.transform(_prepared(rows, self.numbers, self.text)).select(*keep, "_features")
-        scored = self.fitted.setPredictionCol("").setRawPredictionCol("").setProbabilityCol("_probability").transform(features)
-        return scored.select(*keep, F.get(vector_to_array("_probability"), F.lit(1)).alias(out))
+        weights, intercept = self.fitted.coefficients.toArray(), self.fitted.intercept
+        labels = [[name[1:] for name in names] for names in self.levels.stages[0].labelsArray] if self.text else []
+        count = len(self.numbers.numeric)
+        starts = np.cumsum([count, *map(len, labels)])
+        # Missing and unknown levels take the last place, which adds nothing.
+        parts = [(pa.array(names, pa.string()), np.append(weights[start:start + len(names)], 0.0)) for names, start in zip(labels, starts)]
+
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                z = np.full(batch.num_rows, intercept)
+                for i in range(count):
+                    z += weights[i] * batch[f"_number_{i}"].to_numpy(zero_copy_only=False)
+                for i, (names, own) in enumerate(parts):
+                    place = pc.index_in(batch[f"_text_{i}"], value_set=names).fill_null(len(names))
+                    z += own[place.to_numpy(zero_copy_only=False)]
+                yield pa.record_batch([*[batch[c] for c in keep], pa.array(1 / (1 + np.exp(-z)))], [*keep, out])
+
+        rows = self.numbers.prepared(rows).select(
+            *keep, *[F.col(c).cast("double").alias(f"_number_{i}") for i, c in enumerate(self.numbers.numeric)],
+            *[F.col(c).alias(f"_text_{i}") for i, c in enumerate(self.text)])
+        types = [f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in keep]
+        return rows.mapInArrow(run, ", ".join([*types, f"`{out}` double"]))
 
 
 def _prepared(rows: DataFrame, numbers: FeaturePlan, text: Sequence[str]) -> DataFrame:
@@ -62,5 +84,7 @@ def fit_wide_logistic(
     stages.append(VectorAssembler(inputCols=[*numeric, *flags], outputCol="_features"))
     prepared = _prepared(train, numbers, text)
     levels = Pipeline(stages=stages).fit(prepared)
-    fitted = fit_logistic(levels.transform(prepared).select(label, "_features"), label, "_features", C=C, tol=tol)
+    # The solver takes hundreds of passes, and each would carry the preparation along.
+    rows = materialize(levels.transform(prepared).select(label, "_features"))
+    fitted = fit_logistic(rows, label, "_features", C=C, tol=tol)
     return WideLogit(numbers, tuple(text), levels, fitted)

@@ -32,7 +32,8 @@ def test_a_hundred_thousand_levels_fit_and_odd_rows_are_scored(spark):
     assert model.fitted.numFeatures == 100_001
     odd = spark.createDataFrame([(1, "level 20000", 3.0), (2, "level 90000", 3.0), (3, None, None), (4, "new", 3.0)], "id int, t string, n double")
     found = {r.id: r.churn_probability for r in model.score(odd, ["id"]).collect()}
-    assert found[1] > found[3] == pytest.approx(found[4]) > found[2]
+    assert found[1] > found[3] > found[2]
+    assert found[4] == pytest.approx(found[3])
 
 
 def test_combined_levels_score_every_held_out_customer(spark, data_root):
