@@ -13,11 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.operators.lineage import materialize
+from churnwise.operators.packed_rows import feature_array, matrix, pack, unpack
 
 BINS = 64
 MAX_LEAVES = 1024
@@ -31,12 +31,10 @@ def _mixed(h: np.ndarray) -> np.ndarray:
 
 def _binned(features: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
     """For each feature of each row, how many of its edges the value exceeds."""
-    return np.stack([np.searchsorted(e, x, "left") for e, x in zip(edges, features.T)], axis=1).astype(np.uint8)
-
-
-def _rows(column: pa.Array) -> np.ndarray:
-    """Arrays of one length as a matrix."""
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+    out = np.empty(features.shape, np.uint8)
+    for i, e in enumerate(edges):
+        out[:, i] = features[:, i] > e[0] if len(e) == 1 else np.searchsorted(e, features[:, i], "left")
+    return out
 
 
 def grow_tree(x: np.ndarray, y: np.ndarray, weights: tuple[float, float], min_leaf: int, draw: np.random.Generator) -> dict[str, np.ndarray]:
@@ -120,11 +118,11 @@ class Forest:
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                scores = forest.probability(_rows(batch[features])) if batch.num_rows else np.zeros(0)
+                scores = forest.probability(matrix(batch[features])) if batch.num_rows else np.zeros(0)
                 yield pa.record_batch([*[batch[c] for c in keep], pa.array(scores)], [*keep, out])
 
         types = [f"`{c}` {data.schema[c].dataType.simpleString()}" for c in keep]
-        return data.select(*keep, vector_to_array(features).alias(features)).mapInArrow(run, ", ".join([*types, f"`{out}` double"]))
+        return data.select(*keep, feature_array(data, features).alias(features)).mapInArrow(run, ", ".join([*types, f"`{out}` double"]))
 
     def save(self, spark: SparkSession, path: str) -> None:
         rows = [(i, *[t[c].tolist() for c in ("feature", "bin", "left", "probability", "importance")]) for i, t in enumerate(self.trees)]
@@ -150,33 +148,34 @@ def fit_forest(train: DataFrame, label: str = "churn", features: str = "features
     about ``tree_rows`` rows, or more where there are over ``trees * tree_rows`` rows in all.
     A leaf has at least ``min_leaf`` rows.
     """
-    data = materialize(train.select(F.xxhash64(F.lit(seed), id).alias("hash"), F.col(label).cast("int").alias("label"),
-                                    vector_to_array(features).alias("x")))
-    counts = dict(data.groupBy("label").count().collect())
+    rows = train.select(F.xxhash64(F.lit(seed), id).alias("hash"), F.col(label).cast("int").alias("label"), feature_array(train, features).alias("x"))
+    counts = dict(rows.groupBy("label").count().collect())
     total = sum(counts.values())
     if not total:
         raise ValueError("no training rows")
     weights = tuple(total / (2 * counts[c]) if c in counts else 1.0 for c in (0, 1))
-    width = data.select(F.size("x")).first()[0]
+    data = materialize(pack(rows))
+    width = data.select("width").first()[0]
     cuts = [i / BINS for i in range(1, BINS)]
-    columns = data.select(*[F.col("x")[i].alias(f"x{i}") for i in range(width)])
-    edges = [np.unique(q) for q in columns.approxQuantile(columns.columns, cuts, 0.25 / BINS)]
+    # A feature that is only 0 or 1 has one edge; the others are cut at their quantiles.
+    edges = [np.zeros(1)] * width
+    wide = sorted(r[0] for r in data.select(F.explode("wide")).distinct().collect())
+    columns = rows.select(*[F.col("x")[i].alias(f"x{i}") for i in wide])
+    for i, q in zip(wide, columns.approxQuantile(columns.columns, cuts, 0.25 / BINS) if wide else []):
+        edges[i] = np.unique(q)
     copies = max(1.0, trees * tree_rows / total)
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            h = batch["hash"].to_numpy().view(np.uint64)
+        for x, order, h, labels in unpack(batches, hash=np.uint64, label=np.int32):
             times = int(copies) + (_mixed(h) % np.uint64(1 << 20) < (copies % 1) * (1 << 20))
             row = np.repeat(np.arange(len(h)), times)
             turn = np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times)
             tree = (_mixed(_mixed(h[row]) + turn.astype(np.uint64)) % np.uint64(trees)).astype(np.int32)
-            data = np.column_stack([batch["label"].to_numpy().astype(np.uint8), _binned(_rows(batch["x"]), edges)])
-            order = np.argsort(tree, kind="stable")
-            heads = np.flatnonzero(np.diff(tree[order], prepend=-1))
-            packed = [data[rows].tobytes() for rows in np.split(row[order], heads[1:])]
-            yield pa.record_batch([pa.array(tree[order][heads]), pa.array(packed, pa.binary())], ["tree", "rows"])
+            data = np.column_stack([labels.astype(np.uint8), _binned(x[:, np.argsort(order)], edges)])
+            by_tree = np.argsort(tree, kind="stable")
+            heads = np.flatnonzero(np.diff(tree[by_tree], prepend=-1))
+            packed = [data[rows].tobytes() for rows in np.split(row[by_tree], heads[1:])]
+            yield pa.record_batch([pa.array(tree[by_tree][heads]), pa.array(packed, pa.binary())], ["tree", "rows"])
 
     def grow(table: pa.Table) -> pa.Table:
         number = table["tree"][0].as_py()
