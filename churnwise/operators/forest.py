@@ -149,20 +149,33 @@ def fit_forest(train: DataFrame, label: str = "churn", features: str = "features
     A leaf has at least ``min_leaf`` rows.
     """
     rows = train.select(F.xxhash64(F.lit(seed), id).alias("hash"), F.col(label).cast("int").alias("label"), feature_array(train, features).alias("x"))
-    counts = dict(rows.groupBy("label").count().collect())
-    total = sum(counts.values())
-    if not total:
-        raise ValueError("no training rows")
-    weights = tuple(total / (2 * counts[c]) if c in counts else 1.0 for c in (0, 1))
+    # Making the features costs more than reading them, so all that follows reads the packed rows.
     data = materialize(pack(rows))
-    width = data.select("width").first()[0]
+    first = data.select("width").first()
+    if first is None:
+        raise ValueError("no training rows")
+    width = first[0]
+
+    def sizes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels = np.frombuffer(b"".join(batch["label"].to_pylist()), np.int32)
+            yield pa.record_batch([pa.array([len(labels)]), pa.array([int(np.count_nonzero(labels))])], ["total", "ones"])
+
+    total, ones = data.select("label").mapInArrow(sizes, "total long, ones long").agg(F.sum("total"), F.sum("ones")).first()
+    weights = tuple(total / (2 * n) if n else 1.0 for n in (total - ones, ones))
     cuts = [i / BINS for i in range(1, BINS)]
     # A feature that is only 0 or 1 has one edge; the others are cut at their quantiles.
     edges = [np.zeros(1)] * width
     wide = sorted(r[0] for r in data.select(F.explode("wide")).distinct().collect())
-    columns = rows.select(*[F.col("x")[i].alias(f"x{i}") for i in wide])
-    for i, q in zip(wide, columns.approxQuantile(columns.columns, cuts, 0.25 / BINS) if wide else []):
-        edges[i] = np.unique(q)
+
+    def numbers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for x, order, _ in unpack(batches, label=np.int32):
+            yield pa.record_batch([pa.array(x[:, i]) for i in np.argsort(order)[wide]], [f"x{i}" for i in wide])
+
+    if wide:
+        columns = data.mapInArrow(numbers, ", ".join(f"x{i} double" for i in wide))
+        for i, q in zip(wide, columns.approxQuantile(columns.columns, cuts, 0.25 / BINS)):
+            edges[i] = np.unique(q)
     copies = max(1.0, trees * tree_rows / total)
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from churnwise.operators.features import fit_feature_plan
+from churnwise.operators.forest import fit_forest
 from churnwise.operators.packed_rows import pack, unpack
 
 
@@ -25,3 +26,27 @@ def test_feature_arrays_hold_an_indicator_for_each_level(spark):
         pairs = [(list(r.x), r.z) for r in wanted.collect()]
         assert [list(r.features) for r in plan.arrays(rows).collect()] == [x for x, _ in pairs]
         assert all(z == 0.5 + sum(w * v for w, v in enumerate(x, 1)) for x, z in pairs)
+
+
+def test_feature_plans_do_not_grow_with_the_levels(spark):
+    def size(levels):
+        rows = spark.range(600).select((F.col("id") % 7).alias("n"), F.format_string("%03d", F.col("id") % levels).alias("t"))
+        return len(fit_feature_plan(rows, ["n"], ["t"]).arrays(rows)._jdf.queryExecution().optimizedPlan().toString())
+
+    assert size(500) < size(2) + 100
+
+
+def test_a_forest_makes_its_features_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(0, 500, numPartitions=2).select(
+        F.col("id").alias("customerID"), (F.col("id") % 3 == 0).cast("int").alias("churn"),
+        F.array(F.col("id") / 7, (F.col("id") % 2).cast("double")).alias("features"))
+    forest = fit_forest(rows.mapInArrow(count, rows.schema), trees=3)
+    assert made.value == 500
+    assert len(forest.edges[0]) > 30 and len(forest.edges[1]) == 1
