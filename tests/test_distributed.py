@@ -245,3 +245,12 @@ def test_forest_ranking_agrees_with_its_probabilities(spark, data_root):
     thr = np.quantile(out.churn_probability.to_numpy(), 0.8)
     high = out.churn_probability >= thr - 1e-15
     assert ((out.risk_segment == "High Risk") == high).all()
+
+
+def test_both_sides_of_a_split_are_spread_over_the_partitions(spark):
+    rows = spark.range(0, 4000, numPartitions=4).select(F.col("id").alias("customerID"), (F.col("id") % 4 == 0).cast("int").alias("churn"))
+    split = ft.stratified_split(rows, test_size=0.25)
+    assert {(r.churn, r.side): r["count"] for r in split.groupBy("churn", "side").count().collect()} == {
+        (0, "test"): 750, (0, "train"): 2250, (1, "test"): 250, (1, "train"): 750}
+    parts = split.filter("side = 'test'").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] > 200 for r in parts) == 4
