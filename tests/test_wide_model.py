@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from churnwise.operators import wide_model
 from churnwise.operators.features import fit_feature_plan
 from churnwise.operators.models import fit_logistic_newton
 from churnwise.operators.wide_model import fit_wide_logistic
@@ -42,3 +43,27 @@ def test_combined_levels_score_every_held_out_customer(spark, data_root):
     assert sorted(scored.customerID) == sorted(split.customerID)
     assert scored.churn_probability.between(0, 1).all()
     assert scored[scored.churn == 1].churn_probability.mean() > scored[scored.churn == 0].churn_probability.mean() + 0.1
+
+
+def test_levels_inside_levels_take_few_passes(spark, monkeypatch):
+    draw = np.random.default_rng(7)
+    rows = [(int(a), int(b), float(draw.normal())) for a, b in draw.integers(0, 30, (3000, 2))]
+    rows = [(i, f"a{a}", f"b{b}" if b else None, f"a{a} b{b}", n, int(draw.random() < (a + b + 1) / 62)) for i, (a, b, n) in enumerate(rows)]
+    train = spark.createDataFrame(rows, "id int, a string, b string, both string, n double, churn int")
+
+    def fitted():
+        model = fit_wide_logistic(train, ["n"], ["a", "b", "both"], tol=1e-10)
+        return model.fitted.passes, np.array([r.churn_probability for r in model.score(train, ["id"]).orderBy("id").collect()])
+
+    passes, found = fitted()
+    assert passes <= 12
+    monkeypatch.setattr(wide_model, "MAX_PAIRS", 0)
+    more, wanted = fitted()
+    assert more > passes
+    assert np.abs(found - wanted).max() < 1e-3
+
+
+def test_numbers_alone_fit_too(spark):
+    train = spark.range(200).select("id", F.col("id").cast("double").alias("n"), (F.col("id") % 10 < F.col("id") / 20).cast("int").alias("churn"))
+    found = [r.churn_probability for r in fit_wide_logistic(train, ["n"], []).score(train, ["id"]).orderBy("id").collect()]
+    assert found == sorted(found) and found[0] < 0.2 < 0.8 < found[-1]
