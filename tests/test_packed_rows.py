@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from churnwise.operators.features import fit_feature_plan
 from churnwise.operators.forest import fit_forest
+from churnwise.operators.models import fit_logistic_by_fold, fit_logistic_newton
 from churnwise.operators.packed_rows import pack, unpack
 
 
@@ -50,3 +51,21 @@ def test_a_forest_makes_its_features_once(spark):
     forest = fit_forest(rows.mapInArrow(count, rows.schema), trees=3)
     assert made.value == 500
     assert len(forest.edges[0]) > 30 and len(forest.edges[1]) == 1
+
+
+def test_fits_by_fold_make_their_features_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(0, 600, numPartitions=2).select(
+        (F.col("id") % 3 + 1).cast("int").alias("fold"), (F.col("id") * 7 % 10 < 4).cast("int").alias("churn"),
+        F.array(F.col("id") % 11 / 5, (F.col("id") % 2).cast("double")).alias("features"))
+    fits = fit_logistic_by_fold(rows.mapInArrow(count, rows.schema), [1, 2, 3])
+    assert made.value == 600
+    for fold, fit in fits.items():
+        alone = fit_logistic_newton(rows.filter(F.col("fold") != fold))
+        assert np.allclose([fit.intercept, *fit.weights], [alone.intercept, *alone.weights], atol=1e-9)

@@ -97,3 +97,22 @@ def test_neighbours_across_parts(spark):
     groups = found.groupby("k")
     assert len(found) == 905
     assert found["v_before"].equals(groups["v"].shift(1)) and found["t_after"].equals(groups["t"].shift(-1))
+
+
+@pytest.mark.parametrize("job, source", [("cross_fitted_scores", "campaign_rows")])
+def test_customers_are_cleaned_once(spark, data_root, monkeypatch, job, source):
+    cleaned, clean = spark.sparkContext.accumulator(0), getattr(model_jobs, source)
+
+    def count(batches):
+        for batch in batches:
+            cleaned.add(batch.num_rows)
+            yield batch
+
+    def counted(*args):
+        rows = clean(*args)
+        return rows.mapInArrow(count, rows.schema)
+
+    folder = os.path.join(data_root, "sf0.001")
+    expected = clean(spark, folder).count()
+    monkeypatch.setattr(model_jobs, source, counted)
+    assert getattr(model_jobs, job)(spark, folder).count() == cleaned.value == expected
