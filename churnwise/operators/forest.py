@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -102,16 +103,32 @@ class Forest:
         """Mean of the trees' class shares, for each row of features."""
         x = _binned(features, self.edges)
         start, flat, out = np.arange(len(x)) * x.shape[1], x.ravel(), np.zeros(len(x))
-        for tree in self.trees:
-            node = np.zeros(len(x), np.int64)
-            while True:
-                after = tree["left"][node] + (flat[start + tree["feature"][node]] > tree["bin"][node])
-                if (after == node).all():
-                    break
-                node = after
-            out += tree["probability"][node]
+        at, node, above = np.empty(len(x), np.int64), np.empty(len(x), np.int64), np.empty(len(x), bool)
+        for tree, (questions, levels) in zip(self.trees, self._questions):
+            node.fill(0)
+            for _ in range(levels):
+                asked = questions.take(node, mode="clip")
+                np.right_shift(asked, 8, out=at)
+                np.bitwise_and(at, 0xFFFFFF, out=at)
+                np.add(at, start, out=at)
+                np.greater(flat.take(at, mode="clip"), asked.astype(np.uint8), out=above)
+                np.right_shift(asked, 32, out=node)
+                np.add(node, above, out=node)
+            out += tree["probability"].take(node)
         return out / len(self.trees)
 
+    @cached_property
+    def _questions(self) -> list[tuple[np.ndarray, int]]:
+        """For each tree, its nodes and how many levels lie below the root. A node is one number,
+        read at once: the left child above 32 bits, the feature above 8 bits, and the bin."""
+        out = []
+        for tree in self.trees:
+            left, levels, last = tree["left"].astype(np.int64), 0, 0
+            while (child := int(left[:last + 1].max())) > last:
+                levels, last = levels + 1, child + 1
+            out.append((left << 32 | tree["feature"].astype(np.int64) << 8 | tree["bin"], levels))
+        return out
+
     def score(self, data: DataFrame, keep: Sequence[str], features: str = "features", out: str = "churn_probability") -> DataFrame:
         """``keep`` and the probability of class 1 for every row of ``data``."""
         forest = self

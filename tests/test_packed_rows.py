@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from churnwise.operators.features import fit_feature_plan
-from churnwise.operators.forest import fit_forest
+from churnwise.operators.forest import Forest, fit_forest
 from churnwise.operators.models import fit_logistic_by_fold, fit_logistic_newton
 from churnwise.operators.packed_rows import pack, unpack
 
@@ -69,3 +69,12 @@ def test_fits_by_fold_make_their_features_once(spark):
     for fold, fit in fits.items():
         alone = fit_logistic_newton(rows.filter(F.col("fold") != fold))
         assert np.allclose([fit.intercept, *fit.weights], [alone.intercept, *alone.weights], atol=1e-9)
+
+
+def test_a_tree_is_walked_as_deep_as_it_is():
+    trees = [{"feature": [0], "bin": [64], "left": [0], "probability": [0.5]},
+             {"feature": [1, 0, 0, 0, 0], "bin": [0, 64, 1, 64, 64], "left": [1, 1, 3, 3, 4], "probability": [0.0, 0.1, 0.0, 0.3, 0.9]}]
+    forest = Forest([np.array([1.0, 2.0, 3.0]), np.zeros(1)], [{name: np.array(v) for name, v in t.items()} for t in trees])
+    assert [levels for _, levels in forest._questions] == [0, 2]
+    found = forest.probability(np.array([[9.0, 0.0], [2.0, 1.0], [2.5, 1.0]]))
+    assert np.allclose(found, [0.3, 0.4, 0.7])
