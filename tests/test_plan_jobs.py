@@ -99,7 +99,7 @@ def test_neighbours_across_parts(spark):
     assert found["v_before"].equals(groups["v"].shift(1)) and found["t_after"].equals(groups["t"].shift(-1))
 
 
-@pytest.mark.parametrize("job, source", [("cross_fitted_scores", "campaign_rows")])
+@pytest.mark.parametrize("job, source", [("cross_fitted_scores", "campaign_rows"), ("train_evaluate_score", "numeric_customers")])
 def test_customers_are_cleaned_once(spark, data_root, monkeypatch, job, source):
     cleaned, clean = spark.sparkContext.accumulator(0), getattr(model_jobs, source)
 
