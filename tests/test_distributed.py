@@ -30,6 +30,18 @@ def test_global_rank_matches_window_with_ties(spark):
     assert joined.filter(F.col("risk_rank") != F.col("want")).count() == 0
 
 
+def test_rows_of_one_key_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(rk, "PART_BITS", 7)
+    df = spark.range(2000).select(F.lit("a").alias("k"), F.col("id").alias("at"), (F.col("id") % 3).alias("n"))
+    totals = rk.running_totals(df, [("at", False)], ["n"], by=["k"])
+    near = rk.with_neighbours(df, [("at", False)], ["k"], "at", "n")
+    for out in (totals, near):
+        assert out.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1500
+    assert [(r.at, r.cum_n) for r in totals.orderBy("at").collect()] == [(i, i // 3 * 3 + (0, 1, 3)[i % 3]) for i in range(2000)]
+    assert [(r.at_before, r.n_after) for r in near.orderBy("at").collect()] == [
+        (i - 1 if i else None, (i + 1) % 3 if i < 1999 else None) for i in range(2000)]
+
+
 def test_rank_plan_has_no_single_partition_window(spark):
     df = spark.range(1000).select(F.col("id").cast("string").alias("customerID"),
                                   (F.col("id") / 1000).alias("churn_probability"))
