@@ -29,7 +29,7 @@ class ChurnModel:
     def score(self, customers: DataFrame, keep: Sequence[str], out: str = "churn_probability") -> DataFrame:
         """``keep`` and the churn probability of every row of ``customers``."""
         if isinstance(self.fitted, Forest):
-            return self.fitted.score(self.plan.arrays(customers, keep=keep), keep, out=out)
+            return self.fitted.score(customers, keep, out=out, plan=self.plan)
         z = self.plan.linear(self.fitted.intercept, self.fitted.weights.tolist())
         return self.plan.prepared(customers).select(*keep, (F.lit(1.0) / (F.lit(1.0) + F.exp(-z))).alias(out))
 

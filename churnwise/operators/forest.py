@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.operators.lineage import materialize
-from churnwise.operators.packed_rows import feature_array, matrix, pack, unpack
+from churnwise.operators.packed_rows import feature_array, matrix, pack_features, unpack
+
+if TYPE_CHECKING:
+    from churnwise.operators.features import FeaturePlan
 
 BINS = 64
 MAX_LEAVES = 1024
@@ -129,17 +133,25 @@ class Forest:
             out.append((left << 32 | tree["feature"].astype(np.int64) << 8 | tree["bin"], levels))
         return out
 
-    def score(self, data: DataFrame, keep: Sequence[str], features: str = "features", out: str = "churn_probability") -> DataFrame:
-        """``keep`` and the probability of class 1 for every row of ``data``."""
+    def score(self, data: DataFrame, keep: Sequence[str], features: str = "features", out: str = "churn_probability",
+              plan: FeaturePlan | None = None) -> DataFrame:
+        """``keep`` and the probability of class 1 for every row of ``data``. With a ``plan``,
+        ``data`` holds the plan's columns instead of ``features``."""
         forest = self
 
+        def scored(batch: pa.RecordBatch, x: np.ndarray) -> pa.RecordBatch:
+            return pa.record_batch([*[batch[c] for c in keep], pa.array(forest.probability(x))], [*keep, out])
+
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                scores = forest.probability(matrix(batch[features])) if batch.num_rows else np.zeros(0)
-                yield pa.record_batch([*[batch[c] for c in keep], pa.array(scores)], [*keep, out])
+                if batch.num_rows:
+                    yield scored(batch, matrix(batch[features]))
 
-        types = [f"`{c}` {data.schema[c].dataType.simpleString()}" for c in keep]
-        return data.select(*keep, feature_array(data, features).alias(features)).mapInArrow(run, ", ".join([*types, f"`{out}` double"]))
+        kept = data if plan is None else plan.prepared(data)
+        schema = ", ".join([*[f"`{c}` {kept.schema[c].dataType.simpleString()}" for c in keep], f"`{out}` double"])
+        if plan is not None:
+            return plan.each(data, scored, schema, keep)
+        return data.select(*keep, feature_array(data, features).alias(features)).mapInArrow(run, schema)
 
     def save(self, spark: SparkSession, path: str) -> None:
         rows = [(i, *[t[c].tolist() for c in ("feature", "bin", "left", "probability", "importance")]) for i, t in enumerate(self.trees)]
@@ -158,16 +170,17 @@ def _trees(rows: DataFrame) -> list[dict[str, np.ndarray]]:
 
 
 def fit_forest(train: DataFrame, label: str = "churn", features: str = "features", id: str = "customerID",
-               trees: int = 400, tree_rows: int = 5_000, min_leaf: int = 5, seed: int = 42) -> Forest:
+               trees: int = 400, tree_rows: int = 5_000, min_leaf: int = 5, seed: int = 42,
+               plan: FeaturePlan | None = None) -> Forest:
     """Fit ``trees`` trees on the rows of ``train``, both classes weighing equally in total.
 
     A row goes to one tree or more, picked by a hash of its ``id``, so that each tree has
     about ``tree_rows`` rows, or more where there are over ``trees * tree_rows`` rows in all.
-    A leaf has at least ``min_leaf`` rows.
+    A leaf has at least ``min_leaf`` rows. With a ``plan``, ``train`` holds the plan's columns
+    instead of ``features``.
     """
-    rows = train.select(F.xxhash64(F.lit(seed), id).alias("hash"), F.col(label).cast("int").alias("label"), feature_array(train, features).alias("x"))
     # Making the features costs more than reading them, so all that follows reads the packed rows.
-    data = materialize(pack(rows))
+    data = materialize(pack_features(train, features, {"hash": F.xxhash64(F.lit(seed), id), "label": F.col(label).cast("int")}, plan))
     first = data.select("width").first()
     if first is None:
         raise ValueError("no training rows")

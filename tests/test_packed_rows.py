@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from churnwise.operators.features import fit_feature_plan
 from churnwise.operators.forest import Forest, fit_forest
 from churnwise.operators.models import fit_logistic_by_fold, fit_logistic_newton
-from churnwise.operators.packed_rows import pack, unpack
+from churnwise.operators.packed_rows import pack, pack_features, unpack
 
 
 def test_packed_rows_keep_their_numbers_in_a_few_bytes(spark):
@@ -78,3 +78,12 @@ def test_a_tree_is_walked_as_deep_as_it_is():
     assert [levels for _, levels in forest._questions] == [0, 2]
     found = forest.probability(np.array([[9.0, 0.0], [2.0, 1.0], [2.5, 1.0]]))
     assert np.allclose(found, [0.3, 0.4, 0.7])
+
+
+def test_features_are_made_and_packed_in_one_pass(spark):
+    rows = spark.createDataFrame([(i % 7 * 1.5 if i % 5 else None, "abc"[i % 3] if i % 4 else None, i % 2) for i in range(200)], "n double, t string, y int")
+    plan = fit_feature_plan(rows, ["n"], ["t"], impute=False)
+    once = pack_features(rows, "features", {"y": F.col("y").cast("double")}, plan)
+    twice = pack_features(plan.arrays(rows, keep=["y"]), "features", {"y": F.col("y").cast("double")})
+    assert sorted(map(str, once.collect())) == sorted(map(str, twice.collect()))
+    assert once._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
